@@ -195,7 +195,7 @@ def fit_groups(stats: DataFrame, groups: Sequence[str], features: Sequence[str],
     """
     p = len(features)
     names = list(features)
-    group_fields = [stats.schema[g].simpleString() for g in groups]
+    group_fields = [stats.schema[g].dataType.simpleString() for g in groups]
     schema = ", ".join([f"`{g}` {t}" for g, t in zip(groups, group_fields)]
                        + ["n bigint", "term string", "coefficient double", "iterations int"])
 
@@ -220,7 +220,7 @@ def history_groups(stats: DataFrame, groups: Sequence[str], features: Sequence[s
                    alpha: float) -> DataFrame:
     """Objective value after each coordinate-descent sweep, per group."""
     p = len(features)
-    group_fields = [stats.schema[g].simpleString() for g in groups]
+    group_fields = [stats.schema[g].dataType.simpleString() for g in groups]
     schema = ", ".join([f"`{g}` {t}" for g, t in zip(groups, group_fields)]
                        + ["iteration int", "loss double", "total_iterations int"])
 
