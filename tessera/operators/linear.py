@@ -155,9 +155,31 @@ def solve(m: Moments, reg: float, alpha: float, max_sweeps: int = 10_000, tol: f
     def objective(w):
         return 0.5 * (1.0 - 2.0 * c @ w + w @ r @ w) + l1 * np.abs(w).sum() + 0.5 * l2 * (w @ w)
 
+    def exact_on_support(w):
+        # Solve the stationarity equations on the current support and signs; accept the
+        # result only if it keeps the signs and satisfies the optimality conditions.
+        support = np.where(w != 0)[0]
+        if len(support) == 0:
+            return None
+        signs = np.sign(w[support])
+        a = r[np.ix_(support, support)] + l2 * np.eye(len(support))
+        try:
+            ws = np.linalg.solve(a, c[support] - l1 * signs)
+        except np.linalg.LinAlgError:
+            return None
+        if np.any(np.sign(ws) != signs):
+            return None
+        cand = np.zeros(p)
+        cand[support] = ws
+        grad = c - r @ cand
+        inactive = np.setdiff1d(idx, support)
+        if len(inactive) and np.max(np.abs(grad[inactive])) > l1 * (1 + 1e-12) + 1e-15:
+            return None
+        return cand
+
     w = np.zeros(p)
     history = [objective(w)]
-    for _ in range(max_sweeps):
+    for sweep in range(max_sweeps):
         biggest = 0.0
         for j in idx:
             rho = c[j] - r[j] @ w + r[j, j] * w[j]
@@ -167,6 +189,12 @@ def solve(m: Moments, reg: float, alpha: float, max_sweeps: int = 10_000, tol: f
         history.append(objective(w))
         if biggest <= tol:
             break
+        if sweep % 5 == 4:
+            exact = exact_on_support(w)
+            if exact is not None and objective(exact) <= history[-1] + 1e-15:
+                w = exact
+                history.append(objective(w))
+                break
     coef = np.zeros(p)
     coef[idx] = w[idx] * sy / sd[idx]
     intercept = float(m.mean[p] - coef @ m.mean[:p])
