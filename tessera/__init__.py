@@ -10,4 +10,12 @@ collected to the Spark driver.  Modules:
 * ``tessera.streaming`` - Structured Streaming jobs for ratings and tags.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (grouped pandas steps) are shipped with their code,
+# so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

@@ -1,51 +1,50 @@
-"""Pearson correlations of many column pairs in a single aggregate.
+"""Pearson correlations of many column pairs in one pass.
 
-Each pair is computed over the rows where both values are present, as
-regr_sxy / sqrt(regr_sxx * regr_syy); a constant column or fewer than two rows give NULL
-instead of a division error.
+Each row is exploded into one small (pair, x, y) record per pair with both values
+present, and a three-aggregate ``groupBy(pair)`` computes regr_sxy / sqrt(regr_sxx *
+regr_syy).  Partial aggregation keeps one row per pair and task, so the explosion never
+reaches the shuffle, and the generated code stays small however many pairs there are.
+A side that is constant over the pair's rows gives NULL instead of a division by zero.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pearson(a: Column, b: Column) -> Column:
-    """Aggregate expression: Pearson r of a and b over rows where both are non-NULL."""
-    sxy = F.regr_sxy(a, b)
-    sxx = F.regr_sxx(a, b)
-    syy = F.regr_syy(a, b)
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per pair (a, b, r) with r over rows where both a and b are non-NULL."""
+    pairs = list(pairs)
+    records = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
+    exploded = (df.select(F.explode(records).alias("e")).select("e.*")
+                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    sums = exploded.groupBy("k").agg(F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
+                                     F.regr_syy("x", "y").alias("syy"))
+    names = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(a).alias("a"), F.lit(b).alias("b"))
+                      for k, (a, b) in enumerate(pairs)])
+    labels = sums.sparkSession.range(1).select(F.explode(names).alias("p")).select("p.*")
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    return labels.join(sums, "k", "left").select("k", "a", "b", r.alias("r"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every ordered pair; the diagonal is 1 unless r is NULL."""
+    """(col_a, col_b, r) for every ordered pair; r(a, b) = r(b, a); the diagonal is 1
+    unless r is NULL."""
     cols = list(columns)
-    exprs, names = [], {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            name = f"r_{i}_{j}"
-            names[(i, j)] = name
-            r = pearson(F.col(a).cast("double"), F.col(b).cast("double"))
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            exprs.append(r.alias(name))
-    one_row = df.agg(*exprs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            key = names[(min(i, j), max(i, j))]
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(key).alias("r")))
-    return one_row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    upper = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
+    half = pair_correlations(df, upper)
+    half = half.withColumn("r", F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0)))
+                           .otherwise(F.col("r")))
+    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
+    both = half.select("a", "b", "r").unionByName(mirrored)
+    return both.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
 
 
 def target_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """(feature, r): Pearson r of each feature with the target column."""
-    one_row = df.agg(*[pearson(F.col(f).cast("double"), F.col(target).cast("double")).alias(f"r{i}")
-                       for i, f in enumerate(features)])
-    entries = [F.struct(F.lit(f).alias("feature"), F.col(f"r{i}").alias("r")) for i, f in enumerate(features)]
-    return one_row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    out = pair_correlations(df, [(f, target) for f in features])
+    return out.select(F.col("a").alias("feature"), "r")

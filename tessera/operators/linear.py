@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.vectorsum import vector_sums
+
 
 # ---------------------------------------------------------------- one feature, closed form
 
@@ -77,21 +79,39 @@ def error_measures(scored: DataFrame, groups: Sequence[str], y: str, pred: str =
 
 # ---------------------------------------------------------------- moments of several features
 
-def moment_columns(features: Sequence[str], label: str) -> list[Column]:
-    """Aggregate expressions: n, means and population covariances of features and label."""
-    names = list(features) + [label]
-    exprs = [F.count(F.lit(1)).alias("n")]
-    exprs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(names)]
-    for i, a in enumerate(names):
-        for j in range(i, len(names)):
-            exprs.append(F.covar_pop(a, names[j]).alias(f"c_{i}_{j}"))
-    return exprs
+def shifts_of(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A scalar struct of each column's minimum, used to shift values before summing.
+
+    Shifting removes the cancellation that raw sums of squares suffer when values sit far
+    from zero; the minimum is a data value, so a constant column shifts to exact zeros."""
+    return df.select(F.struct(*[F.min(F.col(c).cast("double")).alias(f"s_{i}")
+                                for i, c in enumerate(columns)])).scalar()
 
 
 def moments(df: DataFrame, groups: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
-    """One row of moments per group over rows where every feature and the label are present."""
-    complete = df.dropna(subset=list(features) + [label])
-    return complete.groupBy(*groups).agg(*moment_columns(features, label))
+    """One row of moments per group over rows where every feature and the label are present.
+
+    Columns: groups, n, o_i (shifts), m_i (sums of shifted values) and c_i_j (sums of
+    their products); ``Moments.from_row`` turns a row into means and covariances.  All
+    sums come from one vector aggregate (``vector_sums``).
+    """
+    names = list(features) + [label]
+    complete = df.dropna(subset=names)
+    shifts = shifts_of(complete, names)
+    k = len(names)
+    # Shift each column once; the product terms then refer to plain columns.
+    frame = (complete.select(*groups, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(names)],
+                             shifts.alias("_s"))
+             .select(*groups, *[(F.col(f"_v{i}") - F.col("_s")[f"s_{i}"]).alias(f"_x{i}") for i in range(len(names))]))
+    shifted = [F.col(f"_x{i}") for i in range(k)]
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    terms = shifted + [shifted[i] * shifted[j] for i, j in pairs]
+    sums = vector_sums(frame, groups, terms).select(*groups, "n", "sums", shifts.alias("_o"))
+    return sums.select(
+        *groups, "n",
+        *[F.col("_o")[f"s_{i}"].alias(f"o_{i}") for i in range(k)],
+        *[F.col("sums")[i].alias(f"m_{i}") for i in range(k)],
+        *[F.col("sums")[k + t].alias(f"c_{i}_{j}") for t, (i, j) in enumerate(pairs)])
 
 
 @dataclass
@@ -102,14 +122,16 @@ class Moments:
 
     @classmethod
     def from_row(cls, row, p: int) -> "Moments":
+        """From a row of ``moment_columns``: n, shifts o_i, sums m_i and products c_i_j."""
         k = p + 1
-        mean = np.array([row[f"m_{i}"] for i in range(k)], dtype=float)
+        n = float(row["n"])
+        offset = np.array([0.0 if pd.isna(row[f"o_{i}"]) else row[f"o_{i}"] for i in range(k)], dtype=float)
+        centre = np.array([row[f"m_{i}"] for i in range(k)], dtype=float) / n
         cov = np.zeros((k, k))
         for i in range(k):
             for j in range(i, k):
-                v = row[f"c_{i}_{j}"]
-                cov[i, j] = cov[j, i] = 0.0 if v is None or pd.isna(v) else v
-        return cls(float(row["n"]), mean, cov)
+                cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"] / n - centre[i] * centre[j]
+        return cls(n, offset + centre, cov)
 
     def select(self, idx: Sequence[int]) -> "Moments":
         k = list(idx) + [len(self.mean) - 1]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tessera.functions.epoch import date_to_epoch
 from tessera.operators.correlation import correlation_matrix, target_correlations
 from tessera.operators.histogram import column_histograms
-from tessera.operators.linear import Moments, moment_columns, r2, solve
+from tessera.operators.linear import Moments, moments, r2, solve
 from tessera.operators.metrics import regression_metrics
 from tessera.operators.sampling import hash_folds, hash_split
 from tessera.operators.timeseries import (amplitude_spectrum, autocorrelation, daily_series, lag_correlation_matrix,
@@ -124,12 +124,12 @@ def tune_elastic_net(days: DataFrame, folds: int = 5, seed: int = FOLD_SEED) ->
     the merged moments of the other folds and scored on the held-out fold's moments.
     """
     feats = feature_names()
-    stats = hash_folds(feature_frame(days), "instant", folds, seed).groupBy("fold").agg(
-        *moment_columns(feats, LABEL))
+    stats = moments(hash_folds(feature_frame(days), "instant", folds, seed), ["fold"], feats, LABEL)
     p = len(feats)
-    schema = "reg_param double, elastic_net_param double, mean_r2 double, folds int"
+    schema = "reg_param double, elastic_net_param double, mean_r2 double, folds int, best boolean"
 
     def run(pdf):
+        # All folds' moments arrive together: one small row per fold.
         parts = {int(r["fold"]): Moments.from_row(r, p) for _, r in pdf.iterrows()}
         out = []
         for reg in REG_GRID:
@@ -141,14 +141,13 @@ def tune_elastic_net(days: DataFrame, folds: int = 5, seed: int = FOLD_SEED) ->
                         s = r2(held, solve(Moments.merge(rest), reg, a))
                         if s is not None:
                             scores.append(s)
-                out.append((reg, a, sum(scores) / len(scores) if scores else None, len(scores)))
-        return pd.DataFrame(out, columns=["reg_param", "elastic_net_param", "mean_r2", "folds"])
-
-    grid = stats.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(lambda pdf: run(pdf), schema)
-    best = grid.select(F.max_by(F.struct("reg_param", "elastic_net_param"),
-                                F.struct("mean_r2", F.negative("reg_param"))).alias("b")).scalar()
-    return grid.withColumn("best", (F.col("reg_param") == best["reg_param"])
-                           & (F.col("elastic_net_param") == best["elastic_net_param"]))
+                out.append((reg, a, sum(scores) / len(scores) if scores else None, len(scores), False))
+        grid = pd.DataFrame(out, columns=["reg_param", "elastic_net_param", "mean_r2", "folds", "best"])
+        if grid["mean_r2"].notna().any():
+            grid.loc[grid["mean_r2"].idxmax(), "best"] = True
+        return grid
+
+    return stats.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(run, schema)
 
 
 def compare_regressors(days: DataFrame, seed: int = 42) -> DataFrame:
