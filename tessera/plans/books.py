@@ -463,3 +463,5 @@ prior AS (SELECT author, NULL::VARCHAR AS term,
           FROM authors)
 SELECT author, term, log_value, exp(log_value) AS value FROM (SELECT * FROM theta UNION ALL SELECT * FROM prior)
 """
+
+PASSAGES_SQL = "SELECT passage_id, corpus, author, work, content, content_stemmed FROM book_passages"

@@ -1,7 +1,8 @@
-"""A keyed table kept as numbered versions in one Parquet dataset partitioned by ``v``.
+"""A keyed table kept as numbered versions, one Parquet folder ``v=<n>`` per version.
 
-Every merge appends a complete new version through Spark's commit protocol, so a failed
-write leaves the previous version intact and readers always see a committed version.
+Every merge writes a complete new version through Spark's commit protocol, so a failed
+write leaves the earlier versions intact and readers always see a committed version.
+Reading the folder discovers the versions as the partition column ``v``.
 """
 
 from __future__ import annotations
@@ -11,19 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame | None]:
-    """(number, rows) of the highest committed version; (0, None) for a new table."""
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, DataFrame | None]:
+    """(number, rows) of the highest version (below ``below`` if given); (0, None) if none."""
     try:
         versions = spark.read.parquet(path)
     except AnalysisException:
         return 0, None
+    if below is not None:
+        versions = versions.where(F.col("v") < F.lit(below))
     number = versions.agg(F.max("v")).first()[0]
     if number is None:
         return 0, None
-    return int(number), versions.where(F.col("v") == F.lit(number)).drop("v")
+    return int(number), spark.read.parquet(f"{path}/v={int(number)}")
+
+
+def write_batch_version(spark: SparkSession, path: str, number: int, rows: DataFrame) -> None:
+    """Write ``rows`` as version ``number`` once.
+
+    A replayed streaming batch finds its version already committed (same input, same
+    result) and writes nothing; only an attempt that never committed is written over.
+    """
+    target = f"{path}/v={number}"
+    try:
+        spark.read.parquet(target).schema
+        return
+    except AnalysisException:
+        pass
+    rows.write.mode("overwrite").parquet(target)
 
 
 def write_version(spark: SparkSession, path: str, number: int, rows: DataFrame) -> DataFrame:
-    """Commit ``rows`` as version ``number`` and return it as read back from storage."""
-    rows.withColumn("v", F.lit(number)).write.mode("append").partitionBy("v").parquet(path)
-    return spark.read.parquet(path).where(F.col("v") == F.lit(number)).drop("v")
+    """Commit ``rows`` as a new version ``number`` and return it as read back from storage."""
+    target = f"{path}/v={number}"
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
