@@ -469,6 +469,45 @@ def films_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(_films(spark, data_dir))
 
 
+def rating_reports(films: DataFrame, ratings: DataFrame, tags: DataFrame, viewers: DataFrame) -> dict[str, DataFrame]:
+    """Every report of the film analytics run, by name."""
+    lags = release_lags(films, ratings)
+    return {
+        "monthly_ratings": monthly_counts(ratings),
+        "monthly_tags": monthly_tag_counts(tags),
+        "title_stats": title_stats(films, ratings),
+        "title_bands": title_bands(films, ratings),
+        "genre_stats": genre_stats(films, ratings),
+        "genres_above_mean": genres_above(films, ratings),
+        "release_lags": lag_quarantine(lags),
+        "release_lag_histogram": lag_histogram(lags),
+        "viewer_profile": viewer_profile(viewers, ratings),
+        "viewer_tag_counts": viewer_tag_counts(viewers, tags),
+        "viewer_tag_text": viewer_tag_text(viewers, tags),
+    }
+
+
+def run_rating_reports(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Load the four film tables, write every report below ``out_dir`` and return one row
+    per report with its folder and row count (counted from what was written)."""
+    films = _films(spark, data_dir)
+    ratings = _ratings(spark, data_dir)
+    tags = read_table(spark, data_dir, "film_tags")
+    viewers = read_table(spark, data_dir, "viewers")
+    summary = []
+    for name, report in rating_reports(films, ratings, tags, viewers).items():
+        path = f"{out_dir}/{name}"
+        report.write.mode("errorifexists").parquet(path)
+        summary.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(summary, "report string, path string, n_rows bigint")
+
+
+def film_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film analytics run: monthly, title, genre, lag and user reports, written out."""
+    from tessera.session import fresh_path
+    return run_rating_reports(spark, data_dir, fresh_path(spark, "film_reports"))
+
+
 def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rating feed into a fresh current-ratings table and return the table."""
     from tessera.session import fresh_path
