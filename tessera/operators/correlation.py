@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.partitions import spread
+
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair (a, b, r) with r over rows where both a and b are non-NULL."""
     pairs = list(pairs)
     records = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
                                  F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
-    exploded = (df.select(F.explode(records).alias("e")).select("e.*")
+    exploded = (spread(df).select(F.explode(records).alias("e")).select("e.*")
                 .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     sums = exploded.groupBy("k").agg(F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
                                      F.regr_syy("x", "y").alias("syy"))
@@ -37,11 +39,12 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cols = list(columns)
     upper = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
     half = pair_correlations(df, upper)
-    half = half.withColumn("r", F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0)))
-                           .otherwise(F.col("r")))
-    mirrored = half.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    both = half.select("a", "b", "r").unionByName(mirrored)
-    return both.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r")
+    r = F.when(F.col("a") == F.col("b"), F.when(F.col("r").isNotNull(), F.lit(1.0))).otherwise(F.col("r"))
+    # Mirror each computed pair in place, so the aggregate runs once.
+    forward = F.struct(F.col("a").alias("col_a"), F.col("b").alias("col_b"), r.alias("r"))
+    backward = F.struct(F.col("b").alias("col_a"), F.col("a").alias("col_b"), r.alias("r"))
+    entries = F.when(F.col("a") == F.col("b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return half.select(F.explode(entries).alias("e")).select("e.*")
 
 
 def target_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input held in fewer partitions than there are task slots over all slots.
+
+    Used before per-row work that multiplies rows (such as exploding pairs), so a small
+    single-file input does not run in one task.  Inputs that already have enough
+    partitions (any large table) are returned unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
