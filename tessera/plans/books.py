@@ -71,10 +71,11 @@ def bag_of_words(passages: DataFrame, size: int = VOCAB_SIZE, min_df: int = MIN_
     return docs, vocab, term_counts(docs, vocab)
 
 
-def bayes_parameters(passages: DataFrame, smoothing: float = SMOOTHING):
+def bayes_parameters(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
+                     min_df: int = MIN_DF):
     """Multinomial naive Bayes tables: (theta rows per author and term, prior rows)."""
     labels = label_index(passages)
-    docs, vocab, counts = bag_of_words(passages)
+    docs, vocab, counts = bag_of_words(passages, size, min_df)
     n_terms = vocab.select(F.count(F.lit(1))).scalar()
     n_docs = passages.select(F.count(F.lit(1))).scalar()
     n_classes = labels.select(F.count(F.lit(1))).scalar()
@@ -90,8 +91,10 @@ def bayes_parameters(passages: DataFrame, smoothing: float = SMOOTHING):
     return theta, prior, labels, docs, counts
 
 
-def bayes_parameter_table(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
-    theta, prior, *_ = bayes_parameters(passages, smoothing)
+def bayes_parameter_table(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
+                          min_df: int = MIN_DF) -> DataFrame:
+    """(author, term, log_value, value): term probabilities, and priors with NULL term."""
+    theta, prior, *_ = bayes_parameters(passages, smoothing, size, min_df)
     rows = theta.select("author", "term", "log_value").unionByName(
         prior.select("author", F.lit(None).cast("string").alias("term"), "log_value"))
     return rows.withColumn("value", F.exp("log_value"))
@@ -112,9 +115,10 @@ def _scores(docs: DataFrame, counts: DataFrame, table: DataFrame, labels: DataFr
     return scored.withColumn("raw", start + F.coalesce(F.col("s"), F.lit(0.0)))
 
 
-def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
+def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
+                 min_df: int = MIN_DF) -> DataFrame:
     """Winning author per passage row by log prior plus summed log term probabilities."""
-    theta, prior, labels, docs, counts = bayes_parameters(passages, smoothing)
+    theta, prior, labels, docs, counts = bayes_parameters(passages, smoothing, size, min_df)
     scored = _scores(docs, counts, theta, labels, prior)
     best = scored.groupBy("passage_id").agg(
         F.max_by(F.struct("author", "raw"), F.struct("raw", F.negative("label"))).alias("b"))
