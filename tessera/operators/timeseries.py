@@ -94,14 +94,14 @@ def amplitude_spectrum(series: DataFrame, key: str, harmonics: int = 39) -> Data
     """(2 / N) * |sum_t y_t * exp(-i * 2 pi ((k t) mod N) / N)| for k = 1..harmonics."""
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     rows = series.select(key, "t", F.col("value").cast("double").alias("y"), n.alias("n"))
-    k = F.col("k")
+    k = F.col("_h")
     angle = F.lit(2 * math.pi) * F.pmod(k.cast("long") * F.col("t").cast("long"), F.col("n").cast("long")) / F.col("n")
-    terms = rows.select(key, "t", "n", "y", F.explode(F.sequence(F.lit(1), F.lit(harmonics))).alias("k"))
-    sums = terms.groupBy(key, "k").agg(
-        F.sum(F.col("y") * F.cos(angle)).alias("c"), F.sum(F.col("y") * F.sin(angle)).alias("s"),
-        F.first("n").alias("n"))
-    return sums.select(key, F.col("k").cast("int").alias("harmonic"),
-                       (F.lit(2.0) / F.col("n") * F.hypot("c", "s")).alias("amplitude"))
+    terms = rows.select(key, "t", "n", "y", F.explode(F.sequence(F.lit(1), F.lit(harmonics))).alias("_h"))
+    sums = terms.groupBy(key, "_h").agg(
+        F.sum(F.col("y") * F.cos(angle)).alias("_c"), F.sum(F.col("y") * F.sin(angle)).alias("_s"),
+        F.first("n").alias("_n"))
+    return sums.select(key, F.col("_h").cast("int").alias("harmonic"),
+                       (F.lit(2.0) / F.col("_n") * F.hypot("_c", "_s")).alias("amplitude"))
 
 
 def lag_correlation_matrix(series: DataFrame, key: str, lags: int = 40) -> DataFrame:
