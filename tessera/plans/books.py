@@ -9,6 +9,8 @@ count vectors built from the reproducible vocabulary.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -206,30 +208,67 @@ def tree_model(passages: DataFrame, depth: int = TREE_DEPTH):
     return model, data, labels, terms
 
 
-def cross_validate(docs: DataFrame, labels: DataFrame, make_estimator, vocab_size: int, folds: int = 3,
-                   seed: int = FOLD_SEED) -> float | None:
-    """Mean weighted F1 over folds; each fold learns its vocabulary from its own training rows."""
+# Concurrent model fits, as CrossValidator(parallelism=...) does: every fit is still a
+# distributed Spark job; several are submitted at once so small fits share the cluster.
+PARALLELISM = 4
+
+
+def _evaluate(train: DataFrame, valid: DataFrame, labels: DataFrame, ranking: list[str],
+              settings: list[tuple[int, object]], make) -> list[dict]:
+    """Fit every (vocab_size, setting) on ``train`` and score on ``valid``.
+
+    The vocabulary of size k is the first k terms of one ranking learned from ``train``
+    only; the count vectors of each size are built once and shared by its settings.
+    """
+    by_size: dict[int, list] = {}
+    for size, setting in settings:
+        by_size.setdefault(size, []).append(setting)
+    results = []
+    for size, size_settings in by_size.items():
+        terms = ranking[:size]
+        if not terms:
+            results += [{"size": size, "setting": s, "f1": None} for s in size_settings]
+            continue
+        fit_rows = featurize(_weighted_rows(train), terms, labels).cache()
+        test_rows = featurize(_weighted_rows(valid), terms, labels).cache()
+
+        def run(setting, fit_rows=fit_rows, test_rows=test_rows, size=size):
+            model = make(setting).fit(fit_rows)
+            return {"size": size, "setting": setting, **_metrics(model.transform(test_rows))}
+
+        with ThreadPoolExecutor(PARALLELISM) as pool:
+            results += list(pool.map(run, size_settings))
+        fit_rows.unpersist()
+        test_rows.unpersist()
+    return results
+
+
+def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int, object]], make,
+                   folds: int = 3, seed: int = FOLD_SEED) -> dict:
+    """Mean weighted F1 over folds of every (vocab_size, setting); each fold learns its
+    vocabulary from its own training rows."""
     with_folds = hash_folds(docs, "passage_id", folds, seed).cache()
-    scores = []
+    largest = max(size for size, _ in settings)
+    scores: dict = {}
     for f in range(folds):
         train = with_folds.where(F.col("fold") != f)
         valid = with_folds.where(F.col("fold") == f)
-        terms = _terms(vocabulary(train, vocab_size, MIN_DF, weight="copies"))
-        if not terms:
-            continue
-        model = make_estimator().fit(featurize(_weighted_rows(train), terms, labels))
-        scored = model.transform(featurize(_weighted_rows(valid), terms, labels))
-        f1 = _metrics(scored)["f1"]
-        if f1 is not None:
-            scores.append(f1)
+        ranking = _terms(vocabulary(train, largest, MIN_DF, weight="copies"))
+        for r in _evaluate(train, valid, labels, ranking, settings, make):
+            if r["f1"] is not None:
+                scores.setdefault((r["size"], r["setting"]), []).append(r["f1"])
     with_folds.unpersist()
-    return sum(scores) / len(scores) if scores else None
+    return {key: sum(v) / len(v) for key, v in scores.items()}
+
 
+def holdout_metrics(train: DataFrame, test: DataFrame, labels: DataFrame, size: int, setting, make) -> dict:
+    ranking = _terms(vocabulary(train, size, MIN_DF, weight="copies"))
+    return _evaluate(train, test, labels, ranking, [(size, setting)], make)[0]
 
-def holdout_metrics(train: DataFrame, test: DataFrame, labels: DataFrame, make_estimator, vocab_size: int) -> dict:
-    terms = _terms(vocabulary(train, vocab_size, MIN_DF, weight="copies"))
-    model = make_estimator().fit(featurize(_weighted_rows(train), terms, labels))
-    return _metrics(model.transform(featurize(_weighted_rows(test), terms, labels)))
+
+def _split_docs(passages: DataFrame):
+    docs = hash_split(distinct_passages(passages), "passage_id", 0.8, SPLIT_SEED).cache()
+    return docs, docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
 
 
 def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], make) -> DataFrame:
@@ -240,21 +279,17 @@ def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], make)
     """
     spark = passages.sparkSession
     labels = label_index(passages).cache()
-    docs = hash_split(distinct_passages(passages), "passage_id", 0.8, SPLIT_SEED).cache()
-    train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
-    rows = []
-    for vocab_size, name, setting in grid:
-        rows.append([vocab_size, name, cross_validate(train, labels, lambda s=setting: make(s), vocab_size)])
-    scored = [r for r in rows if r[2] is not None]
-    best = max(scored, key=lambda r: r[2]) if scored else None
+    docs, train, test = _split_docs(passages)
+    means = cross_validate(train, labels, [(size, setting) for size, _, setting in grid], make)
+    ranked = [(size, name, setting, means.get((size, setting))) for size, name, setting in grid]
+    scored = [r for r in ranked if r[3] is not None]
+    best = max(scored, key=lambda r: r[3]) if scored else None
+    held = holdout_metrics(train, test, labels, best[0], best[2], make) if best else {}
     out = []
-    for r in rows:
-        m = {"f1": None, "accuracy": None, "weighted_precision": None, "weighted_recall": None}
-        if best is not None and r is best:
-            setting = next(s for v, n, s in grid if v == r[0] and n == r[1])
-            m = holdout_metrics(train, test, labels, lambda s=setting: make(s), r[0])
-        out.append((r[0], r[1], r[2], r is best, m["f1"], m["accuracy"], m["weighted_precision"],
-                    m["weighted_recall"]))
+    for r in ranked:
+        m = held if r is best else {}
+        out.append((r[0], r[1], r[3], r is best, m.get("f1"), m.get("accuracy"), m.get("weighted_precision"),
+                    m.get("weighted_recall")))
     docs.unpersist()
     labels.unpersist()
     return spark.createDataFrame(out, "vocab_size int, setting string, mean_cv_f1 double, best boolean, "
@@ -262,20 +297,23 @@ def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], make)
                                       "holdout_weighted_precision double, holdout_weighted_recall double")
 
 
-def compare_corpora(passages: DataFrame, make_estimator, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Per corpus: 80/20 split, mean 3-fold F1 on the 80%, holdout metrics on the 20%."""
+def compare_corpora(passages: DataFrame, setting, make, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """Per corpus: 80/20 split, mean 3-fold F1 on the 80%, holdout metrics on the 20%.
+
+    Corpora are processed concurrently (each fit is a distributed job)."""
     spark = passages.sparkSession
     labels = label_index(passages).cache()
     corpora = [r.corpus for r in passages.select("corpus").distinct().orderBy("corpus").collect()]
-    out = []
-    for corpus in corpora:
-        docs = hash_split(distinct_passages(passages.where(F.col("corpus") == corpus)), "passage_id", 0.8,
-                          SPLIT_SEED).cache()
-        train, test = docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
-        cv = cross_validate(train, labels, make_estimator, vocab_size)
-        m = holdout_metrics(train, test, labels, make_estimator, vocab_size)
-        out.append((m["f1"], m["accuracy"], m["weighted_precision"], m["weighted_recall"], corpus, cv))
+
+    def one(corpus):
+        docs, train, test = _split_docs(passages.where(F.col("corpus") == corpus))
+        cv = cross_validate(train, labels, [(vocab_size, setting)], make).get((vocab_size, setting))
+        m = holdout_metrics(train, test, labels, vocab_size, setting, make)
         docs.unpersist()
+        return (m.get("f1"), m.get("accuracy"), m.get("weighted_precision"), m.get("weighted_recall"), corpus, cv)
+
+    with ThreadPoolExecutor(PARALLELISM) as pool:
+        out = list(pool.map(one, corpora))
     labels.unpersist()
     return spark.createDataFrame(out, "f1 double, accuracy double, weighted_precision double, "
                                       "weighted_recall double, corpus string, mean_cv_f1 double")
@@ -391,12 +429,12 @@ def tune_author_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_corpora_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus holdout metrics of a depth-20 tree."""
-    return compare_corpora(_passages(spark, data_dir), lambda: _tree(20))
+    return compare_corpora(_passages(spark, data_dir), 20, _tree)
 
 
 def compare_corpora_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus holdout metrics of multinomial naive Bayes with smoothing 0.2."""
-    return compare_corpora(_passages(spark, data_dir), lambda: _bayes("multinomial"))
+    return compare_corpora(_passages(spark, data_dir), "multinomial", _bayes)
 
 
 def passages_quoted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
