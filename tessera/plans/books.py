@@ -21,7 +21,7 @@ from tessera.operators.sampling import hash_folds, hash_split
 from tessera.operators.text import term_counts, tokens, vocabulary
 from tessera.session import fresh_path
 from tessera.sources.csv import read_csv_quoted, write_csv_quoted
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 SMOOTHING = 0.2
 VOCAB_SIZE = 10_000
@@ -67,10 +67,13 @@ def _authors_array(labels: DataFrame):
 
 
 def bag_of_words(passages: DataFrame, size: int = VOCAB_SIZE, min_df: int = MIN_DF):
-    """(distinct passages, vocabulary, term counts per distinct passage)."""
-    docs = distinct_passages(passages)
-    vocab = vocabulary(docs, size, min_df, weight="copies")
-    return docs, vocab, term_counts(docs, vocab)
+    """(distinct passages, vocabulary, term counts per distinct passage).
+
+    The three are stored once in the shared folder: the Bayes jobs use each of them in
+    several branches of their plans."""
+    docs = written(distinct_passages(passages), "passages")
+    vocab = written(vocabulary(docs, size, min_df, weight="copies"), "vocabulary")
+    return docs, vocab, written(term_counts(docs, vocab), "term_counts")
 
 
 def bayes_parameters(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
@@ -134,11 +137,9 @@ def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING, size: int =
 
 def likelihood_classify(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Highest summed count * ln p(author, term), no prior; ties go to the higher label."""
-    params = bayes_parameter_table(passages, smoothing).where(F.col("term").isNotNull())
-    table = params.select("author", "term", F.log("value").alias("log_value"))
-    labels = label_index(passages)
-    docs, vocab, counts = bag_of_words(passages)
-    scored = _scores(docs, counts, table, labels, None)
+    # The supplied table holds p(author, term) = exp(log_theta), so ln p is log_theta itself.
+    theta, _, labels, docs, counts = bayes_parameters(passages, smoothing)
+    scored = _scores(docs, counts, theta, labels, None)
     best = scored.groupBy("passage_id").agg(
         F.max_by(F.struct("author", "raw"), F.struct("raw", "label")).alias("b"))
     out = docs.select("passage_id", "copies").join(best, "passage_id").select(

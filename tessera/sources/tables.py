@@ -8,3 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``.  Column pruning and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder below the shared folder and read it
+    back.  Later steps that use it several times read the stored rows instead of
+    recomputing them, and a lost executor cannot force a recomputation from the start."""
+    from tessera.session import fresh_path
+    path = fresh_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

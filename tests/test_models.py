@@ -98,3 +98,11 @@ def test_predictions_export_writes_five_parts_and_audit_agrees(spark, sf001):
     audit = exam.explain_scores(model, exam.complete(labelled))
     joined = back.join(audit, "result_id").select("prob", "p_max").collect()
     assert all(abs(r.prob - r.p_max) < 1e-9 for r in joined)
+
+
+def test_passage_without_known_terms(spark):
+    df = toy(spark).unionByName(spark.createDataFrame([(8, "toy", "x", "w", "zzz", "zzz")], books.PASSAGE_SCHEMA))
+    scores = {r.passage_id: r for r in books.bayes_scores(df, 0.2, 100, 2).collect()}
+    assert scores[8].n_terms == 0 and scores[8].predicted == "x"         # the larger prior wins
+    likely = {r.passage_id: r for r in books.likelihood_classify(df, 0.2).collect()}
+    assert likely[8].score == 0.0 and likely[8].predicted == "y"         # a tie goes to the higher label
