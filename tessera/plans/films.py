@@ -24,6 +24,8 @@ from tessera.sources.tables import read_table
 
 # Valid ratings are the half steps 0.5, 1.0, ..., 5.0.
 VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
+# Widest genre-flag table (the same bound as Spark's pivot on distinct values).
+MAX_FLAG_COLUMNS = 10_000
 
 
 def _films(spark, data_dir):
@@ -59,7 +61,11 @@ def genre_flags(films: DataFrame) -> DataFrame:
     """
     found = (genre_rows(films).select("genre").distinct()
              .where(F.col("genre") != NO_GENRES).orderBy("genre"))
-    names = [r.genre for r in found.collect()]
+    # One output column per genre: the distinct genres (a catalogue-sized list) are read
+    # once; a width beyond what a table can hold is refused rather than cut.
+    names = [r.genre for r in found.limit(MAX_FLAG_COLUMNS + 1).collect()]
+    if len(names) > MAX_FLAG_COLUMNS:
+        raise ValueError(f"more than {MAX_FLAG_COLUMNS} distinct genres; use genre_rows instead")
     lists = films.select("movie_id", genre_list(F.col("genres")).alias("_g"))
     flags = [F.coalesce(F.array_contains("_g", g), F.lit(False)).alias(f"is_{g}") for g in names]
     return lists.select("movie_id", *flags)
