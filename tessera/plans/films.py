@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 # Widest genre-flag table (the same bound as Spark's pivot on distinct values).
 MAX_FLAG_COLUMNS = 10_000
+# Salt buckets per user when concatenating tag texts.
+TAG_TEXT_SALTS = 32
 
 
 def _films(spark, data_dir):
@@ -243,13 +245,18 @@ def viewer_tag_counts(viewers: DataFrame, tags: DataFrame) -> DataFrame:
 def viewer_tag_text(viewers: DataFrame, tags: DataFrame) -> DataFrame:
     """Each email's non-NULL tags joined by single spaces.
 
-    Tags are concatenated per user first, then the user texts per email, so the second
-    shuffle moves one row per user instead of one per tag.
+    Tags are first concatenated per user and salt bucket (the salt is a hash of the tag
+    row, so even a user holding a large share of all tags is split over many tasks), and
+    only the partial texts are shuffled to their email group.  The final text of a group
+    is the output itself.
     """
-    per_user = (tags.groupBy("user_id")
-                .agg(F.collect_list("tag").alias("_tags"))
-                .select("user_id", F.when(F.size("_tags") > 0, F.concat_ws(" ", "_tags")).alias("_text")))
-    return (viewers.select("user_id", "email").join(per_user, "user_id")
+    salt = F.pmod(F.xxhash64("movie_id", "tag", "tagged_at"), F.lit(TAG_TEXT_SALTS))
+    # A bucket whose tags are all NULL yields a NULL part, which the final join skips;
+    # a group with no non-NULL tag at all still appears, with the empty text.
+    partial = (tags.groupBy("user_id", salt.alias("_salt"))
+               .agg(F.collect_list("tag").alias("_tags"))
+               .select("user_id", F.when(F.size("_tags") > 0, F.concat_ws(" ", "_tags")).alias("_text")))
+    return (viewers.select("user_id", "email").join(partial, "user_id")
             .groupBy("email").agg(F.concat_ws(" ", F.collect_list("_text")).alias("tags")))
 
 
