@@ -377,6 +377,27 @@ def genres_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres_above(_films(spark, data_dir), _ratings(spark, data_dir)).select("genre", "avg_rating", "cnt_rating")
 
 
+GENRES_ABOVE_MEAN_SPARK_SQL = """
+WITH per_film AS (
+  SELECT movie_id, sum(rating) AS sum_rating, count(rating) AS n_rated
+  FROM {ratings} GROUP BY movie_id),
+pieces AS (
+  SELECT movie_id, explode(split(genres, '[|]', -1)) AS genre FROM {films})
+SELECT p.genre, try_divide(sum(f.sum_rating), sum(f.n_rated)) AS avg_rating, sum(f.n_rated) AS cnt_rating
+FROM pieces p JOIN per_film f ON f.movie_id = p.movie_id
+GROUP BY p.genre
+HAVING avg_rating > (SELECT avg(rating) FROM {ratings})
+ORDER BY avg_rating DESC, genre
+"""
+
+
+def genres_above_mean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report written as Spark SQL over the two tables, passed as named
+    relations; the same plan as ``genres_above_mean`` (ratings reduced per film first,
+    the global mean an uncorrelated scalar subquery in HAVING)."""
+    return spark.sql(GENRES_ABOVE_MEAN_SPARK_SQL, films=_films(spark, data_dir), ratings=_ratings(spark, data_dir))
+
+
 def genres_above_mean_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full statistics of the genres above the global mean, lowest mean first."""
     return genres_above(_films(spark, data_dir), _ratings(spark, data_dir), ascending=True)
