@@ -185,7 +185,10 @@ def lag_sample(films: DataFrame, ratings: DataFrame, target: int = 500, seed: in
     _, year = lenient_title_year(F.col("title"))
     years = films.select("movie_id", F.when(year != "", year.cast("int")).alias("release_year"))
     joined = ratings.join(years, "movie_id")
-    n = joined.select(F.count(F.lit(1))).scalar()
+    # The number of joined rows, from per-film counts: one small join instead of a second
+    # pass over the full join.
+    n = (totals_by(ratings, "movie_id").join(films.select("movie_id"), "movie_id")
+         .select(F.sum("n_rows")).scalar())
     fraction = F.least(F.lit(1.0), F.lit(float(target)) / n)
     kept = hash_sample(joined, fraction, seed, ["user_id", "movie_id", "rating", "rated_at"])
     lag = (F.year(epoch_to_utc(F.col("rated_at"))) - F.col("release_year")).cast("int")
