@@ -364,7 +364,10 @@ def bike_regression_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # The summary is a few dozen rows; keep them and release the cached input.
+    rows = [tuple(r) for r in out.collect()]
+    days.unpersist()
+    return days.sparkSession.createDataFrame(rows, "step string, measure string, value double")
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
