@@ -61,3 +61,28 @@ def test_merged_moments_equal_whole(spark):
     merged = Moments.merge(parts)
     assert merged.n == whole.n
     assert np.allclose(merged.mean, whole.mean) and np.allclose(merged.cov, whole.cov)
+
+
+def test_planted_polynomials_are_recovered(spark):
+    # made-up noisy samples of y = -1.5 x^2 + 3 x + 4 and y = 2.37 x + 7
+    rng = np.random.default_rng(11)
+    xs = rng.uniform(-5, 5, 300)
+    rows = [("quad", i, float(x), float(-1.5 * x * x + 3 * x + 4 + rng.normal(0, 0.1))) for i, x in enumerate(xs)]
+    rows += [("line", 1000 + i, float(x), float(2.37 * x + 7 + rng.normal(0, 0.1))) for i, x in enumerate(xs)]
+    pts = spark.createDataFrame(rows, "curve string, point_id long, x double, y double")
+    from tessera.plans.curves import power_regression
+    got = {(r.curve, r.features, r.term): r.coefficient for r in power_regression(pts, reg=0.0, alpha=0.0).collect()}
+    want = np.polyfit(xs, [r[3] for r in rows[:300]], 2)
+    assert got[("quad", "x,x2", "x2")] == pytest.approx(want[0], rel=1e-6)
+    assert got[("quad", "x,x2", "x")] == pytest.approx(want[1], rel=1e-6)
+    assert got[("quad", "x,x2", "intercept")] == pytest.approx(want[2], rel=1e-6)
+    assert got[("line", "x", "x")] == pytest.approx(2.37, abs=0.01)
+    assert got[("line", "x", "intercept")] == pytest.approx(7.0, abs=0.02)
+
+
+def test_objective_never_rises(spark):
+    df = _data(spark)
+    m = Moments.from_row(moments(df.withColumn("g", F.lit(1)), ["g"], ["x1", "x2", "x3"], "y").first().asDict(), 3)
+    for reg, alpha in [(0.3, 0.5), (1.0, 1.0), (0.05, 0.2)]:
+        history = solve(m, reg, alpha).history
+        assert all(b <= a + 1e-12 for a, b in zip(history, history[1:]))
