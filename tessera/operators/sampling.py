@@ -33,4 +33,5 @@ def hash_sample(df: DataFrame, fraction, seed: int, keys: Sequence[str]) -> Data
 def hash_shuffle(df: DataFrame, key: str, seed: int, position: str = "position") -> DataFrame:
     """Number all rows 1..n in a seeded random order fixed by the seed and the key."""
     keyed = df.withColumn("_draw", uniform(seed, F.col(key)))
-    return with_positions(keyed, [("_draw", True), (key, True)], position=position).drop("_draw")
+    return with_positions(keyed, [("_draw", True), (key, True)], position=position,
+                          key_range=(0.0, 1.0)).drop("_draw")

@@ -158,3 +158,11 @@ def test_lag_correlation_matrix_is_symmetric(spark):
     assert all(r[(a, b)] == pytest.approx(r[(b, a)]) or (r[(a, b)] is None and r[(b, a)] is None)
                for a in range(40) for b in range(40))
     assert r[(0, 0)] == pytest.approx(1.0)
+
+
+def test_shuffle_positions_with_many_buckets(spark):
+    from tessera.functions.hashing import uniform
+    df = spark.range(2000).withColumnRenamed("id", "key").withColumn("_d", uniform(3, F.col("key")))
+    quick = with_positions(df, [("_d", True), ("key", True)], rows_per_bucket=100, key_range=(0.0, 1.0))
+    plain = with_positions(df, [("_d", True), ("key", True)])
+    assert sorted((r.key, r.position) for r in quick.collect()) == sorted((r.key, r.position) for r in plain.collect())
