@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import with_positions
-
 
 def daily_series(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """One value per (key, day), days numbered t = 0, 1, ... in ascending order.
@@ -25,7 +23,10 @@ def daily_series(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
     rows arriving out of order are placed by their day.
     """
     days = df.groupBy(key, day).agg(F.max(value).alias("value"))
-    return with_positions(days, [(day, True)], partition_by=[key], position="t", start=0)
+    # One row per key and day: a key's series is bounded by the calendar, so a plain
+    # window per key is enough here.
+    t = F.row_number().over(Window.partitionBy(key).orderBy(day)) - 1
+    return days.withColumn("t", t.cast("int"))
 
 
 def lag_features(series: DataFrame, key: str, lags: int = 40, day: str | None = None) -> DataFrame:
