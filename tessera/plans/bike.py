@@ -18,7 +18,6 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.epoch import date_to_epoch
 from tessera.operators.correlation import correlation_matrix, target_correlations
 from tessera.operators.histogram import column_histograms
 from tessera.operators.linear import Moments, moments, r2, solve

@@ -17,7 +17,6 @@ from tessera.functions.epoch import epoch_to_utc, text_seconds
 from tessera.functions.genres import NO_GENRES, genre_list
 from tessera.functions.titles import lenient_title_year, strict_title_year
 from tessera.operators.histogram import histogram
-from tessera.operators.ordering import with_positions
 from tessera.operators.ratings import merged_stats, totals_by
 from tessera.operators.sampling import hash_sample
 from tessera.sources.tables import read_table

@@ -8,7 +8,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import books, exam
 from tessera.session import fresh_path

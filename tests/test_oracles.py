@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from tessera.plans import bike, books, catalogue, curves, energy, exam, films

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import catalogue, films
 from tessera.session import fresh_path
-from tessera.sources.csv import read_csv_quoted, read_csv_typed, write_csv, write_csv_quoted
+from tessera.sources.csv import read_csv_typed
 from tessera.streaming import ratings as rating_streams
 from tessera.streaming import tags as tag_streams
 
