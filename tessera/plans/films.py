@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.epoch import epoch_to_utc, text_seconds
+from tessera.functions.epoch import epoch_to_utc, strip_space, text_seconds
 from tessera.functions.genres import NO_GENRES, genre_list
 from tessera.functions.titles import lenient_title_year, strict_title_year
 from tessera.operators.histogram import histogram
 from tessera.operators.ratings import merged_stats, totals_by
 from tessera.operators.sampling import hash_sample
+from tessera.session import fresh_path
+from tessera.sources.keyed import latest_version, write_version
 from tessera.sources.tables import read_table
 
 # Valid ratings are the half steps 0.5, 1.0, ..., 5.0.
@@ -292,7 +294,6 @@ def genre_rating_quantiles(films: DataFrame, ratings: DataFrame, probs=(0.25, 0.
 
 
 def normal_tag(tag):
-    from tessera.functions.epoch import strip_space
     return F.lower(strip_space(tag))
 
 
@@ -336,7 +337,6 @@ def merge_ratings(current: DataFrame | None, feed: DataFrame) -> DataFrame:
 def upsert_ratings(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:
     """Apply a feed to the keyed table at ``table_path``; each merge writes a new version
     folder ``v=<n>`` and readers take the highest version."""
-    from tessera.sources.keyed import latest_version, write_version
     version, current = latest_version(spark, table_path)
     merged = merge_ratings(current, feed)
     return write_version(spark, table_path, version + 1, merged)
@@ -540,13 +540,11 @@ def run_rating_reports(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def film_rating_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film analytics run: monthly, title, genre, lag and user reports, written out."""
-    from tessera.session import fresh_path
     return run_rating_reports(spark, data_dir, fresh_path(spark, "film_reports"))
 
 
 def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the rating feed into a fresh current-ratings table and return the table."""
-    from tessera.session import fresh_path
     return upsert_ratings(spark, fresh_path(spark, "current_ratings"), _ratings(spark, data_dir))
 
 
