@@ -250,14 +250,19 @@ def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int,
     vocabulary from its own training rows."""
     with_folds = hash_folds(docs, "passage_id", folds, seed).cache()
     largest = max(size for size, _ in settings)
-    scores: dict = {}
-    for f in range(folds):
+
+    def one_fold(f):
         train = with_folds.where(F.col("fold") != f)
         valid = with_folds.where(F.col("fold") == f)
         ranking = _terms(vocabulary(train, largest, MIN_DF, weight="copies"))
-        for r in _evaluate(train, valid, labels, ranking, settings, make):
-            if r["f1"] is not None:
-                scores.setdefault((r["size"], r["setting"]), []).append(r["f1"])
+        return _evaluate(train, valid, labels, ranking, settings, make)
+
+    scores: dict = {}
+    with ThreadPoolExecutor(folds) as pool:
+        for fold_results in pool.map(one_fold, range(folds)):
+            for r in fold_results:
+                if r["f1"] is not None:
+                    scores.setdefault((r["size"], r["setting"]), []).append(r["f1"])
     with_folds.unpersist()
     return {key: sum(v) / len(v) for key, v in scores.items()}
 
