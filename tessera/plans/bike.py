@@ -9,6 +9,7 @@ whole 35-setting, 5-fold search is one pass over the rows.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -337,36 +338,47 @@ def bike_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 def bike_regression_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bike study end to end; returns (step, measure, value) rows of its results."""
     days = _bike(spark, data_dir).cache()
-    parts = []
-    target = target_correlations(days, [c for c in NUMERIC if c != LABEL], LABEL)
-    parts.append(target.select(F.lit("target_correlation").alias("step"), F.col("feature").alias("measure"),
-                               F.col("r").alias("value")))
-    hist = column_histograms(days, NUMERIC, 10).groupBy("column_name").agg(F.sum("n").alias("n"))
-    parts.append(hist.select(F.lit("profile_values").alias("step"), F.col("column_name").alias("measure"),
-                             F.col("n").cast("double").alias("value")))
-    ho = holdout(days)
-    parts.append(ho.select(F.explode(F.array(*[
-        F.struct(F.concat(F.lit("holdout_"), F.col("split")).alias("step"), F.lit(m).alias("measure"),
-                 F.col(m).cast("double").alias("value")) for m in ["r2", "rmse"]])).alias("r")).select("r.*"))
-    tuned = tune_elastic_net(days).where(F.col("best"))
-    parts.append(tuned.select(F.explode(F.array(*[
-        F.struct(F.lit("tuned").alias("step"), F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-        for m in ["reg_param", "elastic_net_param", "mean_r2"]])).alias("r")).select("r.*"))
-    comp = compare_regressors(days)
-    parts.append(comp.select(F.concat(F.lit("compare_"), F.col("model")).alias("step"), F.lit("r2").alias("measure"),
-                             F.col("r2").alias("value")))
-    acf = autocorrelation(station_series(days), "station_id", 40).groupBy("lag").agg(F.avg("acf").alias("v"))
-    parts.append(acf.where(F.col("lag").isin(1, 7, 30)).select(
-        F.lit("mean_acf").alias("step"), F.col("lag").cast("string").alias("measure"), F.col("v").alias("value")))
-    trend = trend_periodic_regression(days).where(F.col("kind") == "metric")
-    parts.append(trend.select(F.lit("trend_periodic").alias("step"), F.col("name").alias("measure"), "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # The summary is a few dozen rows; keep them and release the cached input.
-    rows = [tuple(r) for r in out.collect()]
+
+    def target():
+        r = target_correlations(days, [c for c in NUMERIC if c != LABEL], LABEL)
+        return r.select(F.lit("target_correlation"), F.col("feature"), F.col("r"))
+
+    def profile():
+        hist = column_histograms(days, NUMERIC, 10).groupBy("column_name").agg(F.sum("n").alias("n"))
+        return hist.select(F.lit("profile_values"), F.col("column_name"), F.col("n").cast("double"))
+
+    def metric_rows(df, step, names):
+        return df.select(F.explode(F.array(*[F.struct(step.alias("s"), F.lit(m).alias("m"),
+                                                      F.col(m).cast("double").alias("v")) for m in names])).alias("r")
+                         ).select("r.*")
+
+    def held_out():
+        return metric_rows(holdout(days), F.concat(F.lit("holdout_"), F.col("split")), ["r2", "rmse"])
+
+    def tuned():
+        best = tune_elastic_net(days).where(F.col("best"))
+        return metric_rows(best, F.lit("tuned"), ["reg_param", "elastic_net_param", "mean_r2"])
+
+    def compared():
+        comp = compare_regressors(days)
+        return comp.select(F.concat(F.lit("compare_"), F.col("model")), F.lit("r2"), F.col("r2"))
+
+    def seasonality():
+        acf = autocorrelation(station_series(days), "station_id", 40).groupBy("lag").agg(F.avg("acf").alias("v"))
+        return acf.where(F.col("lag").isin(1, 7, 30)).select(F.lit("mean_acf"), F.col("lag").cast("string"), "v")
+
+    def trend():
+        rows = trend_periodic_regression(days).where(F.col("kind") == "metric")
+        return rows.select(F.lit("trend_periodic"), F.col("name"), "value")
+
+    # The steps are independent Spark jobs over the cached input; run them concurrently.
+    # Each result is a few rows, kept as the summary; then the cached input is released.
+    steps = [target, profile, held_out, tuned, compared, seasonality, trend]
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda step: [tuple(r) for r in step().collect()], steps))
     days.unpersist()
-    return days.sparkSession.createDataFrame(rows, "step string, measure string, value double")
+    return spark.createDataFrame([row for rows in results for row in rows],
+                                 "step string, measure string, value double")
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
