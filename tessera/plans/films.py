@@ -10,6 +10,8 @@ that joins it to the catalogue first reduces it per film (see ``operators.rating
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -530,11 +532,15 @@ def run_rating_reports(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     ratings = _ratings(spark, data_dir)
     tags = read_table(spark, data_dir, "film_tags")
     viewers = read_table(spark, data_dir, "viewers")
-    summary = []
-    for name, report in rating_reports(films, ratings, tags, viewers).items():
+    def write(item):
+        name, report = item
         path = f"{out_dir}/{name}"
         report.write.mode("errorifexists").parquet(path)
-        summary.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    # The reports are independent jobs; several are written at once.
+    with ThreadPoolExecutor(4) as pool:
+        summary = list(pool.map(write, rating_reports(films, ratings, tags, viewers).items()))
     return spark.createDataFrame(summary, "report string, path string, n_rows bigint")
 
 
