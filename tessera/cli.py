@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(name: str):
+    """The job function named by 'module:function' below the package."""
     module, _, function = name.partition(":")
     if not function:
         raise SystemExit("name the job as module:function, for example plans.films:genres_above_mean")
@@ -24,6 +25,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -233,6 +233,7 @@ def sse(m: Moments, fit: Fit) -> float:
 
 
 def r2(m: Moments, fit: Fit) -> float | None:
+    """R squared of a fitted model on the rows summarised by ``m``; None for a constant label."""
     sst = m.n * m.cov[-1, -1]
     return None if sst <= 0 else 1.0 - sse(m, fit) / sst
 

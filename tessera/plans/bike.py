@@ -65,6 +65,7 @@ def read_bike_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def label_first(df: DataFrame, label: str) -> DataFrame:
+    """The same columns with ``label`` moved to the front."""
     return df.select(label, *[c for c in df.columns if c != label])
 
 
@@ -77,6 +78,7 @@ def feature_frame(days: DataFrame) -> DataFrame:
 
 
 def feature_names() -> list[str]:
+    """Every column of the daily table except the label."""
     return [c for c in BIKE_COLUMNS if c != LABEL]
 
 
@@ -89,6 +91,7 @@ def one_hot_long(days: DataFrame, columns=CODED) -> DataFrame:
 
 
 def periodic_features(days: DataFrame, periods=PERIODS) -> DataFrame:
+    """sin and cos of 2 pi d / k for each period k, with d the day number since 1970-01-01."""
     d = F.unix_date("dteday").cast("double")
     cols = []
     for k in periods:
@@ -98,10 +101,12 @@ def periodic_features(days: DataFrame, periods=PERIODS) -> DataFrame:
 
 
 def station_series(days: DataFrame) -> DataFrame:
+    """Each station's daily counts as a series numbered t = 0, 1, ... by date."""
     return daily_series(days, "station_id", "dteday", LABEL)
 
 
 def linear_model(settings, features="features") -> LinearRegression:
+    """Spark ML linear regression on the label with (maxIter, regParam, elasticNetParam)."""
     max_iter, reg, elastic = settings
     return LinearRegression(featuresCol=features, labelCol=LABEL, maxIter=max_iter, regParam=reg,
                             elasticNetParam=elastic)
@@ -200,6 +205,7 @@ def interaction_regression(days: DataFrame, degree: int = 3, settings=INTERACTIO
 
 
 def trend_periodic_frame(days: DataFrame) -> DataFrame:
+    """Day index since the first day, periodic features and the label."""
     first = days.select(F.min(F.unix_date("dteday"))).scalar()
     d = F.unix_date("dteday").cast("double")
     cols = []
@@ -212,6 +218,7 @@ def trend_periodic_frame(days: DataFrame) -> DataFrame:
 
 
 def trend_periodic_pipeline(degree: int = 3, settings=TREND_PERIODIC_SETTINGS) -> Pipeline:
+    """Polynomial expansion of the day index, assembled with the periodic features, then a linear fit."""
     periodic = [f"{f}_{k}" for k in PERIODS for f in ("sin", "cos")]
     return Pipeline(stages=[
         VectorAssembler(inputCols=["day_index"], outputCol="day_vec"),

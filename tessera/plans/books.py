@@ -201,6 +201,7 @@ def _weighted_rows(docs: DataFrame) -> DataFrame:
 
 
 def tree_model(passages: DataFrame, depth: int = TREE_DEPTH):
+    """A depth-limited Gini tree on count vectors of all passage rows, with its training rows."""
     labels = label_index(passages)
     docs, vocab, _ = bag_of_words(passages)
     terms = _terms(vocab)
@@ -268,6 +269,7 @@ def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int,
 
 
 def holdout_metrics(train: DataFrame, test: DataFrame, labels: DataFrame, size: int, setting, make) -> dict:
+    """Fit on ``train`` with a vocabulary learned there and return the weighted metrics on ``test``."""
     ranking = _terms(vocabulary(train, size, MIN_DF, weight="copies"))
     return _evaluate(train, test, labels, ranking, [(size, setting)], make)[0]
 

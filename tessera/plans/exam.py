@@ -44,6 +44,7 @@ def pass_labels(results: DataFrame) -> DataFrame:
 
 
 def complete(labelled: DataFrame) -> DataFrame:
+    """Rows with every model feature present."""
     return labelled.dropna(subset=FEATURES)
 
 
@@ -57,6 +58,7 @@ def logistic_pipeline(max_iter: int = LOGISTIC_SETTINGS[0], reg: float = LOGISTI
 
 
 def fit_model(labelled: DataFrame) -> PipelineModel:
+    """The logistic pipeline fitted on the complete labelled rows."""
     return logistic_pipeline().fit(complete(labelled))
 
 
@@ -70,6 +72,7 @@ def coefficient_table(spark: SparkSession, model: PipelineModel, n_rows: DataFra
 
 
 def odds_ratios(coefficients: DataFrame) -> DataFrame:
+    """Odds ratio and percentage change of the odds per step of each feature."""
     step = F.coalesce(*[F.when(F.col("term") == t, F.lit(s)) for t, s in ODDS_STEPS.items()])
     per_step = F.col("coefficient") * step
     return coefficients.where(F.col("term") != "intercept").select(
@@ -130,6 +133,7 @@ def threshold_tuning(labelled: DataFrame, train_fraction: float = 0.7, seed: int
 
 
 def scenario_scores(model: PipelineModel, scenarios: DataFrame) -> DataFrame:
+    """Probability of passing and the decoded result for each scenario with a C grade."""
     rows = (scenarios.where(F.col("grade_c").isNotNull())
             .withColumn("date_epoch", date_to_epoch(F.col("grade_c_date"))))
     scored = score(model, rows)

@@ -44,11 +44,13 @@ def _ratings(spark, data_dir):
 # ---------------------------------------------------------------- catalogue parsing
 
 def title_year_strict(films: DataFrame) -> DataFrame:
+    """(movie_id, title, year) with the strict split of each title."""
     name, year = strict_title_year(F.col("title"))
     return films.select("movie_id", name.alias("title"), year.alias("year"))
 
 
 def title_year_lenient(films: DataFrame) -> DataFrame:
+    """(movie_id, title, year) with the lenient split of each title."""
     title, year = lenient_title_year(F.col("title"))
     return films.select("movie_id", title.alias("title"), year.alias("year"))
 
@@ -93,6 +95,7 @@ def genre_stats(films: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def global_mean(ratings: DataFrame) -> DataFrame:
+    """Mean, maximum and counts of all ratings as one row."""
     return ratings.agg(
         F.avg("rating").alias("mean_rating"),
         F.max("rating").alias("max_rating"),
@@ -110,6 +113,7 @@ def genres_above(films: DataFrame, ratings: DataFrame, ascending: bool = False)
 
 
 def top_genres(films: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
+    """The k genres with the best mean rating, ranked."""
     best = (genre_stats(films, ratings).where(F.col("avg_rating").isNotNull())
             .orderBy(F.col("avg_rating").desc(), F.col("genre")).limit(k))
     rank = F.row_number().over(Window.orderBy(F.col("avg_rating").desc(), F.col("genre")))
@@ -138,6 +142,7 @@ def title_bands(films: DataFrame, ratings: DataFrame, high: float = 4.5, mid_low
 
 
 def title_mean_histogram(films: DataFrame, ratings: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of the mean rating of each title."""
     means = title_stats(films, ratings).select("avg_rating")
     return histogram(means, "avg_rating", bins, count_name="n_titles")
 
@@ -179,6 +184,7 @@ def split_lag_groups(lags: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def lag_histogram(lags: DataFrame, bins: int = 50) -> DataFrame:
+    """Histogram of valid release lags weighted by their rating counts."""
     valid, _ = split_lag_groups(lags)
     return histogram(valid, "release_to_rating_year", bins, weight="n_ratings", count_name="weight")
 
@@ -201,6 +207,7 @@ def lag_sample(films: DataFrame, ratings: DataFrame, target: int = 500, seed: in
 # ---------------------------------------------------------------- time parts
 
 def epoch_parts(ratings: DataFrame) -> DataFrame:
+    """Rating times as UTC date-time text and padded year, month and day text."""
     text = F.date_format(epoch_to_utc(F.col("rated_at")), "yyyy-MM-dd HH:mm:ss")
     return ratings.select(
         "user_id", "movie_id", "rating", "rated_at", text.alias("datetime"),
@@ -209,6 +216,7 @@ def epoch_parts(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_counts(ratings: DataFrame) -> DataFrame:
+    """Ratings per UTC year and month, newest first."""
     ts = epoch_to_utc(F.col("rated_at"))
     return (ratings.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
             .agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -216,6 +224,7 @@ def monthly_counts(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_tag_counts(tags: DataFrame) -> DataFrame:
+    """Tags per UTC year and month of their epoch text (NULL when unreadable), newest first."""
     ts = epoch_to_utc(text_seconds(F.col("tagged_at")))
     return (tags.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month"))
             .agg(F.count(F.lit(1)).alias("n_tags"))
@@ -223,6 +232,7 @@ def monthly_tag_counts(tags: DataFrame) -> DataFrame:
 
 
 def year_month_axis(monthly: DataFrame) -> DataFrame:
+    """Monthly counts with a 'yyyy-m' label and the fractional year."""
     return monthly.select(
         "year", "month",
         F.concat(F.col("year").cast("string"), F.lit("-"), F.col("month").cast("string")).alias("label"),
@@ -243,6 +253,7 @@ def viewer_profile(viewers: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def viewer_tag_counts(viewers: DataFrame, tags: DataFrame) -> DataFrame:
+    """Tag rows per email, counted per user first."""
     per_user = tags.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     return (viewers.select("user_id", "email").join(per_user, "user_id")
             .groupBy("email").agg(F.sum("n").cast("bigint").alias("n_tags")))
@@ -296,6 +307,7 @@ def genre_rating_quantiles(films: DataFrame, ratings: DataFrame, probs=(0.25, 0.
 
 
 def normal_tag(tag):
+    """A tag without surrounding white space, lower-cased."""
     return F.lower(strip_space(tag))
 
 

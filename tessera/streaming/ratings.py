@@ -22,6 +22,7 @@ LATENESS = "400 days"
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rating files of a folder as a stream, optionally a few files per micro-batch."""
     reader = spark.readStream.schema(RATING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -75,11 +76,13 @@ def film_stats_query(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 
 def read_monthly_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current monthly counts table."""
     _, rows = latest_version(spark, table_path)
     return rows.select(F.col("year").cast("int"), F.col("month").cast("int"), F.col("n_ratings").cast("bigint"))
 
 
 def read_film_stats(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current per-film statistics, with the mean from sum and count."""
     _, rows = latest_version(spark, table_path)
     return rows.select("movie_id", "min_rating", "max_rating",
                        F.try_divide(F.col("sum_rating"), F.col("n_ratings")).alias("avg_rating"),

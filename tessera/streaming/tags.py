@@ -22,6 +22,7 @@ CLEAN_COLUMNS = ["user_id", "movie_id", "tag", "tagged_ts"]
 def tag_queries(spark: SparkSession, source_dir: str, checkpoint_dir: str, clean_path: str,
                 quarantine_path: str, files_per_batch: int | None = None,
                 available_now: bool = True) -> list[StreamingQuery]:
+    """Start the clean and quarantine streaming queries over the tag files of a folder."""
     reader = spark.readStream.schema(TAG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -38,4 +39,5 @@ def tag_queries(spark: SparkSession, source_dir: str, checkpoint_dir: str, clean
 
 
 def read_clean_tags(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The clean tag table written by the stream."""
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
