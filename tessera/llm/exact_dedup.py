@@ -33,10 +33,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     alone = F.when(F.count("*") == 1, F.sum("n")).otherwise(
         F.raise_error(F.lit("different texts share a SHA-256 digest")).cast("long"))
     groups = groups.groupBy("digest").agg(F.min("keep_id").alias("keep_id"), alone.alias("group_size"))
-    return (rows.select("doc_id", "digest").join(groups, "digest")
+    # Only repeated texts need their group, and its rows meet it in SALTS places.
+    groups = (groups.where("group_size > 1")
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    found = (rows.select("doc_id", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int").alias("salt"))
+             .join(groups, ["digest", "salt"], "left"))
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return (found.select("doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+                         F.col("digest").alias("text_sha256"))
             .select("doc_id", "keep_id", "group_size",
-                    F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
-                    F.col("digest").alias("text_sha256")))
+                    F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"), "text_sha256"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
