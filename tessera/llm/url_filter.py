@@ -55,8 +55,9 @@ def character_models(labelled: DataFrame) -> DataFrame:
     context's weight is its count against its number of different followers.  The result is
     one row per gram seen in either set, at most SYMBOLS ** (ORDER + 1) rows.
     """
-    counts = (_contexts(labelled, "codes").groupBy("gram")
-              .agg(F.count_if(F.col("accepted")).alias("n_yes"), F.count_if(~F.col("accepted")).alias("n_no")))
+    counts = written(_contexts(labelled, "codes").groupBy("gram")
+                     .agg(F.count_if(F.col("accepted")).alias("n_yes"), F.count_if(~F.col("accepted")).alias("n_no")),
+                     "url-grams")
     result = counts.select("gram")
     for side in ("yes", "no"):
         lower, estimate = F.lit(1 / SYMBOLS), None
