@@ -179,8 +179,7 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """
     names = ["page_id", "url_key", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    near = F.floor(F.col("offset") / (1 << 25))
-    rows = (index.repartition("file", near).sortWithinPartitions("file", "offset")
+    rows = (index.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
             .select("page_id", "url_key", "file", "offset", "length"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
