@@ -71,9 +71,8 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more."""
-    texts = docs.select(F.col("doc_id"), F.col("text"))
-    rows = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    rows = (pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +126,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     places = sets.select("lead", F.explode("bands").alias("bucket"))
     crowded = places.groupBy("bucket").agg(F.min("lead").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = written(places.join(crowded.select("bucket", "centre"), "bucket"), "buckets")
+    # Only texts that share a bucket are compared; every round reads these again.
+    texts = written(docs.join(members.select(F.col("lead").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
     pairs = written(members.where("lead <> centre").select(F.col("lead").alias("a"), F.col("centre").alias("b"))
                     .distinct(), "pairs")
-    links = written(_confirmed(pairs, docs, words, percent), "pair-links")
+    links = written(_confirmed(pairs, texts, words, percent), "pair-links")
     groups = written(connected_components(links), "components")
     tried, turn = pairs, 0
     while True:
@@ -145,7 +146,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = written(placed.join(centres, "bucket").where("component <> home")
                         .select(F.greatest("lead", "centre").alias("a"), F.least("lead", "centre").alias("b"))
                         .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = written(_confirmed(pairs, docs, words, percent), "pair-links")
+        found = written(_confirmed(pairs, texts, words, percent), "pair-links")
         if found.isEmpty():
             break
         tried = tried.union(pairs)
