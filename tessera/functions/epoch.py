@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 # Decimal seconds: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_SECONDS_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # White space removed around text values: space, tab, LF, VT, FF, CR.
@@ -13,8 +14,9 @@ SURROUNDING_SPACE_PATTERN = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def epoch_to_utc(seconds: Column) -> Column:
-    """Epoch seconds to a zone-free timestamp holding the UTC wall-clock time."""
-    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH_NTZ))
+    """Epoch seconds to a zone-free timestamp holding the UTC wall-clock time; NULL outside
+    the years 1 to 9999."""
+    return F.timestamp_add("SECOND", F.when(seconds.between(*_YEARS_1_TO_9999), seconds), F.expr(_EPOCH_NTZ))
 
 
 def date_to_epoch(day: Column) -> Column:

@@ -1,36 +1,76 @@
 """Pearson correlations of many column pairs in one pass.
 
-Each row is exploded into one small (pair, x, y) record per pair with both values
-present, and a three-aggregate ``groupBy(pair)`` computes regr_sxy / sqrt(regr_sxx *
-regr_syy).  Partial aggregation keeps one row per pair and task, so the explosion never
-reaches the shuffle, and the generated code stays small however many pairs there are.
-A side that is constant over the pair's rows gives NULL instead of a division by zero.
+Each pair uses the rows where both of its columns are present.  A task turns its rows into
+masked matrix products, which give the counts, means and centred products of all pairs at
+once; these small summaries are merged by their means.  A side that is constant over the
+pair's rows gives NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.partitions import spread
+_MERGERS = 64  # tasks that merge summaries before the last one does
+_ROUNDING = 1e-12  # spread of a constant column, as a share of its squared size
+
+
+def _summary(values: np.ndarray) -> np.ndarray:
+    """Per pair (a, b): rows, mean of a, mean of b, and the centred sums of ab, aa and bb."""
+    mask = ~np.isnan(values)
+    present = mask.astype(float)
+    centre = np.where(mask.any(axis=0), np.nansum(values, axis=0) / np.maximum(mask.sum(axis=0), 1), 0.0)
+    v = np.where(mask, values - centre, 0.0)
+    n = present.T @ present
+    total, square = v.T @ present, (v * v).T @ present
+    each = np.maximum(n, 1)
+    return np.stack([n, total / each + centre[:, None], total.T / each + centre,
+                     v.T @ v - total * total.T / each, square - total**2 / each, square.T - total.T**2 / each])
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    dx, dy, weight = b[1] - a[1], b[2] - a[2], a[0] * share
+    return np.stack([n, a[1] + dx * share, a[2] + dy * share, a[3] + b[3] + dx * dy * weight,
+                     a[4] + b[4] + dx * dx * weight, a[5] + b[5] + dy * dy * weight])
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per pair (a, b, r) with r over rows where both a and b are non-NULL."""
+    """One row per pair (k, a, b, r) with r over rows where both a and b are non-NULL."""
     pairs = list(pairs)
-    records = F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)])
-    exploded = (spread(df).select(F.explode(records).alias("e")).select("e.*")
-                .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    sums = exploded.groupBy("k").agg(F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
-                                     F.regr_syy("x", "y").alias("syy"))
-    names = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(a).alias("a"), F.lit(b).alias("b"))
-                      for k, (a, b) in enumerate(pairs)])
-    labels = sums.sparkSession.range(1).select(F.explode(names).alias("p")).select("p.*")
-    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    return labels.join(sums, "k", "left").select("k", "a", "b", r.alias("r"))
+    columns = sorted({c for pair in pairs for c in pair})
+    at, k = {c: i for i, c in enumerate(columns)}, len(columns)
+    empty = np.zeros((6, k, k))
+
+    def read(rows: pd.DataFrame) -> np.ndarray:
+        return reduce(_merged, (np.reshape(s, (6, k, k)) for s in rows["summary"]), empty)
+
+    def summarise(batches):
+        found = reduce(_merged, (_summary(pdf.to_numpy(dtype=float)) for pdf in batches), empty)
+        yield pd.DataFrame({"part": [TaskContext.get().partitionId() % _MERGERS], "summary": [found.ravel()]})
+
+    def merge(rows):
+        return pd.DataFrame({"summary": [read(rows).ravel()]})
+
+    def finish(rows):
+        n, mean_x, mean_y, xy, xx, yy = read(rows)
+        out = []
+        for i, (a, b) in enumerate(pairs):
+            s = at[a], at[b]
+            varies = xx[s] > _ROUNDING * n[s] * mean_x[s] ** 2 and yy[s] > _ROUNDING * n[s] * mean_y[s] ** 2
+            out.append((i, a, b, xy[s] / (xx[s] * yy[s]) ** 0.5 if varies else None))
+        return pd.DataFrame(out, columns=["k", "a", "b", "r"])
+
+    parts = df.select(*[F.col(c).cast("double") for c in columns]).mapInPandas(summarise, "part int, summary array<double>")
+    return (parts.groupBy("part").applyInPandas(merge, "summary array<double>")
+            .groupBy().applyInPandas(finish, "k int, a string, b string, r double"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

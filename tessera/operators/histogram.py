@@ -18,7 +18,8 @@ def _bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:
     width = hi - lo
     raw = F.floor((value - lo) * F.lit(bins) / width).cast("int")
     # least() skips NULLs, so a missing value must be kept out explicitly.
-    return F.when(value.isNull(), F.lit(None)).when(width == 0, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1)))
+    return F.when(value.isNull(), F.lit(None)).when(width == 0, F.lit(0)).otherwise(
+        F.greatest(F.least(raw, F.lit(bins - 1)), F.lit(0)))
 
 
 def column_histograms(

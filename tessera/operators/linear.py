@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.vectorsum import vector_sums
+from tessera.operators.attach import attach_groups
 
 
 # ---------------------------------------------------------------- one feature, closed form
@@ -56,7 +56,7 @@ def line_predictions(df: DataFrame, fits: DataFrame, groups: Sequence[str], x: s
     """Rows with both values present, joined to their group's line: prediction and residual."""
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     pred = F.col("intercept") + F.col("slope") * F.col(x)
-    return (rows.join(fits.select(*groups, "slope", "intercept", "mean_y"), list(groups))
+    return (attach_groups(rows, fits.select(*groups, "slope", "intercept", "mean_y"), groups)
             .withColumn("prediction", pred)
             .withColumn("residual", F.col(y) - F.col("prediction")))
 
@@ -79,39 +79,45 @@ def error_measures(scored: DataFrame, groups: Sequence[str], y: str, pred: str =
 
 # ---------------------------------------------------------------- moments of several features
 
-def shifts_of(df: DataFrame, columns: Sequence[str]) -> Column:
-    """A scalar struct of each column's minimum, used to shift values before summing.
-
-    Shifting removes the cancellation that raw sums of squares suffer when values sit far
-    from zero; the minimum is a data value, so a constant column shifts to exact zeros."""
-    return df.select(F.struct(*[F.min(F.col(c).cast("double")).alias(f"s_{i}")
-                                for i, c in enumerate(columns)])).scalar()
+_HELD_GROUPS = 10_000  # groups whose partial moments a task holds at a time
 
 
 def moments(df: DataFrame, groups: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
     """One row of moments per group over rows where every feature and the label are present.
 
-    Columns: groups, n, o_i (shifts), m_i (sums of shifted values) and c_i_j (sums of
-    their products); ``Moments.from_row`` turns a row into means and covariances.  All
-    sums come from one vector aggregate (``vector_sums``).
+    Columns: groups, n, mean (features then label) and comoment (the sums of products of
+    deviations from the mean, row by row); ``Moments.from_row`` reads them.  Every task
+    centres its part of a group on the part's own mean, and the parts are merged by their
+    means, so groups far from zero and from one another keep their precision.
     """
-    names = list(features) + [label]
-    complete = df.dropna(subset=names)
-    shifts = shifts_of(complete, names)
-    k = len(names)
-    # Shift each column once; the product terms then refer to plain columns.
-    frame = (complete.select(*groups, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(names)],
-                             shifts.alias("_s"))
-             .select(*groups, *[(F.col(f"_v{i}") - F.col("_s")[f"s_{i}"]).alias(f"_x{i}") for i in range(len(names))]))
-    shifted = [F.col(f"_x{i}") for i in range(k)]
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    terms = shifted + [shifted[i] * shifted[j] for i, j in pairs]
-    sums = vector_sums(frame, groups, terms).select(*groups, "n", "sums", shifts.alias("_o"))
-    return sums.select(
-        *groups, "n",
-        *[F.col("_o")[f"s_{i}"].alias(f"o_{i}") for i in range(k)],
-        *[F.col("sums")[i].alias(f"m_{i}") for i in range(k)],
-        *[F.col("sums")[k + t].alias(f"c_{i}_{j}") for t, (i, j) in enumerate(pairs)])
+    names, groups = list(features) + [label], list(groups)
+    rows = df.dropna(subset=names).select(*groups, *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(names)])
+    values = [f"_v{i}" for i in range(len(names))]
+    columns = [*groups, "n", "mean", "comoment"]
+    types = [f"`{g}` {rows.schema[g].dataType.simpleString()}" for g in groups]
+    schema = ", ".join([*types, "n bigint", "mean array<double>", "comoment array<double>"])
+
+    def frame(parts: dict) -> pd.DataFrame:
+        return pd.DataFrame([(*key, int(m.n), m.mean, (m.cov * m.n).ravel()) for key, m in parts.items()], columns=columns)
+
+    def summarise(batches):
+        held: dict[tuple, Moments] = {}
+        for pdf in batches:
+            for key, part in pdf.groupby(groups, dropna=False, sort=False):
+                v = part[values].to_numpy()
+                centred = v - v.mean(axis=0)
+                found = Moments(len(v), v.mean(axis=0), centred.T @ centred / len(v))
+                key = tuple(None if pd.isna(k) else k for k in key)
+                held[key] = Moments.merge([held[key], found]) if key in held else found
+            if len(held) > _HELD_GROUPS:
+                yield frame(held)
+                held = {}
+        yield frame(held)
+
+    def merge(key, pdf):
+        return frame({key: Moments.merge([Moments.from_row(r) for _, r in pdf.iterrows()])})
+
+    return rows.mapInPandas(summarise, schema).groupBy(*groups).applyInPandas(merge, schema)
 
 
 @dataclass
@@ -121,17 +127,10 @@ class Moments:
     cov: np.ndarray    # (p + 1) x (p + 1) population covariance
 
     @classmethod
-    def from_row(cls, row, p: int) -> "Moments":
-        """From a row of ``moment_columns``: n, shifts o_i, sums m_i and products c_i_j."""
-        k = p + 1
-        n = float(row["n"])
-        offset = np.array([0.0 if pd.isna(row[f"o_{i}"]) else row[f"o_{i}"] for i in range(k)], dtype=float)
-        centre = np.array([row[f"m_{i}"] for i in range(k)], dtype=float) / n
-        cov = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"] / n - centre[i] * centre[j]
-        return cls(n, offset + centre, cov)
+    def from_row(cls, row) -> "Moments":
+        """From a row of ``moments``."""
+        n, mean = float(row["n"]), np.array(row["mean"], dtype=float)
+        return cls(n, mean, np.array(row["comoment"], dtype=float).reshape(len(mean), -1) / n)
 
     def select(self, idx: Sequence[int]) -> "Moments":
         k = list(idx) + [len(self.mean) - 1]
@@ -254,7 +253,7 @@ def fit_groups(stats: DataFrame, groups: Sequence[str], features: Sequence[str],
         for pdf in batches:
             out = []
             for _, row in pdf.iterrows():
-                fit = solve(Moments.from_row(row, p), reg, alpha)
+                fit = solve(Moments.from_row(row), reg, alpha)
                 base = {g: row[g] for g in groups}
                 iters = len(fit.history) - 1
                 out.append({**base, "n": int(row["n"]), "term": "intercept", "coefficient": fit.intercept,
@@ -265,24 +264,3 @@ def fit_groups(stats: DataFrame, groups: Sequence[str], features: Sequence[str],
             yield pd.DataFrame(out, columns=list(groups) + ["n", "term", "coefficient", "iterations"])
 
     return stats.mapInPandas(run, schema)
-
-
-def history_groups(stats: DataFrame, groups: Sequence[str], features: Sequence[str], reg: float,
-                   alpha: float) -> DataFrame:
-    """Objective value after each coordinate-descent sweep, per group."""
-    p = len(features)
-    group_fields = [stats.schema[g].dataType.simpleString() for g in groups]
-    schema = ", ".join([f"`{g}` {t}" for g, t in zip(groups, group_fields)]
-                       + ["iteration int", "loss double", "total_iterations int"])
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                fit = solve(Moments.from_row(row, p), reg, alpha)
-                for i, loss in enumerate(fit.history):
-                    out.append({**{g: row[g] for g in groups}, "iteration": i, "loss": float(loss),
-                                "total_iterations": len(fit.history) - 1})
-            yield pd.DataFrame(out, columns=list(groups) + ["iteration", "loss", "total_iterations"])
-
-    return stats.mapInPandas(run, schema)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +22,20 @@ def hash_folds(df: DataFrame, key: str, folds: int, seed: int, column: str = "fo
     return df.withColumn(column, F.least(F.floor(draw * folds).cast("int"), F.lit(folds - 1)))
 
 
-def hash_sample(df: DataFrame, fraction, seed: int, keys: Sequence[str]) -> DataFrame:
-    """Keep each row with probability ``fraction`` (a number or a column) by a seeded draw."""
-    draw = uniform(seed, *[F.col(k) for k in keys])
-    return df.where(draw < (fraction if not isinstance(fraction, (int, float)) else F.lit(float(fraction))))
+def hash_sample(df: DataFrame, fraction, seed: int) -> DataFrame:
+    """Keep each row with probability ``fraction`` (a number or a column), independently.
+
+    Equal rows are counted first and every copy draws for itself, so the sample depends on
+    the seed and the rows alone, not on their partitioning.
+    """
+    columns = df.columns
+    copies = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
+    draw = uniform(seed, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns], F.col("_copy"))
+    return copies.where(draw < (fraction if not isinstance(fraction, (int, float)) else F.lit(float(fraction)))).select(*columns)
 
 
 def hash_shuffle(df: DataFrame, key: str, seed: int, position: str = "position") -> DataFrame:
     """Number all rows 1..n in a seeded random order fixed by the seed and the key."""
     keyed = df.withColumn("_draw", uniform(seed, F.col(key)))
-    return with_positions(keyed, [("_draw", True), (key, True)], position=position,
-                          key_range=(0.0, 1.0)).drop("_draw")
+    return with_positions(keyed, [("_draw", True), (key, True)], position=position).drop("_draw")

@@ -29,11 +29,13 @@ def vocabulary(docs: DataFrame, size: int = 10_000, min_df: int = 2, weight: str
     Only the chosen ``size`` rows are numbered, in one small window.
     """
     w = F.col(weight) if weight else F.lit(1)
-    tf = (docs.select(F.explode("tokens").alias("term"), w.alias("_w"))
-          .groupBy("term").agg(F.sum("_w").cast("bigint").alias("tf")))
-    df_ = (docs.select(F.explode(F.array_distinct("tokens")).alias("term"), w.alias("_w"))
-           .groupBy("term").agg(F.sum("_w").cast("bigint").alias("df")))
-    ranked = (tf.join(df_, "term").where(F.col("df") >= min_df)
+    # In sorted tokens, a document's first token of each term follows another term.
+    marked = F.transform("_sorted", lambda t, i: F.struct(
+        t.alias("term"), ((i == 0) | (F.get("_sorted", i - 1) != t)).cast("int").alias("first")))
+    counted = (docs.select(F.array_sort("tokens").alias("_sorted"), w.alias("_w"))
+               .select(F.inline(marked), "_w").groupBy("term")
+               .agg(F.sum("_w").cast("bigint").alias("tf"), F.sum(F.col("_w") * F.col("first")).cast("bigint").alias("df")))
+    ranked = (counted.where(F.col("df") >= min_df)
               .orderBy(F.col("tf").desc(), F.col("term")).limit(size))
     index = F.row_number().over(Window.orderBy(F.col("tf").desc(), F.col("term"))) - 1
     return ranked.select("term", index.cast("int").alias("term_index"), "tf", "df")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.vectorsum import vector_sums
+
 
 def daily_series(df: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """One value per (key, day), days numbered t = 0, 1, ... in ascending order.
@@ -49,10 +51,10 @@ def autocorrelation(series: DataFrame, key: str, max_lag: int = 40, z: float = 1
     w = Window.partitionBy(key).orderBy("t")
     centred = series.select(key, "t", (F.col("value") - F.avg("value").over(whole)).alias("d"),
                             F.count(F.lit(1)).over(whole).alias("n"))
-    prods = F.array(*[F.col("d") * F.lag("d", k).over(w) for k in range(max_lag + 1)])
-    sums = (centred.select(key, "n", prods.alias("_prods"))
-            .select(key, "n", F.posexplode("_prods").alias("lag", "p"))
-            .groupBy(key, "lag").agg(F.sum("p").alias("s"), F.first("n").alias("n")))
+    lagged = centred.select(key, *[(F.col("d") * F.coalesce(F.lag("d", k).over(w), F.lit(0.0))).alias(f"p{k}")
+                                   for k in range(max_lag + 1)])
+    sums = (vector_sums(lagged, [key], [F.col(f"p{k}") for k in range(max_lag + 1)])
+            .select(key, "n", F.posexplode("sums").alias("lag", "s")))
     denom = F.max(F.when(F.col("lag") == 0, F.col("s"))).over(Window.partitionBy(key))
     acf = F.when(denom == 0, F.lit(None).cast("double")).otherwise(F.coalesce(F.col("s"), F.lit(0.0)) / denom)
     with_acf = sums.select(key, F.col("lag").cast("int").alias("lag"), "n", acf.alias("acf"))

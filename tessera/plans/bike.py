@@ -9,7 +9,9 @@ whole 35-setting, 5-fold search is one pass over the rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -26,7 +28,7 @@ from tessera.operators.metrics import regression_metrics
 from tessera.operators.sampling import hash_folds, hash_split
 from tessera.operators.timeseries import (amplitude_spectrum, autocorrelation, daily_series, lag_correlation_matrix,
                                           lag_features, seasonal_decomposition)
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 LABEL = "cnt"
 NUMERIC = ["season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum",
@@ -77,11 +79,24 @@ def feature_frame(days: DataFrame) -> DataFrame:
     return days.select(*exprs, F.col(LABEL).cast("double").alias(LABEL)).dropna()
 
 
+PLANNED = ["dteday", "season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum",
+           "windspeed"]
+
+
 def feature_names() -> list[str]:
     """Every column of the daily table except the label."""
     return [c for c in BIKE_COLUMNS if c != LABEL]
 
 
+def planned_frame(days: DataFrame) -> DataFrame:
+    """What is known of a day before its rentals: calendar and weather as numbers in
+    ``x_<column>``, missing weather filled with the column's mean, beside instant, day and label."""
+    numbers = days.select("instant", "dteday", F.col(LABEL).cast("double").alias(LABEL), *[
+        (F.unix_date(c) if c == "dteday" else F.col(c)).cast("double").alias(f"x_{c}") for c in PLANNED])
+    means = numbers.select(F.struct(*[F.avg(f"x_{c}").alias(c) for c in PLANNED])).scalar()
+    return numbers.select("instant", "dteday", LABEL, *[F.coalesce(f"x_{c}", means[c]).alias(f"x_{c}") for c in PLANNED])
+
+
 def one_hot_long(days: DataFrame, columns=CODED) -> DataFrame:
     """(instant, column_name, size, hot): codes used directly as slots, the last dropped."""
     tops = days.select(F.struct(*[F.max(c).alias(c) for c in columns])).scalar()
@@ -128,14 +143,13 @@ def tune_elastic_net(days: DataFrame, folds: int = 5, seed: int = FOLD_SEED) ->
     One aggregate gives the moments of each fold; every setting and fold is solved from
     the merged moments of the other folds and scored on the held-out fold's moments.
     """
-    feats = feature_names()
-    stats = moments(hash_folds(feature_frame(days), "instant", folds, seed), ["fold"], feats, LABEL)
-    p = len(feats)
+    feats = [f"x_{c}" for c in PLANNED]
+    stats = moments(hash_folds(planned_frame(days), "instant", folds, seed), ["fold"], feats, LABEL)
     schema = "reg_param double, elastic_net_param double, mean_r2 double, folds int, best boolean"
 
     def run(pdf):
         # All folds' moments arrive together: one small row per fold.
-        parts = {int(r["fold"]): Moments.from_row(r, p) for _, r in pdf.iterrows()}
+        parts = {int(r["fold"]): Moments.from_row(r) for _, r in pdf.iterrows()}
         out = []
         for reg in REG_GRID:
             for a in ELASTIC_GRID:
@@ -155,6 +169,42 @@ def tune_elastic_net(days: DataFrame, folds: int = 5, seed: int = FOLD_SEED) ->
     return stats.withColumn("_all", F.lit(0)).groupBy("_all").applyInPandas(run, schema)
 
 
+def best_elastic_net(days: DataFrame) -> DataFrame:
+    """(term, coefficient, reg_param, elastic_net_param) of the search's best setting, refitted
+    on all days."""
+    setting = tune_elastic_net(days).where("best").first()
+    stats = moments(planned_frame(days).withColumn("_all", F.lit(0)), ["_all"], [f"x_{c}" for c in PLANNED], LABEL)
+    fit = solve(Moments.from_row(stats.first().asDict()), setting["reg_param"], setting["elastic_net_param"])
+    rows = zip(["intercept", *PLANNED], [fit.intercept, *fit.coefficients.tolist()])
+    return days.sparkSession.createDataFrame(
+        [(term, float(value), setting["reg_param"], setting["elastic_net_param"]) for term, value in rows],
+        "term string, coefficient double, reg_param double, elastic_net_param double")
+
+
+def model_curves(frame: DataFrame, models: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Label and prediction of every row by each of ``models``, given as functions that add a
+    ``prediction`` column, such as the ``transform`` of any fitted Spark ML model."""
+    scored = [model(frame).select(F.lit(name).alias("model"), "instant", "dteday", F.col(LABEL).cast("bigint").alias("actual"),
+                                  "prediction") for name, model in models.items()]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def fitted_regressors(days: DataFrame, seed: int = 42) -> DataFrame:
+    """Five regressors fitted on all days, side by side."""
+    frame = written(VectorAssembler(inputCols=[f"x_{c}" for c in PLANNED], outputCol="features")
+                    .transform(planned_frame(days)), "bike-frame")
+    b = {r.term: r.coefficient for r in best_elastic_net(days).collect()}
+    elastic = sum((F.col(f"x_{c}") * b[c] for c in PLANNED), F.lit(b["intercept"]))
+    estimators = {
+        "linear": LinearRegression(labelCol=LABEL, solver="normal"),
+        "tree": DecisionTreeRegressor(labelCol=LABEL, maxDepth=5, seed=seed),
+        "forest": RandomForestRegressor(labelCol=LABEL, numTrees=20, maxDepth=5, seed=seed),
+        "boosted": GBTRegressor(labelCol=LABEL, maxIter=20, stepSize=0.1, seed=seed),
+    }
+    fitted = {name: estimator.fit(frame).transform for name, estimator in estimators.items()}
+    return model_curves(frame, {"elastic_net": lambda rows: rows.withColumn("prediction", elastic)} | fitted)
+
+
 def compare_regressors(days: DataFrame, seed: int = 42) -> DataFrame:
     """Training metrics of a linear fit and default tree, forest and boosted regressors."""
     frame = VectorAssembler(inputCols=feature_names(), outputCol="features").transform(feature_frame(days))
@@ -183,19 +233,15 @@ def encoded_features(days: DataFrame) -> tuple[DataFrame, list[str]]:
     return encoded, [f"{c}Vec" for c in CODED] + WEATHER
 
 
-def interaction_regression(days: DataFrame, degree: int = 3, settings=INTERACTION_SETTINGS,
-                           max_width: int = 50_000) -> DataFrame:
+def interaction_regression(days: DataFrame, degree: int = 3, settings=INTERACTION_SETTINGS) -> DataFrame:
     """Linear fit on the full degree-3 expansion of the encoded features.
 
-    The expansion has C(n + d, d) - 1 terms; the width is checked before fitting.  Beyond
-    4,096 terms Spark fits by L-BFGS/OWL-QN over sparse vectors instead of normal equations.
+    The expansion has C(n + d, d) - 1 terms.  Beyond 4,096 terms Spark fits by L-BFGS/OWL-QN over sparse vectors instead of normal equations.
     """
     encoded, inputs = encoded_features(days)
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(encoded)
     n_inputs = assembled.select(F.col("raw")).first()[0].size
     width = math.comb(n_inputs + degree, degree) - 1
-    if width > max_width:
-        raise ValueError(f"degree-{degree} expansion of {n_inputs} inputs has {width} terms")
     expanded = PolynomialExpansion(degree=degree, inputCol="raw", outputCol="features").transform(assembled)
     model = linear_model(settings).fit(expanded)
     metrics = regression_metrics(model.transform(expanded), LABEL)
@@ -322,6 +368,16 @@ def bike_tune_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_elastic_net(_bike(spark, data_dir))
 
 
+def bike_best_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the best elastic net of the grid search, refitted on all days."""
+    return best_elastic_net(_bike(spark, data_dir))
+
+
+def bike_models_actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rentals beside the predictions of five fitted regressors."""
+    return fitted_regressors(_bike(spark, data_dir))
+
+
 def bike_compare_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training metrics of linear, tree, forest and boosted regressors."""
     return compare_regressors(_bike(spark, data_dir))

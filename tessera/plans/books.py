@@ -13,9 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.attach import attach_groups
 from tessera.operators.metrics import class_metrics, classification_report, weighted_summary
 from tessera.operators.sampling import hash_folds, hash_split
 from tessera.operators.text import term_counts, tokens, vocabulary
@@ -105,46 +108,46 @@ def bayes_parameter_table(passages: DataFrame, smoothing: float = SMOOTHING, siz
     return rows.withColumn("value", F.exp("log_value"))
 
 
-def _scores(docs: DataFrame, counts: DataFrame, table: DataFrame, labels: DataFrame,
-            base: DataFrame | None) -> DataFrame:
-    """Per distinct passage and author: base score plus sum of count * table value."""
-    sums = (counts.join(table.select("author", "term", "log_value"), "term")
-            .groupBy("passage_id", "author").agg(F.sum(F.col("count") * F.col("log_value")).alias("s")))
-    pairs = docs.select("passage_id", F.explode(_authors_array(labels)).alias("c")).select(
-        "passage_id", "c.author", "c.label")
-    scored = pairs.join(sums, ["passage_id", "author"], "left")
-    start = F.lit(0.0)
-    if base is not None:
-        scored = scored.join(base.select("author", F.col("log_value").alias("_base")), "author")
-        start = F.col("_base")
-    return scored.withColumn("raw", start + F.coalesce(F.col("s"), F.lit(0.0)))
+def _scores(docs: DataFrame, counts: DataFrame, theta: DataFrame, prior: DataFrame) -> DataFrame:
+    """Per distinct passage: n_terms, and ``scores``, an array of every author's
+    (label, author, raw) with raw = prior plus the sum of count * log probability.
+
+    The authors' values of a term travel as one array, so a passage never has a row per
+    author, and terms are summed where the passage's counts are read.
+    """
+    per_term = theta.groupBy("term").agg(F.sort_array(F.collect_list(F.struct("label", "log_value"))).alias("logs"))
+    value = F.transform("logs", lambda x: F.coalesce(x["log_value"], F.lit(0.0)) * F.col("count"))
+    sums = (attach_groups(counts, per_term, ["term"]).select("passage_id", "count", array_to_vector(value).alias("v"))
+            .groupBy("passage_id").agg(F.sum("count").alias("n_terms"), Summarizer.sum(F.col("v")).alias("v"))
+            .select("passage_id", "n_terms", vector_to_array("v").alias("sums")))
+    # One row per author; their order is that of the summed arrays.
+    authors = sorted(prior.select("label", "author", "log_value").collect())
+    raw = F.array(*[F.struct(F.lit(a.label).alias("label"), F.lit(a.author).alias("author"),
+                             (F.lit(a.log_value) + F.coalesce(F.get("sums", F.lit(i)), F.lit(0.0))).alias("raw"))
+                    for i, a in enumerate(authors)])
+    return (docs.select("passage_id", "author", "copies").join(sums, "passage_id", "left")
+            .select("passage_id", "author", "copies", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
+                    raw.alias("scores")))
 
 
 def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
                  min_df: int = MIN_DF) -> DataFrame:
     """Winning author per passage row by log prior plus summed log term probabilities."""
-    theta, prior, labels, docs, counts = bayes_parameters(passages, smoothing, size, min_df)
-    scored = _scores(docs, counts, theta, labels, prior)
-    best = scored.groupBy("passage_id").agg(
-        F.max_by(F.struct("author", "raw"), F.struct("raw", F.negative("label"))).alias("b"))
-    n_terms = counts.groupBy("passage_id").agg(F.sum("count").alias("n_terms"))
-    out = (docs.select("passage_id", "author", "copies").join(best, "passage_id")
-           .join(n_terms, "passage_id", "left")
-           .select("passage_id", "author", F.col("b.author").alias("predicted"), F.col("b.raw").alias("raw_max"),
-                   F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"), "copies"))
+    theta, prior, _, docs, counts = bayes_parameters(passages, smoothing, size, min_df)
+    best = F.array_max(F.transform("scores", lambda s: F.struct(s["raw"], -s["label"], s["author"].alias("author"))))
+    out = _scores(docs, counts, theta, prior).withColumn("b", best).select(
+        "passage_id", "author", F.col("b.author").alias("predicted"), F.col("b.raw").alias("raw_max"), "n_terms", "copies")
     return repeat_copies(out)
 
 
 def likelihood_classify(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Highest summed count * ln p(author, term), no prior; ties go to the higher label."""
     # The supplied table holds p(author, term) = exp(log_theta), so ln p is log_theta itself.
-    theta, _, labels, docs, counts = bayes_parameters(passages, smoothing)
-    scored = _scores(docs, counts, theta, labels, None)
-    best = scored.groupBy("passage_id").agg(
-        F.max_by(F.struct("author", "raw"), F.struct("raw", "label")).alias("b"))
-    out = docs.select("passage_id", "copies").join(best, "passage_id").select(
-        "passage_id", F.col("b.author").alias("predicted"), F.col("b.raw").alias("score"), "copies")
-    return repeat_copies(out)
+    theta, prior, _, docs, counts = bayes_parameters(passages, smoothing)
+    best = F.array_max(F.transform("scores", lambda s: F.struct(s["raw"], s["label"], s["author"].alias("author"))))
+    scored = _scores(docs, counts, theta, prior.withColumn("log_value", F.lit(0.0))).withColumn("b", best)
+    return repeat_copies(scored.select("passage_id", F.col("b.author").alias("predicted"),
+                                       F.col("b.raw").alias("score"), "copies"))
 
 
 def gaussian_parameters(passages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.linear import error_measures, line_fit, line_predictions
 from tessera.operators.ordering import with_positions
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 # Trend setting (regParam, elasticNetParam); the grid pads each entity's range by a year.
 TREND_SETTINGS = (3.0, 0.5)
@@ -83,6 +83,22 @@ def trend_grid(panel: DataFrame, points: int = 100, pad: float = 1.0) -> DataFra
                        (F.col("intercept") + F.col("slope") * year_x).alias("prediction"))
 
 
+def demand_forecast(panel: DataFrame) -> DataFrame:
+    """Each country's demand trend, its forecast for the year after its last known demand, and
+    its rank by growth; the trend grid is stored beside it."""
+    panel = written(panel, "energy-panel")
+    written(trend_grid(panel), "energy-trend-grid")
+    known = panel.where(F.col("electricity_demand").isNotNull() & F.col("year").isNotNull())
+    yearly = known.groupBy("country", "year").agg(F.avg("electricity_demand").alias("demand"))
+    last = yearly.groupBy("country").agg(F.max(F.struct("year", "demand")).alias("last"))
+    trends = written(demand_trends(panel).join(last, "country"), "energy-trends")
+    ranks = with_positions(trends.groupBy("slope").agg(F.count(F.lit(1)).alias("n")), [("slope", False)], running_sums=["n"])
+    return (trends.join(ranks.select("slope", (F.col("cum_n") - F.col("n") + 1).alias("growth_rank")), "slope")
+            .select("country", F.col("last.year").cast("int").alias("last_year"), F.col("last.demand").alias("last_demand"),
+                    "slope", "r2", (F.col("intercept") + F.col("slope") * (F.col("last.year") + 1)).alias("forecast"),
+                    "growth_rank"))
+
+
 # ================================================================= registered jobs
 
 def energy_prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:

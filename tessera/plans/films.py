@@ -22,13 +22,11 @@ from tessera.operators.histogram import histogram
 from tessera.operators.ratings import merged_stats, totals_by
 from tessera.operators.sampling import hash_sample
 from tessera.session import fresh_path
-from tessera.sources.keyed import latest_version, write_version
-from tessera.sources.tables import read_table
+from tessera.sources.keyed import last_change, read_keyed, write_change
+from tessera.sources.tables import read_table, written
 
 # Valid ratings are the half steps 0.5, 1.0, ..., 5.0.
 VALID_RATINGS = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
-# Widest genre-flag table (the same bound as Spark's pivot on distinct values).
-MAX_FLAG_COLUMNS = 10_000
 # Salt buckets per user when concatenating tag texts.
 TAG_TEXT_SALTS = 32
 
@@ -68,13 +66,16 @@ def genre_flags(films: DataFrame) -> DataFrame:
     """
     found = (genre_rows(films).select("genre").distinct()
              .where(F.col("genre") != NO_GENRES).orderBy("genre"))
-    # One output column per genre: the distinct genres (a catalogue-sized list) are read
-    # once; a width beyond what a table can hold is refused rather than cut.
-    names = [r.genre for r in found.limit(MAX_FLAG_COLUMNS + 1).collect()]
-    if len(names) > MAX_FLAG_COLUMNS:
-        raise ValueError(f"more than {MAX_FLAG_COLUMNS} distinct genres; use genre_rows instead")
     lists = films.select("movie_id", genre_list(F.col("genres")).alias("_g"))
-    flags = [F.coalesce(F.array_contains("_g", g), F.lit(False)).alias(f"is_{g}") for g in names]
+    # Column names are the same in any case: genres that differ only in case are numbered.
+    flags, taken = [], set()
+    for genre in (r.genre for r in found.collect()):
+        name, number = f"is_{genre}", 1
+        while name.lower() in taken:
+            number += 1
+            name = f"is_{genre}_{number}"
+        taken.add(name.lower())
+        flags.append(F.coalesce(F.array_contains("_g", genre), F.lit(False)).alias(name))
     return lists.select("movie_id", *flags)
 
 
@@ -199,7 +200,7 @@ def lag_sample(films: DataFrame, ratings: DataFrame, target: int = 500, seed: in
     n = (totals_by(ratings, "movie_id").join(films.select("movie_id"), "movie_id")
          .select(F.sum("n_rows")).scalar())
     fraction = F.least(F.lit(1.0), F.lit(float(target)) / n)
-    kept = hash_sample(joined, fraction, seed, ["user_id", "movie_id", "rating", "rated_at"])
+    kept = hash_sample(joined.select("user_id", "movie_id", "rating", "rated_at", "release_year"), fraction, seed)
     lag = (F.year(epoch_to_utc(F.col("rated_at"))) - F.col("release_year")).cast("int")
     return kept.select(lag.alias("release_to_rating_year"))
 
@@ -323,6 +324,18 @@ def top_tags(tags: DataFrame, k: int = 20) -> DataFrame:
     return counted.orderBy(F.col("n_est").desc(), F.col("tag")).limit(k)
 
 
+def genre_best_films(films: DataFrame, ratings: DataFrame, over: int = 200, top: int = 10) -> DataFrame:
+    """The ``top`` best-rated films of each genre among films with more than ``over`` ratings.
+
+    Ratings are reduced per film first, so only films meet their genres."""
+    rated = (ratings.where(F.col("rating").isNotNull()).groupBy("movie_id")
+             .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("cnt_rating")).where(F.col("cnt_rating") > over))
+    pieces = films.select("movie_id", "title", F.explode(F.array_distinct(genre_list(F.col("genres")))).alias("genre"))
+    order = Window.partitionBy("genre").orderBy(F.col("avg_rating").desc(), F.col("cnt_rating").desc(), "movie_id")
+    ranked = pieces.join(rated, "movie_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("genre", "rank", "movie_id", "title", "avg_rating", "cnt_rating")
+
+
 def preview(films: DataFrame, n: int = 20, columns=("movie_id", "title")) -> DataFrame:
     """The n rows with the smallest movie_id, numbered; a top-n, not a whole-column collect."""
     first = films.select(*columns).orderBy("movie_id").limit(n)
@@ -349,11 +362,17 @@ def merge_ratings(current: DataFrame | None, feed: DataFrame) -> DataFrame:
 
 
 def upsert_ratings(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:
-    """Apply a feed to the keyed table at ``table_path``; each merge writes a new version
-    folder ``v=<n>`` and readers take the highest version."""
-    version, current = latest_version(spark, table_path)
-    merged = merge_ratings(current, feed)
-    return write_version(spark, table_path, version + 1, merged)
+    """Apply a feed to the keyed table at ``table_path`` and return the table.
+
+    Only ratings that are new or better than the stored ones are written.
+    """
+    keys, latest = ["user_id", "movie_id"], latest_ratings(feed)
+    current = read_keyed(spark, table_path, keys)
+    if current is not None:
+        latest = merge_ratings(current.join(latest.select(*keys), keys, "left_semi"), latest)
+        latest = latest.join(current, latest.columns, "left_anti")
+    write_change(spark, table_path, last_change(spark, table_path) + 1, latest, keys)
+    return read_keyed(spark, table_path, keys)
 
 
 # ================================================================= registered jobs
@@ -450,8 +469,12 @@ def release_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_lag_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lag group with a suspect flag (-1 or unknown lag)."""
-    return lag_quarantine(release_lags(_films(spark, data_dir), _ratings(spark, data_dir)))
+    """Every lag group with a suspect flag (-1 or unknown lag), read back from two tables:
+    the valid groups and the quarantined ones."""
+    lags = written(release_lags(_films(spark, data_dir), _ratings(spark, data_dir)), "lags")
+    valid, suspect = split_lag_groups(lags)
+    return (written(valid, "valid-lags").withColumn("suspect", F.lit(False))
+            .unionByName(written(suspect, "quarantined-lags").withColumn("suspect", F.lit(True))))
 
 
 def release_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,6 +482,11 @@ def release_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_histogram(release_lags(_films(spark, data_dir), _ratings(spark, data_dir)))
 
 
+def genre_top_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated films of every genre among films with more than 200 ratings."""
+    return genre_best_films(_films(spark, data_dir), _ratings(spark, data_dir))
+
+
 def rating_sample_500(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 500 sampled release-to-rating lags for plotting."""
     return lag_sample(_films(spark, data_dir), _ratings(spark, data_dir))

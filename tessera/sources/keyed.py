@@ -1,48 +1,62 @@
-"""A keyed table kept as numbered versions, one Parquet folder ``v=<n>`` per version.
+"""A keyed table kept as numbered changes, readable by latest change per key.
 
-Every merge writes a complete new version through Spark's commit protocol, so a failed
-write leaves the earlier versions intact and readers always see a committed version.
-Reading the folder discovers the versions as the partition column ``v``.
+A change is a Parquet folder with the new rows of the keys it touches.  It counts from the
+moment its line in the table's log is committed, which happens after its data is complete:
+readers never see half a change, and one that failed is simply written again.  From time to
+time a change holds the whole table, so readers need only look back that far.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+WHOLE_EVERY = 20
+
 
-def latest_version(spark: SparkSession, path: str, below: int | None = None) -> tuple[int, DataFrame | None]:
-    """(number, rows) of the highest version (below ``below`` if given); (0, None) if none."""
+def _changes(spark: SparkSession, path: str, below: int | None) -> list:
+    """Committed changes (number, folder, whole) since the last whole one, oldest first."""
     try:
-        versions = spark.read.parquet(path)
+        log = spark.read.schema("number long, folder string, whole boolean").parquet(f"{path}/log")
     except AnalysisException:
-        return 0, None
+        return []
     if below is not None:
-        versions = versions.where(F.col("v") < F.lit(below))
-    number = versions.agg(F.max("v")).first()[0]
-    if number is None:
-        return 0, None
-    return int(number), spark.read.parquet(f"{path}/v={int(number)}")
+        log = log.where(F.col("number") < below)
+    since = log.where("whole").agg(F.coalesce(F.max("number"), F.lit(0))).first()[0]
+    return log.where(F.col("number") >= since).orderBy("number").collect()
 
 
-def write_batch_version(spark: SparkSession, path: str, number: int, rows: DataFrame) -> None:
-    """Write ``rows`` as version ``number`` once.
+def last_change(spark: SparkSession, path: str) -> int:
+    """The number of the last committed change; 0 if there is none."""
+    return max((c.number for c in _changes(spark, path, None)), default=0)
 
-    A replayed streaming batch finds its version already committed (same input, same
-    result) and writes nothing; only an attempt that never committed is written over.
-    """
-    target = f"{path}/v={number}"
-    try:
-        spark.read.parquet(target).schema
-        return
-    except AnalysisException:
-        pass
-    rows.write.mode("overwrite").parquet(target)
+
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], below: int | None = None) -> DataFrame | None:
+    """The table's current rows, or those before change ``below``; None before the first change."""
+    changes = _changes(spark, path, below)
+    if not changes:
+        return None
+    rows = spark.read.parquet(*[f"{path}/{c.folder}" for c in changes])
+    columns = [c for c in rows.columns if c != "_change"]
+    if len(changes) > 1:
+        latest = F.max_by(F.struct(*[c for c in columns if c not in keys]), "_change").alias("_latest")
+        rows = rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+    return rows.select(*columns)
 
 
-def write_version(spark: SparkSession, path: str, number: int, rows: DataFrame) -> DataFrame:
-    """Commit ``rows`` as a new version ``number`` and return it as read back from storage."""
-    target = f"{path}/v={number}"
-    rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+def write_change(spark: SparkSession, path: str, number: int, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Commit ``rows`` as change ``number``, once: a number that is already committed is kept,
+    so a replayed batch changes nothing."""
+    if number <= last_change(spark, path):
+        return
+    whole = number % WHOLE_EVERY == 0
+    if whole and (current := read_keyed(spark, path, keys)) is not None:
+        rows = current.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+    folder = f"change-{number}-{uuid.uuid4().hex[:12]}"
+    rows.withColumn("_change", F.lit(number).cast("long")).write.parquet(f"{path}/{folder}")
+    line = spark.createDataFrame([(number, folder, whole)], "number long, folder string, whole boolean")
+    line.coalesce(1).write.mode("append").parquet(f"{path}/log")

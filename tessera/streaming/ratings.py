@@ -4,7 +4,7 @@ Both jobs read rating files as they arrive, keep running aggregates in Spark's s
 store (progress and state live in the checkpoint folder, so a stopped job resumes where
 it left off, without loss or double counting), and after every micro-batch write the
 changed keys into a keyed table (``tessera.sources.keyed``).  The sink is idempotent per
-batch: a batch that is replayed after a failure rewrites the same version.
+batch: a batch that is replayed after a failure is not stored again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.epoch import epoch_to_utc
-from tessera.sources.keyed import latest_version, write_batch_version
+from tessera.sources.keyed import read_keyed, write_change
 
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT"
 # Rows may arrive this much later (in event time) than rows already seen and still count.
@@ -30,15 +30,9 @@ def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
 
 
 def _upsert_sink(table_path: str, keys: list[str]):
-    """foreachBatch function: replace the rows of the keys in the batch, keep the rest."""
+    """foreachBatch function: store the new rows of the keys that the batch touched."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The state before this batch: a replayed batch never reads its own output.
-        _, current = latest_version(spark, table_path, below=batch_id + 1)
-        rows = batch
-        if current is not None:
-            rows = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        write_batch_version(spark, table_path, batch_id + 1, rows)
+        write_change(batch.sparkSession, table_path, batch_id + 1, batch, keys)
     return write
 
 
@@ -77,13 +71,13 @@ def film_stats_query(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 def read_monthly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """The current monthly counts table."""
-    _, rows = latest_version(spark, table_path)
+    rows = read_keyed(spark, table_path, ["year", "month"])
     return rows.select(F.col("year").cast("int"), F.col("month").cast("int"), F.col("n_ratings").cast("bigint"))
 
 
 def read_film_stats(spark: SparkSession, table_path: str) -> DataFrame:
     """The current per-film statistics, with the mean from sum and count."""
-    _, rows = latest_version(spark, table_path)
+    rows = read_keyed(spark, table_path, ["movie_id"])
     return rows.select("movie_id", "min_rating", "max_rating",
                        F.try_divide(F.col("sum_rating"), F.col("n_ratings")).alias("avg_rating"),
                        F.col("n_ratings").cast("bigint"))

@@ -22,10 +22,11 @@ def test_genre_flags_match_the_genre_lists(spark, sf001):
     source = {r.movie_id: (r.genres.split("|") if r.genres is not None else [])
               for r in spark.read.parquet(f"{sf001}/films.parquet").collect()}
     names = sorted({g for gs in source.values() for g in gs} - {NO_GENRES})
-    assert cols == [f"is_{g}" for g in names]
+    assert len({c.lower() for c in cols}) == len(cols) == len(names)      # one column each, whatever the case
+    assert all(c == f"is_{g}" or c.startswith(f"is_{g}_") for c, g in zip(cols, names))
     for row in flags.collect():
-        for g in names:
-            assert row[f"is_{g}"] == (g in source[row.movie_id])
+        for c, g in zip(cols, names):
+            assert row[c] == (g in source[row.movie_id])
 
 
 def test_polynomial_holdout_matches_a_direct_fit(spark, sf001):
@@ -35,7 +36,7 @@ def test_polynomial_holdout_matches_a_direct_fit(spark, sf001):
     curve = sorted(got)[0]
     rows = split.where(F.col("curve") == curve)
     train = rows.where("split = 'train'")
-    m = Moments.from_row(moments(train, ["curve"], ["x1", "x2", "x3"], "y").first().asDict(), 3)
+    m = Moments.from_row(moments(train, ["curve"], ["x1", "x2", "x3"], "y").first().asDict())
     fit = solve(m, *curves.HOLDOUT_SETTINGS)
     test = np.array([(r.x1, r.x2, r.x3, r.y) for r in rows.where("split = 'test'").collect()])
     pred = fit.intercept + test[:, :3] @ fit.coefficients

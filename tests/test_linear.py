@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tessera.operators.linear import Moments, line_fit, moments, solve
+from tessera.plans import curves
 
 
 def _data(spark, n=400, seed=3):
@@ -26,7 +27,7 @@ def test_matches_spark_linear_regression(spark, reg, alpha):
     df = _data(spark)
     feats = ["x1", "x2", "x3"]
     row = moments(df.withColumn("g", F.lit(1)), ["g"], feats, "y").first()
-    fit = solve(Moments.from_row(row.asDict(), 3), reg, alpha)
+    fit = solve(Moments.from_row(row.asDict()), reg, alpha)
     assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(df)
     model = LinearRegression(labelCol="y", regParam=reg, elasticNetParam=alpha, maxIter=500, tol=1e-12,
                              solver="normal" if alpha == 0 else "auto").fit(assembled)
@@ -50,39 +51,50 @@ def test_line_fit_closed_form_and_constant_groups(spark):
     slope = np.sign(z) * max(abs(z) - 10.0, 0) / (sx * (1 + 10.0 / sy))
     assert got["a"].slope == pytest.approx(slope, rel=1e-12)
     assert got["a"].n == 20
-    m = Moments.from_row(moments(df.where("g = 'a'"), ["g"], ["x"], "y").first().asDict(), 1)
+    m = Moments.from_row(moments(df.where("g = 'a'"), ["g"], ["x"], "y").first().asDict())
     assert solve(m, 20.0, 0.5).coefficients[0] == pytest.approx(slope, rel=1e-9)
 
 
 def test_merged_moments_equal_whole(spark):
     df = _data(spark).withColumn("part", (F.monotonically_increasing_id() % 3).cast("int"))
-    whole = Moments.from_row(moments(df.withColumn("g", F.lit(1)), ["g"], ["x1", "x2"], "y").first().asDict(), 2)
-    parts = [Moments.from_row(r.asDict(), 2) for r in moments(df, ["part"], ["x1", "x2"], "y").collect()]
+    whole = Moments.from_row(moments(df.withColumn("g", F.lit(1)), ["g"], ["x1", "x2"], "y").first().asDict())
+    parts = [Moments.from_row(r.asDict()) for r in moments(df, ["part"], ["x1", "x2"], "y").collect()]
     merged = Moments.merge(parts)
     assert merged.n == whole.n
     assert np.allclose(merged.mean, whole.mean) and np.allclose(merged.cov, whole.cov)
 
 
-def test_planted_polynomials_are_recovered(spark):
-    # made-up noisy samples of y = -1.5 x^2 + 3 x + 4 and y = 2.37 x + 7
-    rng = np.random.default_rng(11)
-    xs = rng.uniform(-5, 5, 300)
-    rows = [("quad", i, float(x), float(-1.5 * x * x + 3 * x + 4 + rng.normal(0, 0.1))) for i, x in enumerate(xs)]
-    rows += [("line", 1000 + i, float(x), float(2.37 * x + 7 + rng.normal(0, 0.1))) for i, x in enumerate(xs)]
+def test_polynomials_fit_like_polyfit(spark):
+    # made-up noisy samples of a cubic and of a falling line
+    rng = np.random.default_rng(5)
+    xs = rng.uniform(-2, 4, 250)
+    ys = {"cubic": 0.4 * xs**3 - xs**2 + 0.25, "falling": 12.5 - 0.8 * xs}
+    rows = [(curve, k, float(x), float(y + e)) for curve in ys
+            for k, (x, y, e) in enumerate(zip(xs, ys[curve], rng.normal(0, 0.05, 250)))]
     pts = spark.createDataFrame(rows, "curve string, point_id long, x double, y double")
-    from tessera.plans.curves import power_regression
-    got = {(r.curve, r.features, r.term): r.coefficient for r in power_regression(pts, reg=0.0, alpha=0.0).collect()}
-    want = np.polyfit(xs, [r[3] for r in rows[:300]], 2)
-    assert got[("quad", "x,x2", "x2")] == pytest.approx(want[0], rel=1e-6)
-    assert got[("quad", "x,x2", "x")] == pytest.approx(want[1], rel=1e-6)
-    assert got[("quad", "x,x2", "intercept")] == pytest.approx(want[2], rel=1e-6)
-    assert got[("line", "x", "x")] == pytest.approx(2.37, abs=0.01)
-    assert got[("line", "x", "intercept")] == pytest.approx(7.0, abs=0.02)
+    got = {(r.curve, r.features, r.term): r.coefficient for r in curves.power_regression(pts, reg=0.0, alpha=0.0).collect()}
+    for curve, features, terms in (("cubic", "x,x2,x3", ["x3", "x2", "x", "intercept"]), ("falling", "x", ["x", "intercept"])):
+        want = np.polyfit(xs, [r[3] for r in rows if r[0] == curve], len(terms) - 1)
+        assert [got[(curve, features, t)] for t in terms] == pytest.approx(want, rel=1e-6)
+
+
+def test_curves_far_apart_keep_their_slopes(spark):
+    # made-up lines of slope 5, one near zero and one near a hundred million
+    rows = [(name, 1000 * k + i, base + i, 5.0 * i + (i % 3)) for k, (name, base) in enumerate([("near", 0.0), ("far", 1e8)])
+            for i in range(300)]
+    pts = spark.createDataFrame(rows, "curve string, point_id long, x double, y double")
+    line = {r.curve: r.slope for r in line_fit(pts, ["curve"], "x", "y", *curves.POWER_SETTINGS).collect()}
+    power = {r.curve: r.coefficient for r in curves.power_regression(pts).where("features = 'x' and term = 'x'").collect()}
+    assert power["far"] == pytest.approx(line["far"], rel=1e-6) and power["near"] == pytest.approx(line["near"], rel=1e-9)
+    scores = curves.cross_validation(pts, ["curve"], ["x"], "y", "point_id").collect()
+    assert all(r.mean_r2 > 0.99 for r in scores)
+    held = {r.curve: r.test_r2 for r in curves.polynomial_holdout(pts, degree=1).collect()}
+    assert min(held.values()) > 0.99
 
 
 def test_objective_never_rises(spark):
     df = _data(spark)
-    m = Moments.from_row(moments(df.withColumn("g", F.lit(1)), ["g"], ["x1", "x2", "x3"], "y").first().asDict(), 3)
+    m = Moments.from_row(moments(df.withColumn("g", F.lit(1)), ["g"], ["x1", "x2", "x3"], "y").first().asDict())
     for reg, alpha in [(0.3, 0.5), (1.0, 1.0), (0.05, 0.2)]:
         history = solve(m, reg, alpha).history
         assert all(b <= a + 1e-12 for a, b in zip(history, history[1:]))

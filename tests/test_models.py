@@ -12,47 +12,44 @@ import pytest
 from tessera.plans import books, exam
 from tessera.session import fresh_path
 
-# A made-up seven-document corpus over the terms aaa..eee (two authors, labels 0 and 1).
-TOY = [
-    (1, "x", "aaa bbb aaa bbb ccc"), (2, "x", "aaa bbb aaa bbb ddd"), (3, "x", "aaa bbb"),
-    (4, "x", "aaa bbb"), (5, "y", "ccc ddd ccc ddd eee"), (6, "y", "aaa bbb ccc"), (7, "y", "ddd"),
+# Made-up ship's notes of three writers; every count below is worked out from these lines.
+NOTES = [
+    (10, "mate", "anchor rope rope"), (11, "mate", "rope sail"), (12, "cook", "salt"), (13, "cook", "salt fish salt rope"),
+    (14, "cook", "fish"), (15, "cook", "fish salt sail"), (16, "pilot", "star sail star"), (17, "pilot", "star anchor"),
+    (18, "pilot", "sail"),
 ]
 
 
-def toy(spark):
-    return spark.createDataFrame([(i, "toy", a, "w", c, c) for i, a, c in TOY], books.PASSAGE_SCHEMA)
+def notes(spark):
+    return spark.createDataFrame([(i, "log", a, "w", c, c) for i, a, c in NOTES], books.PASSAGE_SCHEMA)
 
 
 def test_unsmoothed_bayes_parameters(spark):
-    table = books.bayes_parameter_table(toy(spark), smoothing=0.0, size=100, min_df=1)
+    table = books.bayes_parameter_table(notes(spark), smoothing=0.0, size=50, min_df=1)
     got = {(r.author, r.term): r.value for r in table.collect()}
-    assert got[("x", None)] == pytest.approx(4 / 7) and got[("y", None)] == pytest.approx(3 / 7)
-    assert got[("x", "aaa")] == pytest.approx(6 / 14) and got[("x", "ccc")] == pytest.approx(1 / 14)
-    assert got[("y", "ccc")] == pytest.approx(3 / 9) and got[("y", "eee")] == pytest.approx(1 / 9)
-    assert not got.get(("x", "eee"))                       # zero probability (NULL log)
+    assert [got[(a, None)] for a in ("mate", "cook", "pilot")] == pytest.approx([2 / 9, 4 / 9, 3 / 9])
+    assert got[("mate", "rope")] == pytest.approx(3 / 5) and got[("cook", "salt")] == pytest.approx(4 / 9)
+    assert got[("pilot", "star")] == pytest.approx(3 / 6) and got[("cook", "fish")] == pytest.approx(3 / 9)
+    assert not got.get(("mate", "fish"))                   # zero probability (NULL log)
 
 
 def test_smoothed_bayes_sums_to_one_and_scores_with_priors(spark):
-    table = books.bayes_parameter_table(toy(spark), smoothing=0.2, size=100, min_df=1)
-    rows = table.collect()
-    for author in ("x", "y"):
+    rows = books.bayes_parameter_table(notes(spark), smoothing=0.5, size=50, min_df=1).collect()
+    for author in ("mate", "cook", "pilot"):
         assert sum(r.value for r in rows if r.author == author and r.term) == pytest.approx(1.0)
-    assert sum(r.value for r in rows if r.term is None) == pytest.approx(1.0)
-    scores = {r.passage_id: r for r in books.bayes_scores(toy(spark), 0.2, 100, 1).collect()}
-    assert scores[5].predicted == "y" and scores[1].predicted == "x"
-    theta = {(r.author, r.term): r.log_value for r in rows}
-    want = theta[("y", None)] + 2 * theta[("y", "ccc")] + 2 * theta[("y", "ddd")] + theta[("y", "eee")]
-    assert scores[5].raw_max == pytest.approx(want)
-    assert scores[5].n_terms == 5
+    value = {(r.author, r.term): r.value for r in rows}
+    assert value[("mate", "rope")] == pytest.approx((3 + 0.5) / (5 + 6 * 0.5))
+    scores = {r.passage_id: r for r in books.bayes_scores(notes(spark), 0.5, 50, 1).collect()}
+    assert {i: scores[i].predicted for i in (10, 13, 16)} == {10: "mate", 13: "cook", 16: "pilot"}
+    want = value[("pilot", None)] * value[("pilot", "star")] ** 2 * value[("pilot", "sail")]
+    assert scores[16].raw_max == pytest.approx(math.log(want)) and scores[16].n_terms == 3
 
 
 def test_repeated_passages_are_separate_documents(spark):
-    df = toy(spark)
-    doubled = df.unionByName(df.where("passage_id = 7"))
-    labels = {r.author: r.n_passages for r in books.label_index(doubled).collect()}
-    assert labels == {"x": 4, "y": 4}
-    scored = books.bayes_scores(doubled, 0.2, 100, 1)
-    assert scored.where("passage_id = 7").count() == 2
+    df = notes(spark)
+    doubled = df.unionByName(df.where("passage_id = 18"))
+    assert {r.author: r.n_passages for r in books.label_index(doubled).collect()} == {"mate": 2, "cook": 4, "pilot": 4}
+    assert books.bayes_scores(doubled, 0.5, 50, 1).where("passage_id = 18").count() == 2
 
 
 def _newton_logistic(x, y, reg):
@@ -100,8 +97,9 @@ def test_predictions_export_writes_five_parts_and_audit_agrees(spark, sf001):
 
 
 def test_passage_without_known_terms(spark):
-    df = toy(spark).unionByName(spark.createDataFrame([(8, "toy", "x", "w", "zzz", "zzz")], books.PASSAGE_SCHEMA))
-    scores = {r.passage_id: r for r in books.bayes_scores(df, 0.2, 100, 2).collect()}
-    assert scores[8].n_terms == 0 and scores[8].predicted == "x"         # the larger prior wins
-    likely = {r.passage_id: r for r in books.likelihood_classify(df, 0.2).collect()}
-    assert likely[8].score == 0.0 and likely[8].predicted == "y"         # a tie goes to the higher label
+    df = notes(spark).unionByName(spark.createDataFrame([(99, "log", "mate", "w", "whale", "whale")], books.PASSAGE_SCHEMA))
+    scores = {r.passage_id: r for r in books.bayes_scores(df, 0.5, 50, 2).collect()}
+    assert scores[99].n_terms == 0 and scores[99].predicted == "cook"    # the largest prior wins
+    labels = {r.author: r.label for r in books.label_index(df).collect()}
+    likely = {r.passage_id: r for r in books.likelihood_classify(df, 0.5).collect()}
+    assert likely[99].score == 0.0 and labels[likely[99].predicted] == max(labels.values())

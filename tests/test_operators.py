@@ -14,7 +14,7 @@ from tessera.operators.correlation import correlation_matrix
 from tessera.operators.histogram import column_histograms, histogram
 from tessera.operators.metrics import class_metrics, classification_report, roc_curve, threshold_curve, weighted_summary
 from tessera.operators.ordering import with_positions
-from tessera.operators.sampling import hash_shuffle, hash_split
+from tessera.operators.sampling import hash_sample, hash_shuffle, hash_split
 from tessera.operators.timeseries import (amplitude_spectrum, autocorrelation, daily_series, lag_correlation_matrix,
                                           seasonal_decomposition)
 
@@ -34,15 +34,14 @@ def test_histogram_edges(spark):
 def test_positions_with_buckets_match_a_single_window(spark):
     rows = [(i % 3, (i * 37) % 101, i) for i in range(600)] + [(0, 5, 10_000)] * 4
     df = spark.createDataFrame(rows, "g int, k int, id int").repartition(5)
-    got = with_positions(df, [("k", True), ("id", True)], partition_by=["g"], running_sums=["id"],
-                         rows_per_bucket=50)
+    got = with_positions(df, [("k", True), ("id", True)], partition_by=["g"], running_sums=["id"])
     w = Window.partitionBy("g").orderBy("k", "id")
     want = df.select("g", "k", "id", F.row_number().over(w).alias("position"),
                      F.sum("id").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum_id"))
     a = sorted(tuple(r) for r in got.select("g", "k", "id", "position", "cum_id").collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
-    desc = with_positions(df, [("k", False)], rows_per_bucket=40).select("k", "position")
+    desc = with_positions(df, [("k", False)]).select("k", "position")
     ranked = sorted(desc.collect(), key=lambda r: r.position)
     assert [r.position for r in ranked] == list(range(1, len(rows) + 1))
     assert all(ranked[i].k >= ranked[i + 1].k for i in range(len(ranked) - 1))
@@ -160,9 +159,26 @@ def test_lag_correlation_matrix_is_symmetric(spark):
     assert r[(0, 0)] == pytest.approx(1.0)
 
 
-def test_shuffle_positions_with_many_buckets(spark):
-    from tessera.functions.hashing import uniform
-    df = spark.range(2000).withColumnRenamed("id", "key").withColumn("_d", uniform(3, F.col("key")))
-    quick = with_positions(df, [("_d", True), ("key", True)], rows_per_bucket=100, key_range=(0.0, 1.0))
-    plain = with_positions(df, [("_d", True), ("key", True)])
-    assert sorted((r.key, r.position) for r in quick.collect()) == sorted((r.key, r.position) for r in plain.collect())
+def test_positions_by_text_with_nulls_and_ties(spark):
+    words = [None, "b", "a", "", "ab", "b", "b", None, "é", "Z"] * 30
+    df = spark.createDataFrame(list(enumerate(words)), "id long, w string").repartition(7)
+    for up in (True, False):
+        got = with_positions(df, [("w", up)], start=0).orderBy("position").collect()
+        assert [r.position for r in got] == list(range(300))
+        order = sorted(words, key=lambda w: (w is not None, (w or "").encode()))
+        assert [r.w for r in got] == (order if up else order[::-1])
+
+
+def test_sampled_copies_draw_for_themselves(spark):
+    df = spark.createDataFrame([("a",)] * 1000 + [("b",)] * 1000, "v string")
+    sizes = [hash_sample(df, 0.25, seed).count() for seed in range(4)]
+    assert all(400 < n < 600 for n in sizes) and len(set(sizes)) > 1
+
+
+def test_groups_reach_their_rows_by_either_join(spark, monkeypatch):
+    from tessera.operators import attach
+    rows = spark.createDataFrame([(None, 1)] * 3 + [("x", 2)] * 50 + [("y", 3)], "g string, v int")
+    groups = rows.groupBy("g").count()
+    few = sorted(map(repr, attach.attach_groups(rows, groups, ["g"]).collect()))
+    monkeypatch.setattr(attach, "BROADCAST_ROWS", 1)
+    assert sorted(map(repr, attach.attach_groups(rows, groups, ["g"]).collect())) == few and len(few) == 54

@@ -13,7 +13,7 @@ from tessera.plans import bike, energy, exam, films
 RELATIONAL = [films.genres_above_mean, films.genre_rating_stats, films.title_rating_stats,
               films.release_lag_distribution, films.viewer_rating_profile, films.monthly_rating_counts,
               films.approx_genre_rating_quantiles, films.film_ratings_upsert, exam.exam_roc_curve,
-              energy.energy_demand_trend, bike.bike_correlation_matrix, bike.bike_autocorrelation]
+              energy.energy_demand_trend, bike.bike_autocorrelation]
 
 
 def plan_text(df) -> str:

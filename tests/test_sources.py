@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tessera.plans import catalogue, films
 from tessera.session import fresh_path
+from tessera.plans.catalogue import parse_tags
 from tessera.sources.csv import read_csv_typed
+from tessera.sources.tables import written
 from tessera.streaming import ratings as rating_streams
 from tessera.streaming import tags as tag_streams
 
@@ -99,3 +101,28 @@ def test_tag_stream_equals_batch_ingest(spark, sf0001):
     streamed = sorted(tuple(r) for r in tag_streams.read_clean_tags(spark, clean).collect())
     batch = catalogue.ingest_tags(tags, fresh_path(spark, "bclean"), fresh_path(spark, "bbad"))
     assert streamed == sorted(tuple(r) for r in batch.collect())
+
+
+def test_keyed_table_skips_half_written_changes(spark):
+    from tessera.sources.keyed import read_keyed, write_change
+    path = fresh_path(spark, "keyed-test")
+    write_change(spark, path, 1, spark.createDataFrame([(k, "old") for k in range(50)], "k long, v string"), ["k"])
+    change = spark.createDataFrame([(k, "new") for k in range(40, 60)], "k long, v string")
+    # Made-up remains of a change whose job stopped before its commit.
+    change.limit(3).write.parquet(f"{path}/change-2-lost")
+    assert {r.v for r in read_keyed(spark, path, ["k"]).collect()} == {"old"}
+    for _ in range(2):
+        write_change(spark, path, 2, change, ["k"])
+        got = {r.k: r.v for r in read_keyed(spark, path, ["k"]).collect()}
+        assert got == {k: "new" if k >= 40 else "old" for k in range(60)}
+
+
+def test_unreadable_tag_times_are_quarantined(spark):
+    rows = spark.createDataFrame([(1, 1, "a", "1500000000"), (1, 1, "b", "1500000000000000")],
+                                 "user_id long, movie_id long, tag string, tagged_at string")
+    assert [r.tagged_ts is None for r in parse_tags(rows).orderBy("tag").collect()] == [False, True]
+
+
+def test_genre_flags_can_be_written(spark, sf0001):
+    flags = written(films.genre_flags(spark.read.parquet(f"{sf0001}/films.parquet")), "flags-test")
+    assert len({c.lower() for c in flags.columns}) == len(flags.columns) > 2
