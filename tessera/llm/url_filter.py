@@ -100,7 +100,7 @@ def _cut(scored: DataFrame) -> float:
     marks = {r.verdict: r.marks for r in marks}
     if len(marks) < 2:
         return 0.0
-    return next((a for a, b in zip(marks["allow"], reversed(marks["block"])) if a >= b), marks["allow"][-1])
+    return next(((a + b) / 2 for a, b in zip(marks["allow"], reversed(marks["block"])) if a >= b), marks["allow"][-1])
 
 
 def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
