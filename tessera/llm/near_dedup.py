@@ -133,17 +133,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                     .distinct(), "pairs")
     links = written(_confirmed(pairs, texts, words, percent), "pair-links")
     groups = written(connected_components(links), "components")
-    tried, turn = pairs, 0
+    tried, turn, open_places = pairs, 0, members
     while True:
         turn += 1
-        placed = (members.join(groups.withColumnRenamed("node", "lead"), "lead", "left")
-                  .select("bucket", "lead", F.coalesce("component", "lead").alias("component")))
+        # A document's buckets travel as one row to its component.
+        placed = (open_places.groupBy("lead").agg(F.collect_list("bucket").alias("buckets"))
+                  .join(groups.withColumnRenamed("node", "lead"), "lead", "left")
+                  .select("lead", F.coalesce("component", "lead").alias("component"), F.explode("buckets").alias("bucket")))
         centres = (placed.groupBy("bucket")
                    .agg(F.min(F.struct(F.xxhash64("lead", F.lit(turn)).alias("h"), "lead", "component")).alias("c"),
                         F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low <> high").select("bucket", F.col("c.lead").alias("centre"),
                                                 F.col("c.component").alias("home")))
-        pairs = written(placed.join(centres, "bucket").where("component <> home")
+        # Components only grow, so a bucket that holds a single one needs no further round.
+        open_places = written(placed.join(centres, "bucket"), "open-buckets")
+        pairs = written(open_places.where("component <> home")
                         .select(F.greatest("lead", "centre").alias("a"), F.least("lead", "centre").alias("b"))
                         .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
         found = written(_confirmed(pairs, texts, words, percent), "pair-links")
