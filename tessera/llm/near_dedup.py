@@ -16,6 +16,7 @@ from tessera.llm.words import mix, shingle_sets
 from tessera.sources.tables import read_table, written
 
 BANDS, ROWS = 40, 6
+BLOCK = 1 << 22  # characters of a bucket's texts that one task compares with as many others
 
 
 class OnePermutationSignature:
@@ -101,6 +102,79 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return rows.mapInArrow(run, "a long, b long")
 
 
+def _in_blocks(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal the members of each bucket, with their texts, into pairs of bounded blocks.
+
+    ``places`` has (bucket, lead, component).  In some pair of blocks of its bucket, every
+    member meets each one of another component.  The members of the bucket's largest
+    component need not meet each other, so they have blocks of their own, with numbers
+    below 0, and meet the others' blocks only.  Buckets with the same members count once, and
+    those with two members are left out: the smaller one was the centre of the other.
+    """
+    sizes = texts.groupBy(F.col("doc_id").alias("lead")).agg(F.sum(F.length("text")).alias("size"))
+    places = places.join(sizes, "lead")
+    buckets = (places.groupBy("bucket", "component")
+               .agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("lead")).alias("mark"))
+               .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("home"), F.sum("size").alias("size"),
+                                      F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"))
+               .where("n > 2").groupBy("n", "mark").agg(F.min_by(F.struct("home", "size"), "bucket").alias("b"),
+                                                        F.min("bucket").alias("bucket"))
+               .select("bucket", F.col("b.home.component").alias("home"),
+                       F.ceil(F.col("b.home.size") / BLOCK).cast("int").alias("n_home"),
+                       F.ceil((F.col("b.size") - F.col("b.home.size")) / BLOCK).cast("int").alias("n_rest")))
+    at_home = F.col("component") == F.col("home")
+    block = F.when(at_home, -1 - F.pmod(F.xxhash64("lead"), "n_home")).otherwise(F.pmod(F.xxhash64("lead"), "n_rest"))
+    others = F.sequence(F.when(at_home, 0).otherwise(-F.col("n_home")), F.col("n_rest") - 1)
+    return (places.join(buckets, "bucket").withColumn("block", block.cast("int")).withColumn("other", F.explode(others))
+            .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
+                    "lead", "component")
+            .join(texts.withColumnRenamed("doc_id", "lead"), "lead")
+            .select("bucket", "low", "high", "block", "lead", "component", "text"))
+
+
+def _links_between(members: pa.Table, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the members of two blocks that belong to different components."""
+    high, block, lead, component = (members[c].to_numpy() for c in ("high", "block", "lead", "component"))
+    sets = list(shingle_sets(members["text"].combine_chunks(), words))
+    size = np.array([len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), size)[np.argsort(shingle, kind="stable")]
+    first, begin = np.cumsum(holders) - holders, np.cumsum(size) - size
+    found = [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(block == high):
+        own = shingle[begin[i]:begin[i] + size[i]]
+        many = holders[own]
+        both = np.bincount(owner[np.repeat(first[own] - np.cumsum(many) + many, many) + np.arange(many.sum())],
+                           minlength=len(sets))
+        near = np.flatnonzero((both > 0) & (100 * both >= percent * (size + size[i] - both)) & (component != component[i]))
+        found.append(np.stack([np.full(len(near), lead[i]), lead[near]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def _remaining_links(places: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links (a, b) between different components that share one of the buckets."""
+    cell = ["bucket", "low", "high"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(members: pa.Table) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in _links_between(members, words, percent)], ["a", "b"])
+
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            keys = np.stack([held[c].to_numpy() for c in cell])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            for begin, end in zip(cuts, cuts[1:]):
+                yield linked(held.slice(begin, end - begin))
+            held = held.slice(cuts[-1])
+        if held is not None and len(held):
+            yield linked(held)
+
+    return (_in_blocks(places, texts).repartition(*cell).sortWithinPartitions(*cell)
+            .mapInArrow(run, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by near equality of their texts.
 
@@ -117,7 +191,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Equal sets are merged first.  The rest meet in buckets of equal band keys.  Each bucket
     compares its members with one centre only, so a bucket costs as many pairs as it has
     members.  Buckets that still hold several components choose new centres and go on until
-    a round finds no link.
+    a round finds no link.  Then the components that are left in a bucket are compared
+    member by member, in blocks of bounded size, so no link inside a bucket is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     signed = written(_signatures(docs, words), "signatures")
@@ -156,6 +231,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         tried = tried.union(pairs)
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = written(connected_components(stars.union(found)), "components")
+    found = written(_remaining_links(open_places.select("bucket", "lead", "component"), texts, words, percent), "last-links")
+    if not found.isEmpty():
+        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = written(connected_components(stars.union(found)), "components")
 
     named = (sets.join(groups.withColumnRenamed("node", "lead"), "lead", "left")
              .select("set_key", F.coalesce("component", "lead").alias("component")))

@@ -9,7 +9,9 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from tessera.llm import near_dedup
 from tessera.llm.components import connected_components
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.near_dedup import near_duplicates
@@ -56,6 +58,29 @@ def test_near_duplicates_equal_brute_force(spark):
                    for r in got.values())
 
 
+def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
+    # Made-up copies of one text with two new words each: most pairs overlap by 74%, some by more than 80%.
+    pick = random.Random(5)
+    base = [f"w{k}" for k in range(54)]
+    rows = []
+    for k in range(260):
+        words = list(base)
+        for place in pick.sample(range(54), 2):
+            words[place] = f"n{pick.randrange(10**6)}"
+        rows.append((k, " ".join(words)))
+    docs, want = spark.createDataFrame(rows, "doc_id long, text string"), _components(rows, 2)
+    assert len(set(want.values())) > 1
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, 2).collect()} == want
+    # The same without the search for new centres and in many small blocks.
+    monkeypatch.setattr(near_dedup, "BLOCK", 2000)
+    places = docs.select(F.lit(1).alias("bucket"), F.col("doc_id").alias("lead"),
+                         F.when(F.col("doc_id") < 90, 0).otherwise(F.col("doc_id")).alias("component"))
+    sets = {d: _shingles(t, 2) for d, t in rows}
+    near = {(a, b) for a in sets for b in sets if a < b and b >= 90 and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = near_dedup._remaining_links(places, docs, 2, 80).collect()
+    assert {(min(r), max(r)) for r in found} == near
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in odd_docs.collect())
