@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import WHITE_AND_MARKS, text_bytes, word_hashes
+from tessera.llm.words import WHITE_AND_MARKS, parts, text_bytes, word_hashes
 from tessera.sources.tables import read_table
 
 BITS = 20  # weights: 2 ** BITS hashed features
@@ -32,15 +32,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _features(column: pa.Array) -> Iterator[np.ndarray]:
     """Distinct hashed words and punctuation runs of each text, and one of the features
     0 to 8 for the share of words, in eighths, that repeat one of the two before them."""
-    words, bounds = word_hashes(*text_bytes(column), WHITE_AND_MARKS)
-    again = np.zeros(len(words) + 1, np.int64)
-    again[2:] = words[1:] == words[:-1]
-    again[3:] += words[2:] == words[:-2]
-    again = np.cumsum(again > 0)
-    words = (words >> np.uint64(64 - BITS)).astype(np.int32)
-    for begin, end in zip(bounds[:-1], bounds[1:]):
-        share = 8 * (again[end] - again[min(begin + 2, end)]) // max(end - begin, 1)
-        yield np.unique(np.append(words[begin:end], np.int32(share)))
+    for part in parts(column):
+        words, bounds = word_hashes(*text_bytes(part), WHITE_AND_MARKS)
+        again = np.zeros(len(words) + 1, np.int64)
+        again[2:] = words[1:] == words[:-1]
+        again[3:] += words[2:] == words[:-2]
+        again = np.cumsum(again > 0)
+        words = (words >> np.uint64(64 - BITS)).astype(np.int32)
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            share = 8 * (again[end] - again[min(begin + 2, end)]) // max(end - begin, 1)
+            yield np.unique(np.append(words[begin:end], np.int32(share)))
 
 
 def fit_grades(features: list[np.ndarray], grades: np.ndarray, levels: int, at_least: int = 3,

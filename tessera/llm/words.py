@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEGMENT = 1 << 20  # bytes hashed at a time
+_PART = 1 << 22  # bytes of texts whose words are held at a time
 _STEP = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses modulo 2**64
 _BYTE_HASH = np.random.Generator(np.random.PCG64(20)).integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE_HASH[65:91] = _BYTE_HASH[97:123]  # A-Z count as a-z
@@ -44,6 +46,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def parts(column: pa.Array) -> Iterator[pa.Array]:
+    """Slices of a string column of a few MB each, so that memory does not grow with a batch."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(column):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + _PART, "right")))
+        yield column.slice(begin, end - begin)
+        begin = end
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a string column and the bounds of its texts; null counts as empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -100,15 +113,16 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
 
     A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
-    words, bounds = word_hashes(*text_bytes(column))
-    runs = np.full(max(len(words) - n + 1, 0), n, np.uint64)
-    for k in range(n if len(runs) else 0):
-        runs = _chain(runs, words[k:len(words) - n + 1 + k])
-    for begin, end in zip(bounds[:-1], bounds[1:]):
-        if end - begin >= n:
-            yield np.unique(runs[begin:end - n + 1])
-        else:
-            short = np.full(min(end - begin, 1), end - begin, np.uint64)
-            for k in range(begin, end):
-                short = _chain(short, words[k:k + 1])
-            yield short
+    for part in parts(column):
+        words, bounds = word_hashes(*text_bytes(part))
+        runs = np.full(max(len(words) - n + 1, 0), n, np.uint64)
+        for k in range(n if len(runs) else 0):
+            runs = _chain(runs, words[k:len(words) - n + 1 + k])
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            if end - begin >= n:
+                yield np.unique(runs[begin:end - n + 1])
+            else:
+                short = np.full(min(end - begin, 1), end - begin, np.uint64)
+                for k in range(begin, end):
+                    short = _chain(short, words[k:k + 1])
+                yield short
