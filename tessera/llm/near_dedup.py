@@ -117,7 +117,7 @@ def _in_blocks(places: DataFrame, texts: DataFrame) -> DataFrame:
                .agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("lead")).alias("mark"))
                .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("home"), F.sum("size").alias("size"),
                                       F.sum("n").alias("n"), F.bit_xor("mark").alias("mark"))
-               .where("n > 2").groupBy("n", "mark").agg(F.min_by(F.struct("home", "size"), "bucket").alias("b"),
+               .where("n > 2 and size > home.size").groupBy("n", "mark").agg(F.min_by(F.struct("home", "size"), "bucket").alias("b"),
                                                         F.min("bucket").alias("bucket"))
                .select("bucket", F.col("b.home.component").alias("home"),
                        F.ceil(F.col("b.home.size") / BLOCK).cast("int").alias("n_home"),
@@ -189,10 +189,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     reachable over links), kept (doc_id = component_id).
 
     Equal sets are merged first.  The rest meet in buckets of equal band keys.  Each bucket
-    compares its members with one centre only, so a bucket costs as many pairs as it has
-    members.  Buckets that still hold several components choose new centres and go on until
-    a round finds no link.  Then the components that are left in a bucket are compared
-    member by member, in blocks of bounded size, so no link inside a bucket is lost.
+    compares its members with one centre, so a bucket costs as many pairs as it has members.
+    Where that leaves several components in a bucket, their members are compared with each
+    other in blocks of bounded size, so no link inside a bucket is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     signed = written(_signatures(docs, words), "signatures")
@@ -201,37 +200,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     places = sets.select("lead", F.explode("bands").alias("bucket"))
     crowded = places.groupBy("bucket").agg(F.min("lead").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = written(places.join(crowded.select("bucket", "centre"), "bucket"), "buckets")
-    # Only texts that share a bucket are compared; every round reads these again.
+    # Only texts that share a bucket are compared, and twice.
     texts = written(docs.join(members.select(F.col("lead").alias("doc_id")).distinct(), "doc_id", "left_semi"), "texts")
 
     pairs = written(members.where("lead <> centre").select(F.col("lead").alias("a"), F.col("centre").alias("b"))
                     .distinct(), "pairs")
     links = written(_confirmed(pairs, texts, words, percent), "pair-links")
     groups = written(connected_components(links), "components")
-    tried, turn, open_places = pairs, 0, members
-    while True:
-        turn += 1
-        # A document's buckets travel as one row to its component.
-        placed = (open_places.groupBy("lead").agg(F.collect_list("bucket").alias("buckets"))
-                  .join(groups.withColumnRenamed("node", "lead"), "lead", "left")
-                  .select("lead", F.coalesce("component", "lead").alias("component"), F.explode("buckets").alias("bucket")))
-        centres = (placed.groupBy("bucket")
-                   .agg(F.min(F.struct(F.xxhash64("lead", F.lit(turn)).alias("h"), "lead", "component")).alias("c"),
-                        F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low <> high").select("bucket", F.col("c.lead").alias("centre"),
-                                                F.col("c.component").alias("home")))
-        # Components only grow, so a bucket that holds a single one needs no further round.
-        open_places = written(placed.join(centres, "bucket"), "open-buckets")
-        pairs = written(open_places.where("component <> home")
-                        .select(F.greatest("lead", "centre").alias("a"), F.least("lead", "centre").alias("b"))
-                        .distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-        found = written(_confirmed(pairs, texts, words, percent), "pair-links")
-        if found.isEmpty():
-            break
-        tried = tried.union(pairs)
-        stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = written(connected_components(stars.union(found)), "components")
-    found = written(_remaining_links(open_places.select("bucket", "lead", "component"), texts, words, percent), "last-links")
+    placed = members.select("bucket", "lead").join(groups.withColumnRenamed("node", "lead"), "lead", "left")
+    placed = placed.select("bucket", "lead", F.coalesce("component", "lead").alias("component"))
+    found = written(_remaining_links(placed, texts, words, percent), "last-links")
     if not found.isEmpty():
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = written(connected_components(stars.union(found)), "components")
