@@ -150,12 +150,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
 
     def compare(block: list[tuple[int, str]]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(_index(block))
+        shared = spark.sparkContext.broadcast(tuple(_index(block)))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = _Index(*shared.value)
             for batch in batches:
                 rows = [(doc.as_py(), *match) for doc, text in zip(batch.column(0), batch.column(1))
-                        for match in _matches(text.as_py(), shared.value)]
+                        for match in _matches(text.as_py(), index)]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)],
                                                  ["doc_id", "item_id", "start", "end", "edits"])
 

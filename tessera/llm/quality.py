@@ -107,7 +107,7 @@ def grade_documents(docs: DataFrame, model: GradeModel, top: int, at_least: floa
     Returns one row per input row: doc_id, expected_grade, tail_probability, kept (the
     tail probability is ``at_least`` or more).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # plain, so that executors need no class
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, cuts = shared.value
