@@ -23,6 +23,8 @@ _EMPTY = frozenset("area base br col embed hr img input link meta source track w
 _HIDDEN = frozenset("script style template noscript head title textarea select option iframe object svg math".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
+#: Tags that can stand in a head; any other one, or text, ends a head that is still open.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Tags whose opening ends an open element of the same group.
 _ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
 _SCOPES = frozenset("ul ol dl table article section div main aside nav header footer form body".split())
@@ -55,6 +57,8 @@ class _Blocks(HTMLParser):
         self.texts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in _IN_HEAD and self._directly_in_head()):
+            self._close(("head",), frozenset(["template"]))
         if tag not in _INLINE:
             self.end_block()
         elif tag == "br":
@@ -76,6 +80,9 @@ class _Blocks(HTMLParser):
             self.end_block()
         self._close((tag,), frozenset())
 
+    def _directly_in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def _close(self, tags: tuple[str, ...], until: frozenset[str]) -> None:
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] in tags:
@@ -86,6 +93,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._directly_in_head() and not data.isspace():
+            self._close(("head",), frozenset())
         if self.hidden or not data:
             return
         if not self.texts or not data.isspace():

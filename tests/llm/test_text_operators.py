@@ -140,3 +140,12 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[1].text == "One & two\nFirst line of it.\nNext é!" and got[1].n_chars == len(got[1].text)
     assert got[2].text == got[None].text == "" and len(got) == 4
     assert extract_main_text(rows.limit(0), model).collect() == []
+
+
+def test_a_head_may_be_left_open():
+    # Made-up pages; </head>, and <body> too, may be left out.
+    head = "<html><head><meta charset=utf-8><title>No</title><style>p {}</style><noscript><p>No</p></noscript>\n"
+    for rest in ("<body><p>One<p>Two", "<p>One</p><p>Two</p>", "One<p>Two", "<b>One</b><div>Two</div>", "</head><body>One<p>Two"):
+        assert [b.text for b in page_blocks(head + rest)] == ["One", "Two"]
+        assert all(tag != "head" for b in page_blocks(head + rest) for tag, _ in b.path)
+    assert [b.text for b in page_blocks("<head><noscript><link><body><p>One")] == ["One"]
