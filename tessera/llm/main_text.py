@@ -20,8 +20,22 @@ EXAMPLES = 3000  # labelled pages that the model is trained on
 PASSES = 250
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_HIDDEN = frozenset("script style template noscript head title textarea select option iframe object svg math".split())
-_INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
+_HIDDEN = frozenset("script style template noscript head title textarea select option iframe object svg".split())
+#: Formulas stand inside sentences: tags of presentation, then of content.
+_FORMULA = frozenset("""
+    math maction maligngroup malignmark menclose merror mfenced mfrac mglyph mi mlabeledtr mlongdiv mmultiscripts mn mo mover
+    mpadded mphantom mprescripts mroot mrow ms mscarries mscarry msgroup msline mspace msqrt msrow mstack mstyle msub msubsup
+    msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml
+    abs and apply approx arccos arccosh arccot arccoth arccsc arccsch arcsec arcsech arcsin arcsinh arctan arctanh arg bind bvar
+    card cartesianproduct cbytes ceiling cerror ci cn codomain complexes compose condition conjugate cos cosh cot coth cs csc
+    csch csymbol curl declare degree determinant diff divergence divide domain domainofapplication emptyset eq equivalent
+    eulergamma exists exp exponentiale factorial factorof false floor fn forall gcd geq grad gt ident image imaginary imaginaryi
+    implies in infinity int integers intersect interval inverse lambda laplacian lcm leq limit list ln log logbase lowlimit lt
+    matrix matrixrow max mean median min minus mode moment momentabout naturalnumbers neq not notanumber notin notprsubset
+    notsubset or otherwise outerproduct partialdiff pi piece piecewise plus power primes product prsubset quotient rationals
+    real reals reln rem root scalarproduct sdev sec sech selector sep set setdiff share sin sinh subset sum tan tanh tendsto
+    times transpose true union uplimit variance vector vectorproduct xor""".split())
+_INLINE = _FORMULA | frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
 #: Tags that can stand in a head; any other one, or text, ends a head that is still open.
 _IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
@@ -202,6 +216,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     """The main text of every row of ``pages`` (page_id, url, html).
 
     Blocks of main text are joined by a line feed; white space inside a block is one space.
+    Formulas stay in their sentences with all text of their markup, annotations included.
     Null and empty pages, and pages without main text, give an empty text.  Other columns are
     ignored.  Returns page_id, url, text, n_chars.
     """

@@ -149,3 +149,10 @@ def test_a_head_may_be_left_open():
         assert [b.text for b in page_blocks(head + rest)] == ["One", "Two"]
         assert all(tag != "head" for b in page_blocks(head + rest) for tag, _ in b.path)
     assert [b.text for b in page_blocks("<head><noscript><link><body><p>One")] == ["One"]
+
+
+def test_formulas_stay_in_their_sentence():
+    # A made-up sentence with presentation markup, content markup and a source annotation.
+    page = ("<body><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation-xml>"
+            "<apply><eq/><ci> x</ci><cn> 0.5</cn></apply></annotation-xml><annotation> x=1/2</annotation></semantics></math> hold.")
+    assert [b.text for b in page_blocks(page)] == ["Let x=12 x 0.5 x=1/2 hold."]
