@@ -71,21 +71,25 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more."""
+    """Those of ``pairs`` (a, b) whose full shingle sets overlap by ``percent`` or more.
+
+    Where ``docs`` has several texts of an id, any of them can link it.
+    """
     rows = (pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: OrderedDict[int, np.ndarray] = OrderedDict()
+        recent: OrderedDict[tuple[int, bytes], np.ndarray] = OrderedDict()
 
         def shingles(doc: int, column: pa.Array, row: int) -> np.ndarray:
-            if doc not in recent:
-                recent[doc] = next(shingle_sets(column.slice(row, 1), words))
+            key = doc, blake2b(column[row].as_buffer() or b"", digest_size=16).digest()
+            if key not in recent:
+                recent[key] = next(shingle_sets(column.slice(row, 1), words))
                 if len(recent) > 64:
                     recent.popitem(last=False)
-            recent.move_to_end(doc)
-            return recent[doc]
+            recent.move_to_end(key)
+            return recent[key]
 
         for batch in batches:
             ids = [batch.column(0).to_pylist(), batch.column(1).to_pylist()]
@@ -93,10 +97,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             for row, (a, b) in enumerate(zip(*ids)):
                 x, y = shingles(a, batch.column(2), row), shingles(b, batch.column(3), row)
                 both = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
+                if len(x) and len(y) and 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                     at = np.searchsorted(y, x)
                     both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     return rows.mapInArrow(run, "a long, b long")
@@ -175,6 +179,14 @@ def _remaining_links(places: DataFrame, texts: DataFrame, words: int, percent: i
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _links_of_repeated_ids(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) from each id with several different sets to the leads of these sets."""
+    signed = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "set_key")
+    several = signed.groupBy("doc_id").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).where("low < high")
+    return (signed.join(several.select("doc_id"), "doc_id").join(sets.select("set_key", "lead"), "set_key")
+            .where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by near equality of their texts.
 
@@ -205,10 +217,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     pairs = written(members.where("lead <> centre").select(F.col("lead").alias("a"), F.col("centre").alias("b"))
                     .distinct(), "pairs")
-    links = written(_confirmed(pairs, texts, words, percent), "pair-links")
+    links = written(_confirmed(pairs, texts, words, percent).union(_links_of_repeated_ids(signed, sets)), "pair-links")
     groups = written(connected_components(links), "components")
     placed = members.select("bucket", "lead").join(groups.withColumnRenamed("node", "lead"), "lead", "left")
-    placed = placed.select("bucket", "lead", F.coalesce("component", "lead").alias("component"))
+    placed = placed.select("bucket", "lead", F.coalesce("component", "lead").alias("component")).distinct()
     found = written(_remaining_links(placed, texts, words, percent), "last-links")
     if not found.isEmpty():
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))

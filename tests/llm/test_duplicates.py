@@ -81,6 +81,22 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark, monkeypatch):
     assert {(min(r), max(r)) for r in found} == near
 
 
+def test_any_text_of_a_repeated_id_links_it(spark):
+    # Made-up texts: of each repeated id, one text has a near or an equal copy and the others have none.
+    text = lambda k, *new: " ".join([f"w{k}x{i}" for i in range(60)] + [f"n{k}x{i}" for i in new])
+    rows = [(1, text(1)), (2, text(2)), (2, text(1, 1)), (2, ""), (3, text(2)), (4, text(3)), (5, text(3)), (5, text(4)), (6, text(4, 1))]
+    want = _components(rows, 2)
+    assert want == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4}
+    for order in (rows, rows[::-1]):
+        got = near_duplicates(spark.createDataFrame(order, "doc_id long, text string").coalesce(1), 2).where("n_shingles > 0").collect()
+        assert len(got) == 8 and all(r.component_id == want[r.doc_id] for r in got)
+    # Each text is judged by its own words, whichever comes first.
+    docs = spark.createDataFrame([(1, text(1)), (2, text(2)), (2, text(1, 1)), (2, "")], "doc_id long, text string")
+    pairs = spark.createDataFrame([(2, 1)], "a long, b long")
+    for order in (docs.orderBy("text"), docs.orderBy(F.desc("text"))):
+        assert {tuple(r) for r in near_dedup._confirmed(pairs, order.coalesce(1), 2, 80).collect()} == {(2, 1)}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in odd_docs.collect())
