@@ -13,35 +13,59 @@ from tessera.llm.decontaminate import benchmark_matches
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.pieces import encoding_digests, read_model
-from tessera.llm.quality import graded_documents
+from tessera.llm.quality import grade_by_labels, label_model
 from tessera.sources.tables import read_table, written
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``decisions`` (doc_id, kept) keep; rows without an id stay."""
-    dropped = decisions.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Store the rows as (row, doc), so that each has a number of its own; ids can be null or repeated."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "pipeline-rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The numbered texts, with the row's number as doc_id."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``dropped`` (row)."""
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of ``rows``, but of each group in ``groups`` (row, group) only the one with the smallest doc_id."""
+    groups = written(groups, "pipeline-groups")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("doc_id"), "row")
+    first = groups.join(rows.select("row", order.alias("order")), "row").groupBy("group").agg(F.min("order").alias("first"))
+    return _without(rows, groups.join(first.select("first.row"), "row", "left_anti").select("row"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return _only(docs, graded_documents(docs, read_table(spark, data_dir, "labels")))
+    rows = _numbered(docs)
+    model = label_model(docs, read_table(spark, data_dir, "labels"))
+    return _without(rows, grade_by_labels(_texts(rows), model).where("not kept").select(F.col("doc_id").alias("row")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return _only(docs, exact_duplicates(docs))
+    rows = _numbered(docs)
+    found = exact_duplicates(_texts(rows)).where("group_size > 1")
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs))
+    rows = _numbered(docs)
+    found = near_duplicates(_texts(rows))
+    return _one_of_each(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return _only(docs, found.select("doc_id", F.lit(False).alias("kept")))
+    rows = _numbered(docs)
+    found = benchmark_matches(_texts(rows), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, found.select(F.col("doc_id").alias("row")).distinct())
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -122,13 +122,19 @@ def grade_documents(docs: DataFrame, model: GradeModel, top: int, at_least: floa
     return graded.withColumn("kept", F.col("tail_probability") >= at_least)
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade documents by raters' labels: one point for good quality, one for not being toxic.
+def label_model(docs: DataFrame, labels: DataFrame) -> GradeModel:
+    """Learn grades from raters' labels: one point for good quality, one for not being toxic."""
+    return train_grades(docs, labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade")), levels=3)
 
-    A document is kept when it most likely gets both points.
-    """
-    ratings = labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    return grade_documents(docs, train_grades(docs, ratings, levels=3), top=2)
+
+def grade_by_labels(docs: DataFrame, model: GradeModel) -> DataFrame:
+    """Grade documents by a ``label_model``; one is kept when it most likely gets both points."""
+    return grade_documents(docs, model, top=2)
+
+
+def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Grade documents by a model learnt from those that have labels."""
+    return grade_by_labels(docs, label_model(docs, labels))
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
