@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import bike, books, catalogue, curves, energy, exam, films
 
-from conftest import assert_same, duck
+from comparison import assert_same, duck
 
 CASES = [
     (films.genres_above_mean, films.GENRES_ABOVE_MEAN_SQL),

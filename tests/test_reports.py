@@ -10,7 +10,7 @@ import pytest
 
 from tessera.plans import books, films
 
-from conftest import duck
+from comparison import duck
 
 
 def test_distinct_raters_within_bounds(spark, sf001):
