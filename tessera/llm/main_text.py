@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -45,29 +46,55 @@ _SCOPES = frozenset("ul ol dl table article section div main aside nav header fo
 
 
 class Block(NamedTuple):
-    """A leaf of the page: its text, the tags around it with their names, and linked characters."""
+    """A leaf of the page: its text, what is known of the tags around it, and linked characters."""
 
     text: str
-    path: tuple[tuple[str, str], ...]
+    around: Element
     linked: int
 
 
+class Element(NamedTuple):
+    """An open tag with the features of all tags around it, and the nearest tag that is not inline."""
+
+    tag: str
+    features: frozenset[str]
+    outer: str
+
+
+_PAGE = Element("", frozenset(), "")
+
+
+@lru_cache(10_000)
+def _name_features(names: str) -> frozenset[str]:
+    return frozenset(f"name {n}" for n in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+
+
 class _Blocks(HTMLParser):
-    """Splits a page into blocks at every tag that is not inline."""
+    """Splits a page into blocks at every tag that is not inline.
+
+    An element takes over the features of its parent, and the places of open tags are kept by name,
+    so that the time does not depend on how deep a page nests.
+    """
 
-    def __init__(self):
+    def __init__(self, known: Container[str] | None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.known = known
+        self.open: list[Element] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.found: list[Block] = []
         self.texts: list[str] = []
-        self.path: tuple[tuple[str, str], ...] = ()
+        self.around = _PAGE
         self.linked = 0
         self.hidden = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections like <![if ...]> end at the next > and say nothing; the text after them stays."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.texts).split())
         if text:
-            self.found.append(Block(text, self.path, self.linked))
+            self.found.append(Block(text, self.around, self.linked))
         self.texts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,9 +107,7 @@ class _Blocks(HTMLParser):
         if tag in _ENDS or (tag not in _INLINE and tag not in _EMPTY):
             self._close(_ENDS.get(tag, ("p",)), _SCOPES)
         if tag not in _EMPTY:
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            self.open.append((tag, names))
-            self.hidden += tag in _HIDDEN
+            self._open(tag, " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,16 +120,27 @@ class _Blocks(HTMLParser):
         self._close((tag,), frozenset())
 
     def _directly_in_head(self) -> bool:
-        return bool(self.open) and self.open[-1][0] == "head"
+        return bool(self.open) and self.open[-1].tag == "head"
+
+    def _open(self, tag: str, names: str) -> None:
+        parent = self.open[-1] if self.open else _PAGE
+        new, outer = _name_features(names), parent.outer
+        if tag not in _INLINE and tag not in ("html", "body"):
+            new, outer = new | {f"tag {tag}"} | ({f"in {outer} {tag}"} if outer else set()), tag
+        if self.known is not None:
+            new = frozenset(f for f in new if f in self.known)
+        self.places[tag].append(len(self.open))
+        self.open.append(Element(tag, parent.features if new <= parent.features else parent.features | new, outer))
+        self.hidden += tag in _HIDDEN
 
     def _close(self, tags: tuple[str, ...], until: frozenset[str]) -> None:
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] in tags:
-                self.hidden -= sum(tag in _HIDDEN for tag, _ in self.open[at:])
-                del self.open[at:]
-                return
-            if self.open[at][0] in until:
-                return
+        """Close the innermost of ``tags`` and all in it, unless one of ``until`` is open inside it."""
+        at = max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+        if at > max((self.places[tag][-1] for tag in until if self.places.get(tag)), default=-1):
+            while len(self.open) > at:
+                tag = self.open.pop().tag
+                self.places[tag].pop()
+                self.hidden -= tag in _HIDDEN
 
     def handle_data(self, data: str) -> None:
         if self._directly_in_head() and not data.isspace():
@@ -112,15 +148,18 @@ class _Blocks(HTMLParser):
         if self.hidden or not data:
             return
         if not self.texts or not data.isspace():
-            self.path = tuple(self.open)
+            self.around = self.open[-1] if self.open else _PAGE
         self.texts.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.places.get("a"):
             self.linked += len(data)
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The text blocks of a page in order, with character references decoded."""
-    parser = _Blocks()
+def page_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The text blocks of a page in order, with character references decoded.
+
+    Blocks remember the features of the tags around them, or only those in ``known``.
+    """
+    parser = _Blocks(known)
     parser.feed(html)
     parser.close()
     parser.end_block()
@@ -130,14 +169,11 @@ def page_blocks(html: str) -> list[Block]:
 def _features(blocks: list[Block]) -> Iterator[list[str]]:
     """What the model sees of each block: the tags and names around it, and its text's shape."""
     for at, block in enumerate(blocks):
-        outer = [tag for tag, _ in block.path if tag not in _INLINE and tag not in ("html", "body")]
-        found = {f"tag {t}" for t in outer} | {f"in {a} {b}" for a, b in zip(outer, outer[1:])}
-        for _, names in block.path:
-            found.update(f"name {n}" for n in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
+        found = set(block.around.features)
         words = block.text.split(" ", 5)
         if len(words) < 6:
             found.update(f"word {w.strip('.,:;!?').lower()}" for w in words)
-        found.update((f"leaf {outer[-1] if outer else ''}", f"length {min(len(block.text), 4000).bit_length()}",
+        found.update((f"leaf {block.around.outer}", f"length {min(len(block.text), 4000).bit_length()}",
                       f"links {4 * block.linked // len(block.text)}", f"end {block.text[-1] in '.!?:'}", "any",
                       f"first {at == 0}", f"last {at == len(blocks) - 1}"))
         yield sorted(found)
@@ -224,7 +260,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = ["\n".join(b.text for b in shared.value.main_blocks(page_blocks(html.as_py() or "")))
+            model = shared.value
+            texts = ["\n".join(b.text for b in model.main_blocks(page_blocks(html.as_py() or "", model.weights)))
                      for html in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(list(map(len, texts)), pa.int64())], ["page_id", "url", "text", "n_chars"])

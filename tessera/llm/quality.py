@@ -7,14 +7,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import WHITE_AND_MARKS, parts, text_bytes, word_hashes
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 BITS = 20  # weights: 2 ** BITS hashed features
 SAMPLE = 20_000  # rated documents that a fit reads at most
+FEATURES = 50_000_000  # features of rated documents that a fit reads at most
 PASSES = 150
 
 
@@ -82,44 +83,61 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, levels: int, at_l
 def train_grades(docs: DataFrame, ratings: DataFrame, levels: int, sample: int = SAMPLE) -> GradeModel:
     """Fit a model on documents (doc_id, text) with ratings (doc_id, grade in 0..levels-1).
 
-    At most ``sample`` ratings are used, chosen by a hash of the doc_id; rows without an id
-    or a grade are left out.  Only hashed features of that sample reach the Spark driver.
+    At most ``sample`` ratings are used, chosen by a hash of the doc_id, and of these as many as have
+    FEATURES features together; that is all that reaches the Spark driver.  Rows without an id and
+    grades outside the levels are left out.  Of several texts of an id, the smallest one is used.
     """
-    chosen = (ratings.where("doc_id is not null and grade is not null").select("doc_id", "grade")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample))
-    rated = docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("grade").cast("int"), "text")
+    order = F.struct(F.xxhash64("doc_id"), "doc_id", "grade").alias("order")
+    chosen = (ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
+              .where(f"doc_id is not null and grade between 0 and {levels - 1}").select("doc_id", order).orderBy("order").limit(sample))
+    # The chosen ratings are few by definition, so the documents stay where they are.
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("order").agg(F.min("text").alias("text"))
+
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([found.tobytes() for found in _features(texts)], pa.binary())
+
+    rated = written(rated.select("order", features("text").alias("features")), "rated-features")
+    sizes = rated.select("order", F.octet_length("features")).orderBy("order").collect()
+    within = int(np.searchsorted(np.cumsum([size // 4 for _, size in sizes]), FEATURES, "right"))
+    rows = rated.where(F.col("order") <= F.lit(sizes[within - 1][0])).orderBy("order").collect() if within else []
+    return fit_grades([np.frombuffer(r.features, np.int32) for r in rows],
+                      np.array([r.order.grade for r in rows], np.int64), levels)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [f.tobytes() for f in _features(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["grade", "features"])
 
-    rows = rated.mapInArrow(run, "grade int, features binary").collect()
-    return fit_grades([np.frombuffer(r.features, np.int32) for r in rows],
-                      np.array([r.grade for r in rows], np.int64), levels)
+def grade_column(text: Column, model: GradeModel, top: int) -> Column:
+    """Struct of the expected grade of a text and the chance that its grade is ``top`` or better.
+
+    Null counts as an empty text, which has no features and gets the grade that the thresholds
+    alone give.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(tuple(model))  # plain, so that executors need no class
+
+    @F.arrow_udf("expected_grade double, tail_probability double")
+    def grade(texts: pa.Array) -> pa.Array:
+        weights, cuts = shared.value
+        score = np.array([weights[f].sum(dtype=np.float64) for f in _features(texts)])
+        above = 1 - _sigmoid(cuts - score.reshape(-1, 1))
+        return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, top - 1])],
+                                          ["expected_grade", "tail_probability"])
+
+    return grade(text)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, top: int, at_least: float = 0.5) -> DataFrame:
     """Expected grade of every row, and the chance that its grade is ``top`` or better.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Null counts as an
-    empty text, which has no features and gets the grade that the thresholds alone give.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     Returns one row per input row: doc_id, expected_grade, tail_probability, kept (the
     tail probability is ``at_least`` or more).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))  # plain, so that executors need no class
+    graded = docs.select(F.col("doc_id").cast("long"), grade_column(F.col("text"), model, top).alias("grade"))
+    return graded.select("doc_id", "grade.*").withColumn("kept", F.col("tail_probability") >= at_least)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, cuts = shared.value
-        for batch in batches:
-            score = np.array([weights[f].sum(dtype=np.float64) for f in _features(batch.column(1))])
-            above = 1 - _sigmoid(cuts - score.reshape(-1, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, top - 1])],
-                                             ["doc_id", "expected_grade", "tail_probability"])
 
-    graded = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, expected_grade double, tail_probability double")
-    return graded.withColumn("kept", F.col("tail_probability") >= at_least)
+def good_rows(docs: DataFrame, model: GradeModel, top: int, at_least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that ``grade_documents`` keeps, with all their columns."""
+    return docs.where(grade_column(F.col("text"), model, top)["tail_probability"] >= at_least)
 
 
 def label_model(docs: DataFrame, labels: DataFrame) -> GradeModel:
@@ -127,14 +145,10 @@ def label_model(docs: DataFrame, labels: DataFrame) -> GradeModel:
     return train_grades(docs, labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade")), levels=3)
 
 
-def grade_by_labels(docs: DataFrame, model: GradeModel) -> DataFrame:
-    """Grade documents by a ``label_model``; one is kept when it most likely gets both points."""
-    return grade_documents(docs, model, top=2)
-
-
 def graded_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade documents by a model learnt from those that have labels."""
-    return grade_by_labels(docs, label_model(docs, labels))
+    """Grade documents by a model learnt from those that have labels; one is kept when it most
+    likely gets both points."""
+    return grade_documents(docs, label_model(docs, labels), top=2)
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -71,6 +72,16 @@ def test_passages_with_edits_are_found(spark):
         assert _edits(dict(items)[r.item_id], part) == r.edits
 
 
+def test_short_passages_and_repeated_characters(spark):
+    line = "-" * 400
+    items = [(1, "ab c"), (2, "seventh gate"), (3, "seventh gates"), (4, line), (5, line + " end of the table " + "=" * 90)]
+    docs = [(1, "so ab c."), (2, "cab c"), (3, "the seventh gate"), (4, "the sev3nth gates"), (5, "-" * 1_000_000),
+            (6, "x " * 50 + line + " text between " * 40 + line), (7, "-" * 390 + " end of the table " + "=" * 80), (8, "---")]
+    found = Counter((r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect())
+    assert found == {(1, 1): 1, (3, 2): 1, (3, 3): 1, (4, 3): 1, (5, 4): 1, (6, 4): 2, (7, 4): 1, (7, 5): 1}
+
+
 def test_passages_in_long_and_odd_texts(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK", 10)      # one pass per passage
     items = spark.createDataFrame([(1, "same text twice"), (2, None), (3, "abc"), (4, "word word word word")], "item_id long, text string")
@@ -147,10 +158,30 @@ def test_a_head_may_be_left_open():
     head = "<html><head><meta charset=utf-8><title>No</title><style>p {}</style><noscript><p>No</p></noscript>\n"
     for rest in ("<body><p>One<p>Two", "<p>One</p><p>Two</p>", "One<p>Two", "<b>One</b><div>Two</div>", "</head><body>One<p>Two"):
         assert [b.text for b in page_blocks(head + rest)] == ["One", "Two"]
-        assert all(tag != "head" for b in page_blocks(head + rest) for tag, _ in b.path)
+        assert all("tag head" not in b.around.features for b in page_blocks(head + rest))
     assert [b.text for b in page_blocks("<head><noscript><link><body><p>One")] == ["One"]
 
 
+def test_broken_markup_keeps_the_text_around_it():
+    # Made-up pages with sections and declarations that no browser knows.
+    for odd in ("<![foo[ x ]]>", "<![if !IE]>", "<![endif]>", "<![CDATA[ x ]]>", "<!x y>", "<?php x ?>", "</ >", "<!>", "<![>", "<!-- x -->"):
+        assert [b.text for b in page_blocks(f"<p>One</p>{odd}<p>Two</p>")] == ["One", "Two"], odd
+        page_blocks("<p>One" + odd[:-1])
+    pick = random.Random(4)
+    pieces = ["<", ">", "!", "[", "]", "--", "/", "?", "p", "a href='", '"', "&", "#", "x;", " ", "CDATA", "script", "DOCTYPE", "="]
+    for _ in range(3000):
+        page_blocks("".join(pick.choices(pieces, k=30)))
+
+
+@pytest.mark.parametrize("nested", ["<div>", "<span>", "<h1>", "<p><b>", "<div class='a{}'>", "</i><b>", "<a><li>"])
+def test_time_grows_in_step_with_nesting(nested):
+    page = "<body>" + "".join(nested.format(k) + "x " for k in range(100_000))
+    begin = time.process_time()
+    blocks = page_blocks(page, {"tag div", "name a"})
+    assert "".join(b.text for b in blocks).replace(" ", "") == "x" * 100_000
+    assert time.process_time() - begin < 20
+
+
 def test_formulas_stay_in_their_sentence():
     # A made-up sentence with presentation markup, content markup and a source annotation.
     page = ("<body><p>Let <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation-xml>"
