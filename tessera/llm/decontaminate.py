@@ -171,14 +171,13 @@ def _matches(text: str, index: _Index) -> Iterator[tuple[int, int, int, int]]:
     done: dict[int, int] = {}
     for begin in range(0, max(len(codes) - Q + 1, 0) if len(index.grams) else 0, _WINDOW):
         for item, low, high in _candidates(codes, begin, index):
-            after = high + len(index.passages[item])
             if low < done.get(item, -index.longest):  # overlaps the place before
-                done[item] = after
+                done[item] = max(done[item], high)
                 continue
             for start in range(low, high, _BAND):
                 match = _aligned(codes, index.passages[item], start, min(start + _BAND, high), int(index.edits[item]))
                 if match:
-                    done[item] = after
+                    done[item] = max(high, match[2])
                     yield int(index.ids[item]), match[1], match[2], match[0]
                     break
     found = set()
@@ -219,7 +218,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, shortest: int = 1)
     ``EDITS`` changed characters per character.  Passages of fewer than ``Q`` characters must
     stand between characters that are no letters or digits, and those of fewer than ``shortest``
     match nothing; so do null and empty passages and documents.  Where a text repeats so that a
-    passage fits at many places that overlap or touch, the first is returned.
+    passage fits at many places that overlap, the first is returned.
 
     An edit destroys at most Q shared q-grams and shifts the rest by one diagonal, so only
     strips of diagonals that share enough q-grams are aligned.  Passages too short for that are

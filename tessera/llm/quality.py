@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.words import WHITE_AND_MARKS, parts, text_bytes, word_hashes
@@ -87,22 +87,23 @@ def train_grades(docs: DataFrame, ratings: DataFrame, levels: int, sample: int =
     FEATURES features together; that is all that reaches the Spark driver.  Rows without an id and
     grades outside the levels are left out.  Of several texts of an id, the smallest one is used.
     """
-    order = F.struct(F.xxhash64("doc_id"), "doc_id", "grade").alias("order")
+    place = F.row_number().over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "grade")).alias("place")
     chosen = (ratings.select("doc_id", F.col("grade").cast("int").alias("grade"))
-              .where(f"doc_id is not null and grade between 0 and {levels - 1}").select("doc_id", order).orderBy("order").limit(sample))
+              .where(f"doc_id is not null and grade between 0 and {levels - 1}")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample).select("doc_id", "grade", place))
     # The chosen ratings are few by definition, so the documents stay where they are.
-    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("order").agg(F.min("text").alias("text"))
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("place", "grade").agg(F.min("text").alias("text"))
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([found.tobytes() for found in _features(texts)], pa.binary())
 
-    rated = written(rated.select("order", features("text").alias("features")), "rated-features")
-    sizes = rated.select("order", F.octet_length("features")).orderBy("order").collect()
+    rated = written(rated.select("place", "grade", features("text").alias("features")), "rated-features")
+    sizes = rated.select("place", F.octet_length("features")).orderBy("place").collect()
     within = int(np.searchsorted(np.cumsum([size // 4 for _, size in sizes]), FEATURES, "right"))
-    rows = rated.where(F.col("order") <= F.lit(sizes[within - 1][0])).orderBy("order").collect() if within else []
+    rows = rated.where(F.col("place") <= (sizes[within - 1][0] if within else 0)).orderBy("place").collect()
     return fit_grades([np.frombuffer(r.features, np.int32) for r in rows],
-                      np.array([r.order.grade for r in rows], np.int64), levels)
+                      np.array([r.grade for r in rows], np.int64), levels)
 
 
 def grade_column(text: Column, model: GradeModel, top: int) -> Column:
