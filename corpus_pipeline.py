@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.decontaminate import benchmark_matches
+from tessera.llm.decontaminate import without_passages
 from tessera.llm.exact_dedup import exact_duplicates
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.pieces import encoding_digests, read_model
-from tessera.llm.quality import grade_by_labels, label_model
-from tessera.sources.tables import read_table, written
+from tessera.llm.quality import good_rows, label_model
+from tessera.sources.tables import read_table, written, written_result
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -41,10 +41,8 @@ def _one_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    rows = _numbered(docs)
-    model = label_model(docs, read_table(spark, data_dir, "labels"))
-    return _without(rows, grade_by_labels(_texts(rows), model).where("not kept").select(F.col("doc_id").alias("row")))
+    """Documents that the quality classifier accepts, filtered in one pass."""
+    return good_rows(docs, label_model(docs, read_table(spark, data_dir, "labels")), top=2)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,10 +60,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    rows = _numbered(docs)
-    found = benchmark_matches(_texts(rows), read_table(spark, data_dir, "benchmark"))
-    return _without(rows, found.select(F.col("doc_id").alias("row")).distinct())
+    """Documents without benchmark passages, filtered in one pass."""
+    return without_passages(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -83,8 +79,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents, storing the result of each."""
+    """Apply all stages to the documents, storing the result of each and deleting its intermediates."""
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
+        docs = written_result(spark, lambda: stage(spark, docs, data_dir), f"pipeline-{name.replace(' ', '-')}")
     return docs
