@@ -46,8 +46,8 @@ def distinct_passages(passages: DataFrame, text: str = "content") -> DataFrame:
     """One row per passage_id with its number of copies and its tokens."""
     return (passages.groupBy("passage_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.first("author").alias("author"),
-                 F.first("corpus").alias("corpus"), F.first(text).alias("_text"))
-            .select("passage_id", "copies", "author", "corpus", tokens(F.col("_text")).alias("tokens")))
+                 F.first("work").alias("work"), F.first("corpus").alias("corpus"), F.first(text).alias("_text"))
+            .select("passage_id", "copies", "author", "work", "corpus", tokens(F.col("_text")).alias("tokens")))
 
 
 def repeat_copies(df: DataFrame) -> DataFrame:
@@ -140,6 +140,61 @@ def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING, size: int =
     return repeat_copies(out)
 
 
+def attribute_works(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
+                    min_df: int = MIN_DF) -> DataFrame:
+    """Name the likely author of every work with a naive Bayes model of all other works.
+
+    No model is fitted per work: a work's own passages and terms are taken out of its author's
+    totals where its passages are scored, so the passages are read once for all works.  Each
+    passage goes to the author with the largest score and each work to the author with most of its
+    passages; ties go to the lower label.  Scores that differ by less than a billionth are ties.
+
+    Returns author, work, attributed, n_passages, n_attributed (its passages that go to the
+    attributed author) and n_right (those that go to the true one).
+    """
+    labels = written(label_index(passages).withColumn("label", F.col("label").cast("int")), "labels")
+    docs, vocab, counts = bag_of_words(passages, size, min_df)
+    n_terms, n_authors = vocab.count(), labels.count()
+    own = attach_groups(docs.select("passage_id", "copies", "author", "work"), labels.select("author", "label"), ["author"])
+    uses = counts.select("passage_id", "term", "count").join(own, "passage_id")
+
+    # Occurrences of a term by author hold only the authors that use it.
+    by_work = written(uses.groupBy("label", "work", "term").agg(F.sum(F.col("count") * F.col("copies")).alias("own_n")), "work-terms")
+    by_term = (by_work.groupBy("term", "label").agg(F.sum("own_n").alias("n"))
+               .groupBy("term").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("used")))
+    all_labels = F.sequence(F.lit(0), F.lit(n_authors - 1))
+
+    def less_own(total, label, taken):
+        """What is left of an author's total without the work at hand."""
+        return total - F.when(label == F.col("label"), taken).otherwise(0)
+
+    logs = F.transform(all_labels, lambda a: F.col("count") * F.log(
+        less_own(F.coalesce(F.try_element_at("used", a), F.lit(0)), a, F.col("own_n")) + F.lit(smoothing)))
+    placed = attach_groups(attach_groups(uses, by_work, ["label", "work", "term"]), by_term, ["term"])
+    sums = (placed.select("passage_id", "count", array_to_vector(logs).alias("v")).groupBy("passage_id")
+            .agg(F.sum("count").alias("length"), Summarizer.sum(F.col("v")).alias("v"))
+            .select("passage_id", "length", vector_to_array("v").alias("sums")))
+
+    authors = (labels.join(by_work.groupBy("label").agg(F.sum("own_n").alias("tokens")), "label", "left").fillna(0, ["tokens"])
+               .select(F.array_sort(F.collect_list(F.struct("label", "n_passages", "tokens", "author")))).scalar())
+    works = (own.groupBy("label", "work").agg(F.sum("copies").alias("own_passages"))
+             .join(by_work.groupBy("label", "work").agg(F.sum("own_n").alias("own_tokens")), ["label", "work"], "left")
+             .fillna(0, ["own_tokens"]))
+    score = F.transform(F.col("authors"), lambda a: F.struct(
+        F.round(F.log(less_own(a["n_passages"], a["label"], F.col("own_passages")) + F.lit(smoothing))
+                + F.coalesce(F.get("sums", a["label"]), F.lit(0.0))
+                - F.coalesce("length", F.lit(0)) * F.log(less_own(a["tokens"], a["label"], F.col("own_tokens")) + F.lit(smoothing * n_terms)),
+                9).alias("score"), (-a["label"]).alias("minus_label"), a["author"].alias("author")))
+    decided = (attach_groups(own, works, ["label", "work"]).join(sums, "passage_id", "left").withColumn("authors", authors)
+               .select("author", "work", "copies", F.array_max(score).alias("best"))
+               .groupBy("author", "work", "best.minus_label", F.col("best.author").alias("found")).agg(F.sum("copies").alias("n")))
+    most = F.max(F.struct("n", "minus_label", "found"))
+    return (decided.groupBy("author", "work")
+            .agg(most.alias("most"), F.sum("n").alias("n_passages"),
+                 F.sum(F.when(F.col("found") == F.col("author"), F.col("n")).otherwise(0)).alias("n_right"))
+            .select("author", "work", F.col("most.found").alias("attributed"), "n_passages", F.col("most.n").alias("n_attributed"), "n_right"))
+
+
 def likelihood_classify(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Highest summed count * ln p(author, term), no prior; ties go to the higher label."""
     # The supplied table holds p(author, term) = exp(log_theta), so ln p is log_theta itself.
@@ -455,6 +510,11 @@ def passages_quoted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_quoted(spark, path, PASSAGE_SCHEMA)
 
 
+def authorship_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely author of every work, by a model that has seen only the other works."""
+    return attribute_works(_passages(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 CORPUS_DISTINCT_SQL = """

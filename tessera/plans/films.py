@@ -19,6 +19,7 @@ from tessera.functions.epoch import epoch_to_utc, strip_space, text_seconds
 from tessera.functions.genres import NO_GENRES, genre_list
 from tessera.functions.titles import lenient_title_year, strict_title_year
 from tessera.operators.histogram import histogram
+from tessera.operators.overlap import overlapping_sets
 from tessera.operators.ratings import merged_stats, totals_by
 from tessera.operators.sampling import hash_sample
 from tessera.session import fresh_path
@@ -377,6 +378,20 @@ def upsert_ratings(spark: SparkSession, table_path: str, feed: DataFrame) -> Dat
 
 # ================================================================= registered jobs
 
+def most_similar_films(ratings: DataFrame, admired: float = 4.5, least: int = 3, top: int = 10) -> DataFrame:
+    """For each film, the ``top`` films whose admirers overlap most with its own.
+
+    ``ratings`` is a feed of ratings, of which each user's latest valid one of a film counts; a user
+    admires a film rated ``admired`` or better.  Pairs with fewer than ``least`` common admirers are
+    left out.  Ties go to more common admirers, then to the smaller film number.
+    """
+    fans = latest_ratings(ratings).where(F.col("rating") >= admired)
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), F.desc("n_both"), "other")
+    return (overlapping_sets(fans, "movie_id", "user_id", least)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select(F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "n_both", "similarity"))
+
+
 def film_title_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and year of titles that end exactly in '(yyyy)'; ('', '') otherwise."""
     return title_year_strict(_films(spark, data_dir))
@@ -594,11 +609,35 @@ def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_ratings(spark, fresh_path(spark, "current_ratings"), _ratings(spark, data_dir))
 
 
+def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar films of every film, by all current ratings."""
+    return most_similar_films(_ratings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- oracle SQL (DuckDB)
 
 _STRICT_SQL = r"'(?s)^(.*?)\s*\(([0-9]{4})\)\z'"
 _LENIENT_SQL = r"'(?s)^(.*?)\s*\(([0-9]{4})\)'"
 
+SIMILAR_FILMS_SQL = """
+WITH fans AS (
+  SELECT user_id, movie_id
+  FROM (SELECT user_id, movie_id, arg_max(rating, {'at': rated_at, 'rating': rating}) AS rating
+        FROM film_ratings WHERE rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) GROUP BY ALL)
+  WHERE rating >= 4.5),
+sizes AS (SELECT movie_id, count(*) AS n FROM fans GROUP BY 1),
+pairs AS (
+  SELECT a.movie_id AS movie_id, b.movie_id AS similar_id, count(*) AS n_both
+  FROM fans a JOIN fans b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY 1, 2 HAVING count(*) >= 3),
+scored AS (
+  SELECT p.*, n_both / (a.n + b.n - n_both) AS similarity
+  FROM pairs p JOIN sizes a ON a.movie_id = p.movie_id JOIN sizes b ON b.movie_id = p.similar_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_both DESC, similar_id) AS INT) AS rank,
+       similar_id, n_both, similarity
+FROM scored QUALIFY rank <= 10
+"""
+
 TITLE_YEAR_STRICT_SQL = f"""
 SELECT movie_id, regexp_extract(title, {_STRICT_SQL}, 1) AS title,
        regexp_extract(title, {_STRICT_SQL}, 2) AS year

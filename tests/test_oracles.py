@@ -13,6 +13,7 @@ CASES = [
     (films.genres_above_mean_stats, films.GENRES_ABOVE_MEAN_STATS_SQL),
     (films.genres_above_mean_sql, films.GENRES_ABOVE_MEAN_SQL),
     (films.genre_rating_stats, films.GENRE_STATS_SQL),
+    (films.similar_films, films.SIMILAR_FILMS_SQL),
     (films.global_mean_rating, films.GLOBAL_MEAN_SQL),
     (films.title_rating_stats, films.TITLE_STATS_SQL),
     (films.title_rating_bands, films.TITLE_BANDS_SQL),
