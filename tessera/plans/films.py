@@ -23,7 +23,7 @@ from tessera.operators.overlap import overlapping_sets
 from tessera.operators.ratings import merged_stats, totals_by
 from tessera.operators.sampling import hash_sample
 from tessera.session import fresh_path
-from tessera.sources.keyed import last_change, read_keyed, write_change
+from tessera.sources.keyed import read_keyed, write_change
 from tessera.sources.tables import read_table, written
 
 # Valid ratings are the half steps 0.5, 1.0, ..., 5.0.
@@ -365,14 +365,18 @@ def merge_ratings(current: DataFrame | None, feed: DataFrame) -> DataFrame:
 def upsert_ratings(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:
     """Apply a feed to the keyed table at ``table_path`` and return the table.
 
-    Only ratings that are new or better than the stored ones are written.
+    Only ratings that are new or better than the stored ones are written.  Several feeds can be
+    applied at the same time: one that finds the table changed is merged again with the newer table.
     """
     keys, latest = ["user_id", "movie_id"], latest_ratings(feed)
-    current = read_keyed(spark, table_path, keys)
-    if current is not None:
-        latest = merge_ratings(current.join(latest.select(*keys), keys, "left_semi"), latest)
-        latest = latest.join(current, latest.columns, "left_anti")
-    write_change(spark, table_path, last_change(spark, table_path) + 1, latest, keys)
+
+    def better(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return latest
+        merged = merge_ratings(current.join(latest.select(*keys), keys, "left_semi"), latest)
+        return merged.join(current, merged.columns, "left_anti")
+
+    write_change(spark, table_path, keys, better)
     return read_keyed(spark, table_path, keys)
 
 

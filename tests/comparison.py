@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ["films", "viewers", "film_ratings", "film_tags", "curve_points", "exam_results",
-          "exam_scenarios", "energy_panel", "bike_days", "book_passages"]
+          "exam_scenarios", "energy_panel", "bike_days", "book_passages", "rating_arrivals"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

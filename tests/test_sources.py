@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from tessera.plans import catalogue, films
 from tessera.session import fresh_path
 from tessera.plans.catalogue import parse_tags
+from tessera.sources import keyed
 from tessera.sources.csv import read_csv_typed
+from tessera.sources.keyed import read_keyed, write_change
 from tessera.sources.tables import written
 from tessera.streaming import ratings as rating_streams
 from tessera.streaming import tags as tag_streams
@@ -103,20 +107,54 @@ def test_tag_stream_equals_batch_ingest(spark, sf0001):
     assert streamed == sorted(tuple(r) for r in batch.collect())
 
 
-def test_keyed_table_skips_half_written_changes(spark):
-    from tessera.sources.keyed import read_keyed, write_change
+def test_keyed_table_skips_half_written_and_repeated_changes(spark):
     path = fresh_path(spark, "keyed-test")
-    write_change(spark, path, 1, spark.createDataFrame([(k, "old") for k in range(50)], "k long, v string"), ["k"])
+    write_change(spark, path, ["k"], spark.createDataFrame([(k, "old") for k in range(50)], "k long, v string"), batch="a 0")
     change = spark.createDataFrame([(k, "new") for k in range(40, 60)], "k long, v string")
     # Made-up remains of a change whose job stopped before its commit.
     change.limit(3).write.parquet(f"{path}/change-2-lost")
     assert {r.v for r in read_keyed(spark, path, ["k"]).collect()} == {"old"}
-    for _ in range(2):
-        write_change(spark, path, 2, change, ["k"])
+    for rows in (change, change.withColumn("v", F.lit("repeated"))):
+        write_change(spark, path, ["k"], rows, batch="a 1")
         got = {r.k: r.v for r in read_keyed(spark, path, ["k"]).collect()}
         assert got == {k: "new" if k >= 40 else "old" for k in range(60)}
 
 
+def test_keyed_table_keeps_the_changes_of_all_writers(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "WHOLE_EVERY", 3)
+    path, meet = fresh_path(spark, "writers-test"), Barrier(4)
+
+    def add(writer: int) -> None:
+        started = []
+
+        def more(current):
+            if not started:
+                meet.wait()  # all writers have read the same table
+            started.append(1)
+            seen = {r.k: r.n for r in current.collect()} if current is not None else {}
+            return spark.createDataFrame([(None, seen.get(None, 0) + 1), (writer, 1)], "k long, n long")
+
+        write_change(spark, path, ["k"], more)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, range(4)))
+    assert {tuple(r) for r in read_keyed(spark, path, ["k"]).collect()} == {(None, 4), (0, 1), (1, 1), (2, 1), (3, 1)}
+
+
+def test_late_ratings_count_in_a_side_table(spark):
+    limit, at = rating_streams.LATENESS, 1_500_000_000
+    rows = [(k, at + late, 1, 1, None if k % 5 == 0 else 3.0, at) for k, late in
+            enumerate([limit - 1, limit, limit + 1, -50, 0, 2 * limit] * 4)] + [(99, at + 3 * limit, 1, 1, 4.0, at + 2 * limit - 1)]
+    src, ck, table = (fresh_path(spark, f"late-{name}") for name in ("source", "progress", "table"))
+    for part in (rows[:7], rows[7:]):  # stopped and started again
+        spark.createDataFrame(part + part[:1], rating_streams.ARRIVAL_SCHEMA).write.mode("append").parquet(src)
+        rating_streams.punctual_counts_query(spark, src, ck, table, files_per_batch=1).awaitTermination()
+    both = {tuple(r) for r in rating_streams.read_months_with_late(spark, table).collect()}
+    assert both == {(2017, 7, 18, 8), (2019, 9, 0, 1)}
+    assert {tuple(r) for r in rating_streams.read_late_counts(spark, table).collect()} == {(2017, 7, 8), (2019, 9, 1)}
+    assert {tuple(r) for r in rating_streams.read_punctual_counts(spark, table).collect()} == {(2017, 7, 18)}
+
+
 def test_unreadable_tag_times_are_quarantined(spark):
     rows = spark.createDataFrame([(1, 1, "a", "1500000000"), (1, 1, "b", "1500000000000000")],
                                  "user_id long, movie_id long, tag string, tagged_at string")
