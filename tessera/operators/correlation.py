@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MERGERS = 64  # tasks that merge summaries before the last one does
-_ROUNDING = 1e-12  # spread of a constant column, as a share of its squared size
+_PLANES = 8
 
 
 def _summary(values: np.ndarray) -> np.ndarray:
-    """Per pair (a, b): rows, mean of a, mean of b, and the centred sums of ab, aa and bb."""
+    """Per pair (a, b): rows, mean of a, mean of b, the centred sums of ab, aa and bb, and the
+    least and greatest a."""
     mask = ~np.isnan(values)
     present = mask.astype(float)
     centre = np.where(mask.any(axis=0), np.nansum(values, axis=0) / np.maximum(mask.sum(axis=0), 1), 0.0)
@@ -30,8 +31,10 @@ def _summary(values: np.ndarray) -> np.ndarray:
     n = present.T @ present
     total, square = v.T @ present, (v * v).T @ present
     each = np.maximum(n, 1)
+    low, high = (np.stack([edge(np.where(mask & mask[:, [i]], values[:, [i]], none), axis=0, initial=none)
+                           for i in range(values.shape[1])]) for edge, none in ((np.min, np.inf), (np.max, -np.inf)))
     return np.stack([n, total / each + centre[:, None], total.T / each + centre,
-                     v.T @ v - total * total.T / each, square - total**2 / each, square.T - total.T**2 / each])
+                     v.T @ v - total * total.T / each, square - total**2 / each, square.T - total.T**2 / each, low, high])
 
 
 def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -39,7 +42,8 @@ def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     share = b[0] / np.maximum(n, 1)
     dx, dy, weight = b[1] - a[1], b[2] - a[2], a[0] * share
     return np.stack([n, a[1] + dx * share, a[2] + dy * share, a[3] + b[3] + dx * dy * weight,
-                     a[4] + b[4] + dx * dx * weight, a[5] + b[5] + dy * dy * weight])
+                     a[4] + b[4] + dx * dx * weight, a[5] + b[5] + dy * dy * weight,
+                     np.minimum(a[6], b[6]), np.maximum(a[7], b[7])])
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -47,10 +51,11 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     pairs = list(pairs)
     columns = sorted({c for pair in pairs for c in pair})
     at, k = {c: i for i, c in enumerate(columns)}, len(columns)
-    empty = np.zeros((6, k, k))
+    empty = np.zeros((_PLANES, k, k))
+    empty[6], empty[7] = np.inf, -np.inf
 
     def read(rows: pd.DataFrame) -> np.ndarray:
-        return reduce(_merged, (np.reshape(s, (6, k, k)) for s in rows["summary"]), empty)
+        return reduce(_merged, (np.reshape(s, (_PLANES, k, k)) for s in rows["summary"]), empty)
 
     def summarise(batches):
         found = reduce(_merged, (_summary(pdf.to_numpy(dtype=float)) for pdf in batches), empty)
@@ -60,11 +65,11 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
         return pd.DataFrame({"summary": [read(rows).ravel()]})
 
     def finish(rows):
-        n, mean_x, mean_y, xy, xx, yy = read(rows)
+        _, _, _, xy, xx, yy, low, high = read(rows)
         out = []
         for i, (a, b) in enumerate(pairs):
             s = at[a], at[b]
-            varies = xx[s] > _ROUNDING * n[s] * mean_x[s] ** 2 and yy[s] > _ROUNDING * n[s] * mean_y[s] ** 2
+            varies = low[s] < high[s] and low[s[::-1]] < high[s[::-1]] and xx[s] > 0 and yy[s] > 0
             out.append((i, a, b, xy[s] / (xx[s] * yy[s]) ** 0.5 if varies else None))
         return pd.DataFrame(out, columns=["k", "a", "b", "r"])
 

@@ -72,9 +72,11 @@ def error_measures(scored: DataFrame, groups: Sequence[str], y: str, pred: str =
         F.avg(F.abs(e)).alias("mae"),
         F.sum(e * e).alias("_sse"),
         F.sum((F.col(y) - centre) * (F.col(y) - centre)).alias("_sst"),
+        (F.min(y) < F.max(y)).alias("_varies"),
     )
-    return out.select(*groups, "n", "mse", F.sqrt("mse").alias("rmse"), "mae",
-                      (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"))
+    # The squares around a rounded mean can add up to more than 0 for equal labels.
+    r2 = F.when(F.col("_varies"), F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst")))
+    return out.select(*groups, "n", "mse", F.sqrt("mse").alias("rmse"), "mae", r2.alias("r2"))
 
 
 # ---------------------------------------------------------------- moments of several features
@@ -105,8 +107,8 @@ def moments(df: DataFrame, groups: Sequence[str], features: Sequence[str], label
         for pdf in batches:
             for key, part in pdf.groupby(groups, dropna=False, sort=False):
                 v = part[values].to_numpy()
-                centred = v - v.mean(axis=0)
-                found = Moments(len(v), v.mean(axis=0), centred.T @ centred / len(v))
+                mean = v[0] + (v - v[0]).mean(axis=0)  # exact for equal values, so these have no variance
+                found = Moments(len(v), mean, (v - mean).T @ (v - mean) / len(v))
                 key = tuple(None if pd.isna(k) else k for k in key)
                 held[key] = Moments.merge([held[key], found]) if key in held else found
             if len(held) > _HELD_GROUPS:
@@ -139,7 +141,7 @@ class Moments:
     @staticmethod
     def merge(parts: Sequence["Moments"]) -> "Moments":
         n = sum(m.n for m in parts)
-        mean = sum(m.n * m.mean for m in parts) / n
+        mean = parts[0].mean + sum(m.n * (m.mean - parts[0].mean) for m in parts) / n
         comoment = sum(m.n * (m.cov + np.outer(m.mean - mean, m.mean - mean)) for m in parts)
         return Moments(n, mean, comoment / n)
 
@@ -216,6 +218,9 @@ def solve(m: Moments, reg: float, alpha: float, max_sweeps: int = 10_000, tol: f
                 w = exact
                 history.append(objective(w))
                 break
+    else:
+        if biggest > 1e-9:
+            raise ArithmeticError(f"no elastic-net solution after {max_sweeps} sweeps; the last one moved by {biggest:.1e}")
     coef = np.zeros(p)
     coef[idx] = w[idx] * sy / sd[idx]
     intercept = float(m.mean[p] - coef @ m.mean[:p])

@@ -10,6 +10,7 @@ that joins it to the catalogue first reduces it per film (see ``operators.rating
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tessera.functions.epoch import epoch_to_utc, strip_space, text_seconds
 from tessera.functions.genres import NO_GENRES, genre_list
 from tessera.functions.titles import lenient_title_year, strict_title_year
+from tessera.operators.attach import attach_groups
 from tessera.operators.histogram import histogram
 from tessera.operators.overlap import overlapping_sets
 from tessera.operators.ratings import merged_stats, totals_by
@@ -281,10 +283,17 @@ def viewer_tag_text(viewers: DataFrame, tags: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate reports
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per film (relative std. error ``rsd``)."""
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_raters_est"))
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+    """Estimate the distinct raters per film by HyperLogLog++ (relative standard error ``rsd``).
+
+    Where the estimate is below ``exact_below``, one collision would be a large error, so these
+    films are counted exactly.
+    """
+    found = written(ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_raters_est")), "raters")
+    few = F.col("n_raters_est") < exact_below
+    raters = attach_groups(ratings.select("movie_id", "user_id"), found.where(few).select("movie_id"), ["movie_id"]).distinct()
+    return (found.where(~few).unionByName(raters.groupBy("movie_id").agg(F.count("user_id").alias("n_raters_est")))
+            .select("movie_id", F.col("n_raters_est").cast("bigint")))
 
 
 def genre_rating_quantiles(films: DataFrame, ratings: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
@@ -396,6 +405,43 @@ def most_similar_films(ratings: DataFrame, admired: float = 4.5, least: int = 3,
             .select(F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"), "n_both", "similarity"))
 
 
+def recommended_films(films: DataFrame, ratings: DataFrame, admired: float = 4.5, top: int = 10) -> DataFrame:
+    """For each user, the ``top`` films without a rating of theirs that are most similar to those they admire.
+
+    A film's score is the sum of its similarities to admired films that have it among their most
+    similar ones (n_reasons of them).  Only films in the catalogue are recommended.
+    """
+    current = written(latest_ratings(ratings), "current-ratings")
+    similar = most_similar_films(current, admired).select("movie_id", "similar_id", "similarity")
+    # An admired film has few similar ones, so its admirers meet them without a shuffle by film.
+    listed = similar.groupBy("movie_id").agg(F.collect_list(F.struct("similar_id", "similarity")).alias("similar"))
+    fans = current.where(F.col("rating") >= admired).select("user_id", "movie_id")
+    scored = (attach_groups(fans, listed, ["movie_id"]).select("user_id", F.inline("similar"))
+              .groupBy("user_id", F.col("similar_id").alias("movie_id"))
+              .agg(F.round(F.sum(F.col("similarity").cast("decimal(38,18)")), 9).cast("double").alias("score"),
+                   F.count("*").alias("n_reasons"))
+              .join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("n_reasons"), "movie_id")
+    return (attach_groups(scored, films.select("movie_id", "title"), ["movie_id"])
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("user_id", "rank", "movie_id", "title", "score", "n_reasons"))
+
+
+def merge_feeds(spark: SparkSession, table_path: str, feeds: Sequence[DataFrame], batches: int = 3) -> DataFrame:
+    """Apply several rating feeds to one keyed table at the same time, each in batches, and return the table.
+
+    Every feed has a writer of its own.  A writer whose table was changed by another one merges its
+    batch again, so no feed loses rows, and applying a batch twice changes nothing.
+    """
+    def apply(feed: DataFrame) -> None:
+        for batch in range(batches):
+            upsert_ratings(spark, table_path, feed.where(F.pmod(F.xxhash64("user_id", "movie_id", "rated_at"), F.lit(batches)) == batch))
+
+    with ThreadPoolExecutor(len(feeds)) as pool:
+        list(pool.map(apply, feeds))
+    return read_keyed(spark, table_path, ["user_id", "movie_id"])
+
+
 def film_title_year_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name and year of titles that end exactly in '(yyyy)'; ('', '') otherwise."""
     return title_year_strict(_films(spark, data_dir))
@@ -613,6 +659,17 @@ def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_ratings(spark, fresh_path(spark, "current_ratings"), _ratings(spark, data_dir))
 
 
+def viewer_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten films for every user that they have not rated, by what they admire."""
+    return recommended_films(_films(spark, data_dir), _ratings(spark, data_dir))
+
+
+def rating_feeds_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings from the rating table and the collector's deliveries, merged at the same time."""
+    arrivals = read_table(spark, data_dir, "rating_arrivals").select("user_id", "movie_id", "rating", "rated_at")
+    return merge_feeds(spark, fresh_path(spark, "merged_ratings"), [_ratings(spark, data_dir), arrivals])
+
+
 def similar_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar films of every film, by all current ratings."""
     return most_similar_films(_ratings(spark, data_dir))
@@ -642,6 +699,27 @@ SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similari
 FROM scored QUALIFY rank <= 10
 """
 
+RECOMMENDATIONS_SQL = f"""
+WITH alike AS ({SIMILAR_FILMS_SQL}),
+current_ratings AS (
+  SELECT user_id, movie_id, arg_max(rating, {{'at': rated_at, 'rating': rating}}) AS rating
+  FROM film_ratings WHERE rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) GROUP BY ALL),
+scored AS (
+  SELECT c.user_id, s.similar_id AS movie_id, round(sum(s.similarity), 9) AS score, count(*) AS n_reasons
+  FROM current_ratings c JOIN alike s ON s.movie_id = c.movie_id WHERE c.rating >= 4.5 GROUP BY 1, 2)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, n_reasons DESC, movie_id) AS INT) AS rank,
+       movie_id, title, score, n_reasons
+FROM scored JOIN films USING (movie_id) ANTI JOIN current_ratings USING (user_id, movie_id)
+QUALIFY rank <= 10
+"""
+
+FEEDS_MERGE_SQL = """
+SELECT user_id, movie_id, arg_max(rating, {'at': rated_at, 'rating': rating}) AS rating, max(rated_at) AS rated_at
+FROM (SELECT user_id, movie_id, rating, rated_at FROM film_ratings
+      UNION ALL SELECT user_id, movie_id, rating, rated_at FROM rating_arrivals)
+WHERE rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) GROUP BY 1, 2
+"""
+
 TITLE_YEAR_STRICT_SQL = f"""
 SELECT movie_id, regexp_extract(title, {_STRICT_SQL}, 1) AS title,
        regexp_extract(title, {_STRICT_SQL}, 2) AS year

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tessera.operators.linear import Moments, line_fit, moments, solve
+from tessera.operators.linear import Moments, error_measures, line_fit, line_predictions, moments, r2, solve
 from tessera.plans import curves
 
 
@@ -98,3 +98,20 @@ def test_objective_never_rises(spark):
     for reg, alpha in [(0.3, 0.5), (1.0, 1.0), (0.05, 0.2)]:
         history = solve(m, reg, alpha).history
         assert all(b <= a + 1e-12 for a, b in zip(history, history[1:]))
+
+
+def test_equal_labels_have_no_r_squared(spark):
+    points = spark.createDataFrame([(i, "same", i / 7, 0.1) for i in range(10)] + [(i, "line", i / 7, i / 3) for i in range(10, 20)],
+                                   "point_id long, curve string, x double, y double").repartition(4)
+    fits = line_fit(points, ["curve"], "x", "y", 0.0, 0.0)
+    measures = error_measures(line_predictions(points, fits, ["curve"], "x", "y"), ["curve"], "y")
+    assert {r.curve: None if r.r2 is None else round(r.r2, 9) for r in measures.collect()} == {"same": None, "line": 1.0}
+    stats = {r.curve: Moments.from_row(r) for r in moments(points, ["curve"], ["x"], "y").collect()}
+    assert r2(stats["same"], solve(stats["same"], 0.0, 0.0)) is None
+    assert r2(stats["line"], solve(stats["line"], 0.0, 0.0)) == pytest.approx(1.0)
+
+
+def test_unfinished_solutions_are_reported():
+    cov = np.array([[1.0, 0.999, 1.0], [0.999, 1.0, 0.5], [1.0, 0.5, 3.0]])
+    with pytest.raises(ArithmeticError):
+        solve(Moments(10, np.zeros(3), cov), 0.0, 0.5, max_sweeps=2)

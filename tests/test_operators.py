@@ -15,6 +15,7 @@ from tessera.operators.histogram import column_histograms, histogram
 from tessera.operators.metrics import class_metrics, classification_report, roc_curve, threshold_curve, weighted_summary
 from tessera.operators.ordering import with_positions
 from tessera.operators.sampling import hash_sample, hash_shuffle, hash_split
+from tessera.plans.films import approx_distinct_raters
 from tessera.operators.timeseries import (amplitude_spectrum, autocorrelation, daily_series, lag_correlation_matrix,
                                           seasonal_decomposition)
 
@@ -182,3 +183,19 @@ def test_groups_reach_their_rows_by_either_join(spark, monkeypatch):
     few = sorted(map(repr, attach.attach_groups(rows, groups, ["g"]).collect()))
     monkeypatch.setattr(attach, "BROADCAST_ROWS", 1)
     assert sorted(map(repr, attach.attach_groups(rows, groups, ["g"]).collect())) == few and len(few) == 54
+
+
+def test_correlation_of_columns_far_from_zero(spark):
+    rows = [(1_700_000_000.0 + 100 * i, float(i), 0.1, 0.1 if i < 6 else 1e9, float(i) if i < 6 else None) for i in range(11)]
+    table = spark.createDataFrame(rows, "seconds double, i double, same double, late_jump double, early double").repartition(3)
+    r = {(x.col_a, x.col_b): x.r for x in correlation_matrix(table, table.columns).collect()}
+    assert r["seconds", "i"] == pytest.approx(1.0) and r["i", "early"] == pytest.approx(1.0)
+    assert r["same", "i"] is None and r["same", "same"] is None
+    assert r["late_jump", "early"] is None and r["late_jump", "i"] > 0.5  # equal where both are present
+
+
+def test_films_with_few_raters_are_counted_exactly(spark):
+    ratings = spark.range(100_000).selectExpr("id % 20000 as movie_id", "id * 7919 as user_id").union(
+        spark.range(30_000).selectExpr("-1L", "id % 25000"))
+    found = {r.movie_id: r.n_raters_est for r in approx_distinct_raters(ratings).collect()}
+    assert abs(found.pop(-1) / 25_000 - 1) < 0.1 and len(found) == 20_000 and set(found.values()) == {5}
