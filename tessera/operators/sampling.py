@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform
@@ -39,3 +41,20 @@ def hash_shuffle(df: DataFrame, key: str, seed: int, position: str = "position")
     """Number all rows 1..n in a seeded random order fixed by the seed and the key."""
     keyed = df.withColumn("_draw", uniform(seed, F.col(key)))
     return with_positions(keyed, [("_draw", True), (key, True)], position=position).drop("_draw")
+
+
+def sample_copies(counts: DataFrame, n: str, fraction: Column, seed: int) -> DataFrame:
+    """Sample rows of which each of ``counts`` stands for ``n`` equal ones, without making those.
+
+    Every equal row is kept with probability ``fraction``, independently, so the number that is kept
+    of each is drawn at once.  Draws depend on the seed and the row's other values alone.
+    """
+    columns = [c for c in counts.columns if c != n]
+
+    @F.pandas_udf("long")
+    def kept(key: pd.Series, n: pd.Series, fraction: pd.Series) -> pd.Series:
+        draws = (np.random.default_rng([seed, k % 2**64]).binomial(m, p) for k, m, p in zip(key, n, fraction))
+        return pd.Series(list(draws), dtype="int64")
+
+    drawn = counts.withColumn("_fraction", fraction).withColumn("_kept", kept(F.xxhash64(*columns), F.col(n), F.col("_fraction")))
+    return drawn.where("_kept > 0").select(*columns, F.explode(F.sequence(F.lit(1), F.col("_kept")))).select(*columns)

@@ -9,7 +9,7 @@ whole 35-setting, 5-fold search is one pass over the rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -71,12 +71,16 @@ def label_first(df: DataFrame, label: str) -> DataFrame:
     return df.select(label, *[c for c in df.columns if c != label])
 
 
+def _filled(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows with missing values of ``columns`` replaced by the column's mean."""
+    means = numbers.select(F.struct(*[F.avg(c).alias(c) for c in columns])).scalar()
+    return numbers.select(*[F.coalesce(c, means[c]).alias(c) if c in columns else c for c in numbers.columns])
+
+
 def feature_frame(days: DataFrame) -> DataFrame:
-    """All non-label columns as numbers (the day as epoch days); rows with gaps dropped."""
-    cols = [c for c in BIKE_COLUMNS if c != LABEL]
-    exprs = [(F.unix_date("dteday").cast("double") if c == "dteday" else F.col(c).cast("double")).alias(c)
-             for c in cols]
-    return days.select(*exprs, F.col(LABEL).cast("double").alias(LABEL)).dropna()
+    """All non-label columns as numbers (the day as epoch days), missing weather filled with the mean."""
+    numbers = [(F.unix_date(c) if c == "dteday" else F.col(c)).cast("double").alias(c) for c in [*feature_names(), LABEL]]
+    return _filled(days.where(F.col(LABEL).isNotNull()).select(*numbers), ["weathersit", *WEATHER])
 
 
 PLANNED = ["dteday", "season", "yr", "mnth", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum",
@@ -93,8 +97,7 @@ def planned_frame(days: DataFrame) -> DataFrame:
     ``x_<column>``, missing weather filled with the column's mean, beside instant, day and label."""
     numbers = days.select("instant", "dteday", F.col(LABEL).cast("double").alias(LABEL), *[
         (F.unix_date(c) if c == "dteday" else F.col(c)).cast("double").alias(f"x_{c}") for c in PLANNED])
-    means = numbers.select(F.struct(*[F.avg(f"x_{c}").alias(c) for c in PLANNED])).scalar()
-    return numbers.select("instant", "dteday", LABEL, *[F.coalesce(f"x_{c}", means[c]).alias(f"x_{c}") for c in PLANNED])
+    return _filled(numbers, [f"x_{c}" for c in PLANNED])
 
 
 def one_hot_long(days: DataFrame, columns=CODED) -> DataFrame:
@@ -226,8 +229,11 @@ def compare_regressors(days: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def encoded_features(days: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One-hot vectors of the coded columns (codes as slots, last dropped) and weather."""
-    rows = days.dropna(subset=CODED + WEATHER + [LABEL])
+    """One-hot vectors of the coded columns (codes as slots, last dropped) and weather.
+
+    A missing weather code becomes the most frequent one, other missing weather the column's mean."""
+    usual = days.select(F.mode("weathersit", deterministic=True)).scalar()
+    rows = _filled(days.where(F.col(LABEL).isNotNull()).withColumn("weathersit", F.coalesce("weathersit", usual)), WEATHER)
     encoder = OneHotEncoder(inputCols=CODED, outputCols=[f"{c}Vec" for c in CODED], dropLast=True)
     encoded = encoder.fit(rows).transform(rows)
     return encoded, [f"{c}Vec" for c in CODED] + WEATHER

@@ -9,9 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.attach import attach_groups
 from tessera.operators.linear import error_measures, line_fit, line_predictions
 from tessera.operators.ordering import with_positions
 from tessera.sources.tables import read_table, written
@@ -99,8 +100,57 @@ def demand_forecast(panel: DataFrame) -> DataFrame:
                     "growth_rank"))
 
 
+def demand_backtest(panel: DataFrame, reg: float = TREND_SETTINGS[0], alpha: float = TREND_SETTINGS[1]) -> DataFrame:
+    """How each entity's trend of earlier years would have forecast every year with a known demand.
+
+    Rows are added up per year first.  Running totals over the earlier years then give the line that
+    ``demand_trends`` would fit to them, so all years are tested in one pass.  Returns country, year,
+    actual (the year's mean demand), forecast and last_known (that of the latest earlier year).
+    """
+    earlier = Window.partitionBy("country").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    demand = F.col("electricity_demand")
+    known = panel.where(demand.isNotNull())
+    # Totals are taken from the first year's least demand on, which keeps equal demands exactly equal.
+    first = (known.groupBy("country", "year").agg(F.min(demand).alias("least")).groupBy("country")
+             .agg(F.min("year").alias("year_0"), F.min_by("least", "year").alias("demand_0")))
+    y, x = demand - F.col("demand_0"), (F.col("year") - F.col("year_0")).cast("double")
+    years = (attach_groups(known.select("country", "year", "electricity_demand"), first, ["country"])
+             .groupBy("country", "year", "year_0", "demand_0")
+             .agg(F.count("*").alias("n"), F.sum(y).alias("y"), F.sum(y * y).alias("yy"), F.sum(x).alias("x"),
+                  F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"), F.min(demand).alias("low"), F.max(demand).alias("high"),
+                  F.avg(y).alias("mean")))
+    total = {c: F.sum(c).over(earlier) for c in ("n", "y", "yy", "x", "xx", "xy")}
+    before = years.select("country", "year", "year_0", "demand_0", "mean", F.last("mean").over(earlier).alias("last"),
+                          F.min("low").over(earlier).alias("low"), F.max("high").over(earlier).alias("high"),
+                          *[v.alias(f"t_{c}") for c, v in total.items()]).where("t_n > 0")
+    mean_x, mean_y = F.col("t_x") / F.col("t_n"), F.col("t_y") / F.col("t_n")
+    spread = lambda squares, mean: F.sqrt(F.greatest(F.col(squares) / F.col("t_n") - mean * mean, F.lit(0.0)))
+    sx, sy = spread("t_xx", mean_x), spread("t_yy", mean_y)
+    z = (F.col("t_xy") / F.col("t_n") - mean_x * mean_y) / sx
+    slope = F.when((sx > 0) & (sy > 0) & (F.col("low") < F.col("high")), F.signum(z) * F.greatest(F.abs(z) - reg * alpha, F.lit(0.0))
+                   / (sx * (1 + reg * (1 - alpha) / sy))).otherwise(0.0)
+    ahead = F.col("year") - F.col("year_0") - mean_x
+    return before.select("country", "year", (F.col("demand_0") + F.col("mean")).alias("actual"),
+                         (F.col("demand_0") + mean_y + slope * ahead).alias("forecast"),
+                         (F.col("demand_0") + F.col("last")).alias("last_known"))
+
+
+def backtest_errors(tested: DataFrame) -> DataFrame:
+    """Mean absolute error of the forecast and of the last known demand, per country."""
+    error = lambda column: F.avg(F.abs(F.col(column) - F.col("actual")))
+    return tested.groupBy("country").agg(F.count("*").alias("n_years"), error("forecast").alias("forecast_error"),
+                                         error("last_known").alias("last_known_error"))
+
+
 # ================================================================= registered jobs
 
+def energy_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past forecasts of every entity; the errors per entity are stored beside them."""
+    tested = written(demand_backtest(_panel(spark, data_dir)), "demand-backtest")
+    written(backtest_errors(tested), "demand-backtest-errors")
+    return tested
+
+
 def energy_prefix_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel rows of countries starting with 'Po' from 2000 on."""
     return prefix_since(_panel(spark, data_dir))

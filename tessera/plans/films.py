@@ -23,7 +23,7 @@ from tessera.operators.attach import attach_groups
 from tessera.operators.histogram import histogram
 from tessera.operators.overlap import overlapping_sets
 from tessera.operators.ratings import merged_stats, totals_by
-from tessera.operators.sampling import hash_sample
+from tessera.operators.sampling import sample_copies
 from tessera.session import fresh_path
 from tessera.sources.keyed import read_keyed, write_change
 from tessera.sources.tables import read_table, written
@@ -194,18 +194,13 @@ def lag_histogram(lags: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def lag_sample(films: DataFrame, ratings: DataFrame, target: int = 500, seed: int = 7) -> DataFrame:
-    """About ``target`` joined rating rows' lags, each kept by a seeded draw."""
-    _, year = lenient_title_year(F.col("title"))
-    years = films.select("movie_id", F.when(year != "", year.cast("int")).alias("release_year"))
-    joined = ratings.join(years, "movie_id")
-    # The number of joined rows, from per-film counts: one small join instead of a second
-    # pass over the full join.
-    n = (totals_by(ratings, "movie_id").join(films.select("movie_id"), "movie_id")
-         .select(F.sum("n_rows")).scalar())
-    fraction = F.least(F.lit(1.0), F.lit(float(target)) / n)
-    kept = hash_sample(joined.select("user_id", "movie_id", "rating", "rated_at", "release_year"), fraction, seed)
-    lag = (F.year(epoch_to_utc(F.col("rated_at"))) - F.col("release_year")).cast("int")
-    return kept.select(lag.alias("release_to_rating_year"))
+    """The lags of about ``target`` of the joined ratings, each kept by a seeded draw.
+
+    Ratings with equal lags are equal here, so the small table of counts is sampled.
+    """
+    lags = written(release_lags(films, ratings), "lag-counts")
+    fraction = F.least(F.lit(1.0), F.lit(float(target)) / lags.select(F.sum("n_ratings")).scalar())
+    return sample_copies(lags, "n_ratings", fraction, seed)
 
 
 # ---------------------------------------------------------------- time parts
@@ -334,6 +329,26 @@ def top_tags(tags: DataFrame, k: int = 20) -> DataFrame:
     return counted.orderBy(F.col("n_est").desc(), F.col("tag")).limit(k)
 
 
+def distinctive_tags(films: DataFrame, tags: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` tags that set each film of the catalogue apart from the others.
+
+    Tags are compared without surrounding white space and in lower case.  A tag scores the number of
+    users who gave it to the film, times the logarithm of how rare it is among tagged films.  Ties go to
+    more users, then to the tag that comes first.
+    """
+    given = (attach_groups(tags.select("movie_id", "user_id", normal_tag(F.col("tag")).alias("tag")).where("tag <> ''"),
+                           films.select("movie_id").distinct(), ["movie_id"]).distinct()
+             .groupBy("movie_id", "tag").agg(F.count("*").alias("n_users")))
+    given = written(given, "film-tags")
+    tagged = given.select(F.count_distinct("movie_id")).scalar()
+    rarity = F.log(tagged / F.col("films"))
+    order = Window.partitionBy("movie_id").orderBy(F.desc("score"), F.desc("n_users"), "tag")
+    return (attach_groups(given, given.groupBy("tag").agg(F.count("*").alias("films")), ["tag"])
+            .withColumn("score", F.round(F.col("n_users") * rarity, 9))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .select("movie_id", "rank", "tag", "n_users", "score"))
+
+
 def genre_best_films(films: DataFrame, ratings: DataFrame, over: int = 200, top: int = 10) -> DataFrame:
     """The ``top`` best-rated films of each genre among films with more than ``over`` ratings.
 
@@ -659,6 +674,11 @@ def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_ratings(spark, fresh_path(spark, "current_ratings"), _ratings(spark, data_dir))
 
 
+def film_distinctive_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most distinctive tags of every film."""
+    return distinctive_tags(_films(spark, data_dir), read_table(spark, data_dir, "film_tags"))
+
+
 def viewer_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten films for every user that they have not rated, by what they admire."""
     return recommended_films(_films(spark, data_dir), _ratings(spark, data_dir))
@@ -720,6 +740,19 @@ FROM (SELECT user_id, movie_id, rating, rated_at FROM film_ratings
 WHERE rating IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5) GROUP BY 1, 2
 """
 
+DISTINCTIVE_TAGS_SQL = r"""
+WITH given AS (
+  SELECT movie_id, tag, count(DISTINCT user_id) AS n_users
+  FROM (SELECT movie_id, user_id, lower(regexp_replace(tag, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS tag FROM film_tags)
+  WHERE tag <> '' AND movie_id IN (SELECT movie_id FROM films) GROUP BY ALL),
+films_with AS (SELECT tag, count(*) AS d FROM given GROUP BY 1),
+scored AS (
+  SELECT movie_id, tag, n_users, round(n_users * ln((SELECT count(DISTINCT movie_id) FROM given) / d), 9) AS score
+  FROM given JOIN films_with USING (tag))
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, n_users DESC, tag) AS INT) AS rank, tag, n_users, score
+FROM scored QUALIFY rank <= 5
+"""
+
 TITLE_YEAR_STRICT_SQL = f"""
 SELECT movie_id, regexp_extract(title, {_STRICT_SQL}, 1) AS title,
        regexp_extract(title, {_STRICT_SQL}, 2) AS year

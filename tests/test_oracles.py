@@ -14,6 +14,7 @@ CASES = [
     (films.genres_above_mean_sql, films.GENRES_ABOVE_MEAN_SQL),
     (films.genre_rating_stats, films.GENRE_STATS_SQL),
     (films.similar_films, films.SIMILAR_FILMS_SQL),
+    (films.film_distinctive_tags, films.DISTINCTIVE_TAGS_SQL),
     (films.viewer_recommendations_job, films.RECOMMENDATIONS_SQL),
     (films.rating_feeds_merge_job, films.FEEDS_MERGE_SQL),
     (films.global_mean_rating, films.GLOBAL_MEAN_SQL),
