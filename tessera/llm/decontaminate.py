@@ -147,11 +147,18 @@ def _candidates(codes: np.ndarray, begin: int, index: _Index) -> Iterator[tuple[
     if not len(hit):
         return
     ours, theirs = np.repeat(length, many), index.run[hit]
-    width = ours + theirs - 1
-    step = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
-    shared = np.minimum(np.minimum(step + 1, np.repeat(width, width) - step), np.repeat(np.minimum(ours, theirs), width))
-    owner = np.repeat(index.owner[hit], width)
-    diagonal = np.repeat(np.repeat(at, many) - index.place[hit] - theirs + 1, width) + step + index.longest
+    owner, diagonal = index.owner[hit], np.repeat(at, many) - index.place[hit] - theirs + 1 + index.longest
+    width, most = ours + theirs - 1, ours * theirs
+    # A passage that shares too few q-grams with the whole text has no place in it.
+    some = np.flatnonzero((np.bincount(owner, most, len(index.least)) >= index.least)[owner])
+    if not len(some):
+        return
+    owner, diagonal, shared = owner[some], diagonal[some], None
+    if most[some].max() > 1:
+        ours, theirs, width = ours[some], theirs[some], width[some]
+        step = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+        shared = np.minimum(np.minimum(step + 1, np.repeat(width, width) - step), np.repeat(np.minimum(ours, theirs), width))
+        owner, diagonal = np.repeat(owner, width), np.repeat(diagonal, width) + step
     # A match stays within edits + 1 neighbouring diagonals, so within two neighbouring strips.
     strips, strip = np.unique((owner << 32) + diagonal // (index.edits[owner] + 1), return_inverse=True)
     counts = np.bincount(strip, shared)
@@ -168,16 +175,18 @@ def _candidates(codes: np.ndarray, begin: int, index: _Index) -> Iterator[tuple[
 def _matches(text: str, index: _Index) -> Iterator[tuple[int, int, int, int]]:
     """(item_id, start, end, edits) of each passage found in a text, once per place."""
     codes = _characters(text)
-    done: dict[int, int] = {}
+    done: dict[int, tuple[int, int]] = {}  # end of the last match, and of the places searched for it
     for begin in range(0, max(len(codes) - Q + 1, 0) if len(index.grams) else 0, _WINDOW):
         for item, low, high in _candidates(codes, begin, index):
-            if low < done.get(item, -index.longest):  # overlaps the place before
-                done[item] = max(done[item], high)
+            edits = int(index.edits[item])
+            end, reach = done.get(item, (0, -index.longest))
+            if low < reach:  # the window before has seen this place
+                done[item] = end, max(reach, high)
                 continue
-            for start in range(low, high, _BAND):
-                match = _aligned(codes, index.passages[item], start, min(start + _BAND, high), int(index.edits[item]))
+            for start in range(max(low, end - edits), high, _BAND):  # places of one passage do not overlap
+                match = _aligned(codes, index.passages[item], start, min(start + _BAND, high), edits)
                 if match:
-                    done[item] = max(high, match[2])
+                    done[item] = match[2], high
                     yield int(index.ids[item]), match[1], match[2], match[0]
                     break
     found = set()
