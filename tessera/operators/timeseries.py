@@ -110,31 +110,29 @@ def amplitude_spectrum(series: DataFrame, key: str, harmonics: int = 39) -> Data
 def lag_correlation_matrix(series: DataFrame, key: str, lags: int = 40) -> DataFrame:
     """Per series, Pearson r of every pair of lags over positions where both exist.
 
-    Each series (one row per day, so bounded by the calendar) is handled by one grouped
-    pandas call; the lag matrix is built with NumPy and correlated pairwise-complete.
+    Each series (one row per day, so bounded by the calendar) is handled by one grouped pandas
+    call.  The sums of all pairs come from four matrix products of the lagged values and a mask of
+    those that exist.  r is NULL with fewer than two positions, or if either lag is constant there.
     """
     key_type = series.schema[key].dataType.simpleString()
     schema = f"`{key}` {key_type}, lag_a int, lag_b int, r double"
+    lag_a, lag_b = (i.ravel() for i in np.indices((lags, lags)))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("t")
-        y = pdf["value"].to_numpy(dtype=float)
-        n = len(y)
-        m = np.full((n, lags), np.nan)
-        for k in range(lags):
-            if k < n:
-                m[k:, k] = y[: n - k]
-        out = []
-        for a in range(lags):
-            for b in range(lags):
-                ok = ~np.isnan(m[:, a]) & ~np.isnan(m[:, b])
-                r = None
-                if ok.sum() >= 2:
-                    xa, xb = m[ok, a], m[ok, b]
-                    da, db = xa - xa.mean(), xb - xb.mean()
-                    den = math.sqrt(float(da @ da) * float(db @ db))
-                    r = float(da @ db) / den if den > 0 else None
-                out.append((pdf[key].iloc[0], a, b, r))
-        return pd.DataFrame(out, columns=[key, "lag_a", "lag_b", "r"])
+        y = pdf.sort_values("t")["value"].to_numpy(dtype=float)
+        # Correlations don't change when all values move; small whole numbers keep the sums exact.
+        y = y - np.round(np.nanmean(y)) if np.isfinite(y).any() else y
+        padded = np.concatenate([np.full(lags - 1, np.nan), y])
+        lagged = np.lib.stride_tricks.sliding_window_view(padded, lags)[:, ::-1]
+        known = ~np.isnan(lagged)
+        x, known = np.where(known, lagged, 0.0), known.astype(float)
+        n, total = known.T @ known, x.T @ known
+        squares = n * ((x * x).T @ known)
+        spread = squares - total * total
+        # Rounding leaves a constant lag a spread of a tiny part of its squares.
+        spread[spread <= 1e-12 * squares] = 0.0
+        scale = np.sqrt(spread * spread.T)
+        r = np.divide(n * (x.T @ x) - total * total.T, scale, out=np.full_like(scale, np.nan), where=(n >= 2) & (scale > 0))
+        return pd.DataFrame({key: pdf[key].iloc[0], "lag_a": lag_a, "lag_b": lag_b, "r": r.ravel()})
 
     return series.select(key, "t", "value").groupBy(key).applyInPandas(run, schema)

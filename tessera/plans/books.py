@@ -79,65 +79,91 @@ def bag_of_words(passages: DataFrame, size: int = VOCAB_SIZE, min_df: int = MIN_
     return docs, vocab, written(term_counts(docs, vocab), "term_counts")
 
 
+def _author_terms(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(author, term, n): how often authors use the terms, for pairs that occur."""
+    return (counts.join(docs.select("passage_id", "author", "copies"), "passage_id")
+            .groupBy("author", "term").agg(F.sum(F.col("count") * F.col("copies")).alias("n")))
+
+
 def bayes_parameters(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
-                     min_df: int = MIN_DF):
+                     min_df: int = MIN_DF) -> tuple[DataFrame, DataFrame]:
     """Multinomial naive Bayes tables: (theta rows per author and term, prior rows)."""
     labels = label_index(passages)
     docs, vocab, counts = bag_of_words(passages, size, min_df)
     n_terms = vocab.select(F.count(F.lit(1))).scalar()
-    n_docs = passages.select(F.count(F.lit(1))).scalar()
-    n_classes = labels.select(F.count(F.lit(1))).scalar()
-    per_author = (counts.join(docs.select("passage_id", "author", "copies"), "passage_id")
-                  .groupBy("author", "term").agg(F.sum(F.col("count") * F.col("copies")).alias("n")))
-    grid = vocab.select("term", F.explode(_authors_array(labels)).alias("c")).select("c.author", "c.label", "term")
-    filled = grid.join(per_author, ["author", "term"], "left").fillna(0, subset=["n"])
+    grid = vocab.select("term", F.explode(_authors_array(labels)).alias("c")).select("c.author", "term")
+    filled = grid.join(_author_terms(docs, counts), ["author", "term"], "left").fillna(0, subset=["n"])
     totals = Window.partitionBy("author")
-    theta = filled.select("author", "label", "term", F.log(
+    theta = filled.select("author", "term", F.log(
         (F.col("n") + F.lit(smoothing)) / (F.sum("n").over(totals) + F.lit(smoothing) * n_terms)).alias("log_value"))
-    prior = labels.select("author", "label", F.log(
-        (F.col("n_passages") + F.lit(smoothing)) / (n_docs + F.lit(smoothing) * n_classes)).alias("log_value"))
-    return theta, prior, labels, docs, counts
+    return theta, labels.select("author", _log_prior(labels, smoothing).alias("log_value"))
+
+
+def _log_prior(labels: DataFrame, smoothing: float):
+    """Log share of an author's passages, smoothed over the authors of ``labels``."""
+    n_docs, n_authors = (labels.select(f).scalar() for f in (F.sum("n_passages"), F.count(F.lit(1))))
+    return F.log((F.col("n_passages") + F.lit(smoothing)) / (n_docs + F.lit(smoothing) * n_authors))
 
 
 def bayes_parameter_table(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
                           min_df: int = MIN_DF) -> DataFrame:
     """(author, term, log_value, value): term probabilities, and priors with NULL term."""
-    theta, prior, *_ = bayes_parameters(passages, smoothing, size, min_df)
+    theta, prior = bayes_parameters(passages, smoothing, size, min_df)
     rows = theta.select("author", "term", "log_value").unionByName(
         prior.select("author", F.lit(None).cast("string").alias("term"), "log_value"))
     return rows.withColumn("value", F.exp("log_value"))
 
 
-def _scores(docs: DataFrame, counts: DataFrame, theta: DataFrame, prior: DataFrame) -> DataFrame:
-    """Per distinct passage: n_terms, and ``scores``, an array of every author's
-    (label, author, raw) with raw = prior plus the sum of count * log probability.
+def _likeliest_authors(passages: DataFrame, smoothing: float, size: int, min_df: int, priors: bool,
+                       tie: str) -> DataFrame:
+    """Per distinct passage: n_terms, and ``best`` with its likeliest author and the score.
 
-    The authors' values of a term travel as one array, so a passage never has a row per
-    author, and terms are summed where the passage's counts are read.
+    All terms that an author never uses share one probability.  A score is therefore what the author
+    would get for as many unused terms, plus a gain for each term the author does use, and only pairs
+    of author and term that occur are joined.  An author without any of the passage's terms can
+    still win; the best of these depends on the passage's length alone, so it is found once a length.
+    ``tie`` orders authors by a column expression; scores that differ by less than a billionth are ties.
+    ``smoothing`` must be above 0.
     """
-    per_term = theta.groupBy("term").agg(F.sort_array(F.collect_list(F.struct("label", "log_value"))).alias("logs"))
-    value = F.transform("logs", lambda x: F.coalesce(x["log_value"], F.lit(0.0)) * F.col("count"))
-    sums = (attach_groups(counts, per_term, ["term"]).select("passage_id", "count", array_to_vector(value).alias("v"))
-            .groupBy("passage_id").agg(F.sum("count").alias("n_terms"), Summarizer.sum(F.col("v")).alias("v"))
-            .select("passage_id", "n_terms", vector_to_array("v").alias("sums")))
-    # One row per author; their order is that of the summed arrays.
-    authors = sorted(prior.select("label", "author", "log_value").collect())
-    raw = F.array(*[F.struct(F.lit(a.label).alias("label"), F.lit(a.author).alias("author"),
-                             (F.lit(a.log_value) + F.coalesce(F.get("sums", F.lit(i)), F.lit(0.0))).alias("raw"))
-                    for i, a in enumerate(authors)])
-    return (docs.select("passage_id", "author", "copies").join(sums, "passage_id", "left")
-            .select("passage_id", "author", "copies", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"),
-                    raw.alias("scores")))
+    docs, vocab, counts = bag_of_words(passages, size, min_df)
+    used = written(_author_terms(docs, counts), "author-terms")
+    labels = written(label_index(passages), "labels")
+    space = F.lit(smoothing) * vocab.select(F.count(F.lit(1))).scalar()
+    authors = written(
+        labels.join(used.groupBy("author").agg(F.sum("n").alias("tokens")), "author", "left")
+        .select("author", F.expr(tie).alias("tie"), (_log_prior(labels, smoothing) if priors else F.lit(0.0)).alias("start"),
+                F.coalesce(F.log(F.lit(smoothing) / (F.coalesce("tokens", F.lit(0)) + space)), F.lit(0.0)).alias("per_term")), "authors")
+
+    def scored(score, author):
+        return F.struct(F.round(score, 9).alias("rounded"), author["tie"].alias("tie"), author["author"].alias("author"),
+                        score.alias("score"))
+
+    rows = (docs.select("passage_id", "author", "copies")
+            .join(counts.groupBy("passage_id").agg(F.sum("count").alias("n_terms")), "passage_id", "left").fillna(0, ["n_terms"]))
+
+    # Of authors with the same start, the one that loses least per term is ahead at any length but 0.
+    ahead = authors.groupBy("start").agg(F.max(F.struct("per_term", "tie", "author")).alias("a")).select("start", "a.*")
+    first = authors.agg(F.max(F.struct("start", "tie", "author", "per_term")).alias("a")).select("a.*")
+    rivals = ahead.unionByName(first).select(F.collect_list(F.struct("start", "per_term", "tie", "author"))).scalar()
+    unused = rows.select("n_terms").distinct().withColumn("rivals", rivals).select("n_terms", F.array_max(F.transform(
+        "rivals", lambda a: scored(a["start"] + F.col("n_terms") * a["per_term"], a))).alias("unused"))
+
+    gain = F.log((F.col("n") + F.lit(smoothing)) / F.lit(smoothing))
+    gains = (attach_groups(counts.select("passage_id", "term", "count"), used.select("term", F.col("author").alias("user"), gain.alias("gain")), ["term"])
+             .groupBy("passage_id", "user").agg(F.sum(F.col("count") * F.col("gain")).alias("gain")))
+    named = attach_groups(gains, authors.select(F.col("author").alias("user"), F.struct("*").alias("a")), ["user"])
+    users = (named.join(rows.select("passage_id", "n_terms"), "passage_id").groupBy("passage_id")
+             .agg(F.max(scored(F.col("a.start") + F.col("n_terms") * F.col("a.per_term") + F.col("gain"), F.col("a"))).alias("users")))
+    return (attach_groups(rows, unused, ["n_terms"]).join(users, "passage_id", "left")
+            .select("passage_id", "author", "copies", "n_terms", F.greatest("unused", "users").alias("best")))
 
 
 def bayes_scores(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
                  min_df: int = MIN_DF) -> DataFrame:
-    """Winning author per passage row by log prior plus summed log term probabilities."""
-    theta, prior, _, docs, counts = bayes_parameters(passages, smoothing, size, min_df)
-    best = F.array_max(F.transform("scores", lambda s: F.struct(s["raw"], -s["label"], s["author"].alias("author"))))
-    out = _scores(docs, counts, theta, prior).withColumn("b", best).select(
-        "passage_id", "author", F.col("b.author").alias("predicted"), F.col("b.raw").alias("raw_max"), "n_terms", "copies")
-    return repeat_copies(out)
+    """Winning author per passage row by log prior plus summed log term probabilities; ties go to the lower label."""
+    best = _likeliest_authors(passages, smoothing, size, min_df, priors=True, tie="-label")
+    return repeat_copies(best.select("passage_id", "author", F.col("best.author").alias("predicted"),
+                                     F.col("best.score").alias("raw_max"), "n_terms", "copies"))
 
 
 def attribute_works(passages: DataFrame, smoothing: float = SMOOTHING, size: int = VOCAB_SIZE,
@@ -197,12 +223,9 @@ def attribute_works(passages: DataFrame, smoothing: float = SMOOTHING, size: int
 
 def likelihood_classify(passages: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Highest summed count * ln p(author, term), no prior; ties go to the higher label."""
-    # The supplied table holds p(author, term) = exp(log_theta), so ln p is log_theta itself.
-    theta, prior, _, docs, counts = bayes_parameters(passages, smoothing)
-    best = F.array_max(F.transform("scores", lambda s: F.struct(s["raw"], s["label"], s["author"].alias("author"))))
-    scored = _scores(docs, counts, theta, prior.withColumn("log_value", F.lit(0.0))).withColumn("b", best)
-    return repeat_copies(scored.select("passage_id", F.col("b.author").alias("predicted"),
-                                       F.col("b.raw").alias("score"), "copies"))
+    best = _likeliest_authors(passages, smoothing, VOCAB_SIZE, MIN_DF, priors=False, tie="label")
+    return repeat_copies(best.select("passage_id", F.col("best.author").alias("predicted"),
+                                     F.col("best.score").alias("score"), "copies"))
 
 
 def gaussian_parameters(passages: DataFrame) -> DataFrame:

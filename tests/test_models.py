@@ -52,6 +52,29 @@ def test_repeated_passages_are_separate_documents(spark):
     assert books.bayes_scores(doubled, 0.5, 50, 1).where("passage_id = 18").count() == 2
 
 
+@pytest.mark.parametrize("priors", [True, False])
+def test_scores_equal_sums_over_the_parameters_of_all_authors(spark, odd, priors):
+    # Made-up passages: writers of one passage each, of whom most use none of another's words.
+    lone = [(10_000 + i, "log", f"hand {i:02d}", "w", f"knot{i % 7} knot{i % 7} deck", "") for i in range(30)]
+    df = spark.read.parquet(f"{odd}/book_passages.parquet").unionByName(spark.createDataFrame(lone, books.PASSAGE_SCHEMA))
+    logs, prior = {}, {}
+    for r in books.bayes_parameter_table(df).collect():
+        if r.term is None:
+            prior[r.author] = r.log_value if priors else 0.0
+        else:
+            logs.setdefault(r.term, {})[r.author] = r.log_value
+    label = {r.author: r.label for r in books.label_index(df).collect()}
+    got = books.bayes_scores(df) if priors else books.likelihood_classify(df).withColumnRenamed("score", "raw_max")
+    words = {r.passage_id: r.tokens for r in books.distinct_passages(df).collect()}
+    rows = got.collect()
+    assert len(rows) == df.count()
+    for r in rows:
+        known = [logs[w] for w in words[r.passage_id] if w in logs]
+        raw = {a: round(p + math.fsum(k[a] for k in known), 8) for a, p in prior.items()}
+        best = max(raw, key=lambda a: (raw[a], -label[a] if priors else label[a]))
+        assert (r.predicted, r.raw_max) == (best, pytest.approx(raw[best], abs=1e-6)), r
+
+
 def _newton_logistic(x, y, reg):
     """Exact minimiser of mean log-loss + reg/2 * sum((b_j * s_j)^2) by Newton's method."""
     n, p = x.shape

@@ -150,14 +150,20 @@ def test_acf_spectrum_and_decomposition_against_numpy(spark):
         assert dec[("noisy", 12)].seasonal == pytest.approx(centred[12 % period])
 
 
-def test_lag_correlation_matrix_is_symmetric(spark):
+def test_lag_correlations_match_each_pair_on_its_own(spark):
     rng = np.random.default_rng(4)
-    series = _series(spark, {"s": rng.normal(0, 1, 55)})
-    r = {(x.lag_a, x.lag_b): x.r for x in lag_correlation_matrix(series, "k", 40).collect()}
-    assert len(r) == 1600
-    assert all(r[(a, b)] == pytest.approx(r[(b, a)]) or (r[(a, b)] is None and r[(b, a)] is None)
-               for a in range(40) for b in range(40))
-    assert r[(0, 0)] == pytest.approx(1.0)
+    values = {"noise": rng.normal(0, 1, 55), "far": 1e6 + rng.integers(0, 9, 50), "flat": np.full(45, 0.1), "short": [3.0, 5.0, 4.0],
+              "step": [0.1] * 20 + [0.7] * 3}
+    got = {(x.k, x.lag_a, x.lag_b): x.r for x in lag_correlation_matrix(_series(spark, values), "k", 40).collect()}
+    assert len(got) == len(values) * 1600
+    for (key, a, b), r in got.items():
+        y = np.asarray(values[key], dtype=float)
+        t = np.arange(max(a, b), len(y))
+        x, z = y[t - a], y[t - b]
+        if len(t) < 2 or np.ptp(x) == 0 or np.ptp(z) == 0:
+            assert r is None, (key, a, b)
+        else:
+            assert r == pytest.approx(np.corrcoef(x, z)[0, 1], abs=1e-9), (key, a, b)
 
 
 def test_positions_by_text_with_nulls_and_ties(spark):
