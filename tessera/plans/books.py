@@ -9,9 +9,10 @@ count vectors built from the reproducible vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -296,8 +297,48 @@ def tree_model(passages: DataFrame, depth: int = TREE_DEPTH):
 PARALLELISM = 4
 
 
+# Scores models on held-out rows: (training rows, held-out rows, settings) -> measures of each setting.
+Scorer = Callable[[DataFrame, DataFrame, Sequence], dict]
+
+
+def separate_fits(make: Callable) -> Scorer:
+    """Fit the estimator ``make(setting)`` for every setting."""
+    def score(fit_rows: DataFrame, test_rows: DataFrame, settings: Sequence) -> dict:
+        with ThreadPoolExecutor(PARALLELISM) as pool:
+            return dict(zip(settings, pool.map(lambda s: _metrics(make(s).fit(fit_rows).transform(test_rows)), settings)))
+    return score
+
+
+def _answers_by_depth(spark: SparkSession, model: DecisionTreeClassificationModel, depths: Sequence[int]) -> DataFrame:
+    """(leaf, depth, prediction): what the tree answers at each leaf when it is cut at ``depth``."""
+    path = fresh_path(spark, "tree")
+    model.write().save(path)
+    nodes = {n.id: n for n in spark.read.parquet(f"{path}/data").select("id", "prediction", "leftChild", "rightChild").collect()}
+    answers, leaf, open_nodes = [], 0, [(0, [])]
+    while open_nodes:
+        number, above = open_nodes.pop()
+        node = nodes[number]
+        path_answers = [*above, node.prediction]
+        if node.leftChild < 0:
+            answers += [(leaf, depth, path_answers[min(depth, len(above))]) for depth in depths]
+            leaf += 1
+        else:
+            open_nodes += [(node.rightChild, path_answers), (node.leftChild, path_answers)]
+    return spark.createDataFrame(answers, "leaf int, depth int, prediction double")
+
+
+def nested_trees(fit_rows: DataFrame, test_rows: DataFrame, depths: Sequence[int]) -> dict:
+    """Score trees of several depths from one fit: a shallow tree is the top of the deepest one."""
+    model = _tree(max(depths)).setLeafCol("leaf").fit(fit_rows)
+    leaves = model.transform(test_rows).select("label", "leaf").cache()
+    answers = _answers_by_depth(fit_rows.sparkSession, model, depths)
+    scores = {d: _metrics(leaves.join(F.broadcast(answers.where(F.col("depth") == d)), "leaf")) for d in depths}
+    leaves.unpersist()
+    return scores
+
+
 def _evaluate(train: DataFrame, valid: DataFrame, labels: DataFrame, ranking: list[str],
-              settings: list[tuple[int, object]], make) -> list[dict]:
+              settings: list[tuple[int, object]], score: Scorer) -> list[dict]:
     """Fit every (vocab_size, setting) on ``train`` and score on ``valid``.
 
     The vocabulary of size k is the first k terms of one ranking learned from ``train``
@@ -314,19 +355,13 @@ def _evaluate(train: DataFrame, valid: DataFrame, labels: DataFrame, ranking: li
             continue
         fit_rows = featurize(_weighted_rows(train), terms, labels).cache()
         test_rows = featurize(_weighted_rows(valid), terms, labels).cache()
-
-        def run(setting, fit_rows=fit_rows, test_rows=test_rows, size=size):
-            model = make(setting).fit(fit_rows)
-            return {"size": size, "setting": setting, **_metrics(model.transform(test_rows))}
-
-        with ThreadPoolExecutor(PARALLELISM) as pool:
-            results += list(pool.map(run, size_settings))
+        results += [{"size": size, "setting": s, **m} for s, m in score(fit_rows, test_rows, size_settings).items()]
         fit_rows.unpersist()
         test_rows.unpersist()
     return results
 
 
-def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int, object]], make,
+def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int, object]], score: Scorer,
                    folds: int = 3, seed: int = FOLD_SEED) -> dict:
     """Mean weighted F1 over folds of every (vocab_size, setting); each fold learns its
     vocabulary from its own training rows."""
@@ -337,7 +372,7 @@ def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int,
         train = with_folds.where(F.col("fold") != f)
         valid = with_folds.where(F.col("fold") == f)
         ranking = _terms(vocabulary(train, largest, MIN_DF, weight="copies"))
-        return _evaluate(train, valid, labels, ranking, settings, make)
+        return _evaluate(train, valid, labels, ranking, settings, score)
 
     scores: dict = {}
     with ThreadPoolExecutor(folds) as pool:
@@ -349,10 +384,10 @@ def cross_validate(docs: DataFrame, labels: DataFrame, settings: list[tuple[int,
     return {key: sum(v) / len(v) for key, v in scores.items()}
 
 
-def holdout_metrics(train: DataFrame, test: DataFrame, labels: DataFrame, size: int, setting, make) -> dict:
+def holdout_metrics(train: DataFrame, test: DataFrame, labels: DataFrame, size: int, setting, score: Scorer) -> dict:
     """Fit on ``train`` with a vocabulary learned there and return the weighted metrics on ``test``."""
     ranking = _terms(vocabulary(train, size, MIN_DF, weight="copies"))
-    return _evaluate(train, test, labels, ranking, [(size, setting)], make)[0]
+    return _evaluate(train, test, labels, ranking, [(size, setting)], score)[0]
 
 
 def _split_docs(passages: DataFrame):
@@ -360,20 +395,20 @@ def _split_docs(passages: DataFrame):
     return docs, docs.where(F.col("split") == "train"), docs.where(F.col("split") == "test")
 
 
-def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], make) -> DataFrame:
+def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], score: Scorer) -> DataFrame:
     """3-fold weighted F1 of every setting on a seeded 80%, best refit and scored on 20%.
 
-    ``grid`` holds (vocab_size, setting name, setting); ``make(setting)`` builds the
-    estimator.  Returns one row per setting; the best also carries its holdout metrics.
+    ``grid`` holds (vocab_size, setting name, setting); ``score`` fits and
+    scores models.  Returns one row per setting; the best also carries its holdout metrics.
     """
     spark = passages.sparkSession
     labels = label_index(passages).cache()
     docs, train, test = _split_docs(passages)
-    means = cross_validate(train, labels, [(size, setting) for size, _, setting in grid], make)
+    means = cross_validate(train, labels, [(size, setting) for size, _, setting in grid], score)
     ranked = [(size, name, setting, means.get((size, setting))) for size, name, setting in grid]
     scored = [r for r in ranked if r[3] is not None]
     best = max(scored, key=lambda r: r[3]) if scored else None
-    held = holdout_metrics(train, test, labels, best[0], best[2], make) if best else {}
+    held = holdout_metrics(train, test, labels, best[0], best[2], score) if best else {}
     out = []
     for r in ranked:
         m = held if r is best else {}
@@ -386,7 +421,7 @@ def grid_search(passages: DataFrame, grid: list[tuple[int, str, object]], make)
                                       "holdout_weighted_precision double, holdout_weighted_recall double")
 
 
-def compare_corpora(passages: DataFrame, setting, make, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+def compare_corpora(passages: DataFrame, setting, score: Scorer, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Per corpus: 80/20 split, mean 3-fold F1 on the 80%, holdout metrics on the 20%.
 
     Corpora are processed concurrently (each fit is a distributed job)."""
@@ -396,8 +431,8 @@ def compare_corpora(passages: DataFrame, setting, make, vocab_size: int = VOCAB_
 
     def one(corpus):
         docs, train, test = _split_docs(passages.where(F.col("corpus") == corpus))
-        cv = cross_validate(train, labels, [(vocab_size, setting)], make).get((vocab_size, setting))
-        m = holdout_metrics(train, test, labels, vocab_size, setting, make)
+        cv = cross_validate(train, labels, [(vocab_size, setting)], score).get((vocab_size, setting))
+        m = holdout_metrics(train, test, labels, vocab_size, setting, score)
         docs.unpersist()
         return (m.get("f1"), m.get("accuracy"), m.get("weighted_precision"), m.get("weighted_recall"), corpus, cv)
 
@@ -507,7 +542,7 @@ def authorship_term_importances(spark: SparkSession, data_dir: str) -> DataFrame
 def tune_author_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size by depth grid, 3-fold F1, holdout metrics of the best."""
     grid = [(v, f"depth={d}", d) for v in TREE_GRID["vocab_size"] for d in TREE_GRID["depth"]]
-    return grid_search(_passages(spark, data_dir), grid, lambda d: _tree(d))
+    return grid_search(_passages(spark, data_dir), grid, nested_trees)
 
 
 def tune_author_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,12 +553,12 @@ def tune_author_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_corpora_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus holdout metrics of a depth-20 tree."""
-    return compare_corpora(_passages(spark, data_dir), 20, _tree)
+    return compare_corpora(_passages(spark, data_dir), 20, nested_trees)
 
 
 def compare_corpora_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus holdout metrics of multinomial naive Bayes with smoothing 0.2."""
-    return compare_corpora(_passages(spark, data_dir), "multinomial", _bayes)
+    return compare_corpora(_passages(spark, data_dir), "multinomial", separate_fits(_bayes))
 
 
 def passages_quoted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from tessera.plans import books, exam
 from tessera.session import fresh_path
@@ -75,6 +76,17 @@ def test_scores_equal_sums_over_the_parameters_of_all_authors(spark, odd, priors
         assert (r.predicted, r.raw_max) == (best, pytest.approx(raw[best], abs=1e-6)), r
 
 
+def test_trees_of_several_depths_from_one_fit(spark, sf0001):
+    df = spark.read.parquet(f"{sf0001}/book_passages.parquet")
+    docs, vocab, _ = books.bag_of_words(df)
+    rows = books.featurize(docs.drop("copies"), [r.term for r in vocab.orderBy("term_index").limit(60).collect()], books.label_index(df))
+    train, test = rows.where("passage_id % 3 > 0").cache(), rows.where("passage_id % 3 = 0").cache()
+    depths = [0, 1, 2, 4, 12]
+    apart = books.separate_fits(lambda d: DecisionTreeClassifier(maxDepth=d, seed=42))(train, test, depths)
+    assert books.nested_trees(train, test, depths) == apart
+    assert len({m["f1"] for m in apart.values()}) > 2
+
+
 def _newton_logistic(x, y, reg):
     """Exact minimiser of mean log-loss + reg/2 * sum((b_j * s_j)^2) by Newton's method."""
     n, p = x.shape
