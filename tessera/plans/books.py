@@ -128,12 +128,12 @@ def _likeliest_authors(passages: DataFrame, smoothing: float, size: int, min_df:
     """
     docs, vocab, counts = bag_of_words(passages, size, min_df)
     used = written(_author_terms(docs, counts), "author-terms")
-    labels = written(label_index(passages), "labels")
+    labels = written(label_index(passages).join(used.groupBy("author").agg(F.sum("n").alias("tokens")), "author", "left")
+                     .fillna(0, ["tokens"]), "authors")
     space = F.lit(smoothing) * vocab.select(F.count(F.lit(1))).scalar()
-    authors = written(
-        labels.join(used.groupBy("author").agg(F.sum("n").alias("tokens")), "author", "left")
-        .select("author", F.expr(tie).alias("tie"), (_log_prior(labels, smoothing) if priors else F.lit(0.0)).alias("start"),
-                F.coalesce(F.log(F.lit(smoothing) / (F.coalesce("tokens", F.lit(0)) + space)), F.lit(0.0)).alias("per_term")), "authors")
+    authors = labels.select(
+        "author", F.expr(tie).alias("tie"), (_log_prior(labels, smoothing) if priors else F.lit(0.0)).alias("start"),
+        F.coalesce(F.log(F.lit(smoothing) / (F.col("tokens") + space)), F.lit(0.0)).alias("per_term"))
 
     def scored(score, author):
         return F.struct(F.round(score, 9).alias("rounded"), author["tie"].alias("tie"), author["author"].alias("author"),
@@ -155,7 +155,7 @@ def _likeliest_authors(passages: DataFrame, smoothing: float, size: int, min_df:
     named = attach_groups(gains, authors.select(F.col("author").alias("user"), F.struct("*").alias("a")), ["user"])
     users = (named.join(rows.select("passage_id", "n_terms"), "passage_id").groupBy("passage_id")
              .agg(F.max(scored(F.col("a.start") + F.col("n_terms") * F.col("a.per_term") + F.col("gain"), F.col("a"))).alias("users")))
-    return (attach_groups(rows, unused, ["n_terms"]).join(users, "passage_id", "left")
+    return (rows.join(unused, "n_terms").join(users, "passage_id", "left")
             .select("passage_id", "author", "copies", "n_terms", F.greatest("unused", "users").alias("best")))
 
 
