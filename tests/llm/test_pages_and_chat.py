@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from hashlib import sha1, sha256
 
+import pytest
+from pyspark.sql import functions as F
+
 from tessera.llm.chat import ChatTemplate, format_conversations, read_conversations
-from tessera.llm.sharding import lookup_table, place
-from tessera.llm.url_filter import judged_urls
+from tessera.llm.sharding import _text_hash, lookup_table, place
+from tessera.llm.url_filter import SYMBOLS, _codes, _cut, character_models, judged_urls
 from tessera.llm.warc import LoserTree, merge_index, read_archives, write_archives
 from tessera.session import fresh_path
 from tessera.sources.tables import written
@@ -97,3 +101,45 @@ def test_conversations_round_trip(spark):
         assert (got[conv].n_turns, got[conv].loss_chars) == (len(own), len(loss))
         assert got[conv].loss_sha256 == sha256(loss.encode()).hexdigest()
     assert read_conversations(format_conversations(rows.limit(0), template), template).collect() == []
+
+
+def test_character_models_match_counts_by_hand(spark):
+    # Made-up hosts; the last one is empty.
+    urls = [("news.example", True), ("news.example/a-1", True), ("spam.example", False), ("xn--9.example", False), ("", False)]
+    rows = spark.createDataFrame(urls, "url string, accepted boolean")
+    labelled = rows.select(_codes(F.col("url"), F.lit("")).alias("codes"), "accepted")
+    grams = [(tuple(r.codes[i - 3:i + 1]), r.accepted) for r in labelled.collect() for i in range(3, len(r.codes))]
+
+    def estimate(gram, accepted, length):
+        """Probability of the gram's last symbol after ``length`` earlier ones."""
+        if length < 0:
+            return 1 / SYMBOLS
+        context = gram[3 - length:3]
+        after = Counter(g[3] for g, side in grams if side == accepted and g[3 - length:3] == context)
+        shorter = estimate(gram, accepted, length - 1)
+        return (after[gram[3]] + len(after) * shorter) / (after.total() + len(after)) if after else shorter
+
+    want = {sum(c * SYMBOLS**k for k, c in enumerate(reversed(g))): math.log(estimate(g, True, 3) / estimate(g, False, 3)) for g, _ in grams}
+    assert {r.gram: r.ratio for r in character_models(labelled).collect()} == pytest.approx(want)
+
+
+def test_cut_errs_as_often_on_either_side(spark):
+    scores = [("allow", n / 1000) for n in range(1000)] + [("block", n / 100 - 2) for n in range(250)]
+    scored = spark.createDataFrame(scores, "verdict string, score double").select(F.struct("verdict").alias("found"), "score")
+    cut = _cut(scored)
+    below, above = (sum(v == side and (s < cut) == low for v, s in scores) for side, low in (("allow", True), ("block", False)))
+    assert below / 1000 == pytest.approx(above / 250, abs=0.02)
+    assert _cut(scored.where("found.verdict = 'allow'")) == 0.0
+
+
+def test_lookup_table_from_whole_preference_lists():
+    slots, shards = 101, [f"s{n}" for n in range(7)]
+    wishes = []
+    for name in shards:
+        start, step = _text_hash(name, 0xCBF29CE484222325) % slots, _text_hash(name, 0x84222325CBF29CE4) % (slots - 1) + 1
+        wishes.append([(start + n * step) % slots for n in range(slots)])
+        assert sorted(wishes[-1]) == list(range(slots))
+    owner = {}
+    for turn in range(slots):
+        owner[next(slot for slot in wishes[turn % 7] if slot not in owner)] = turn % 7
+    assert lookup_table(shards, slots).tolist() == [owner[slot] for slot in range(slots)]
