@@ -548,7 +548,7 @@ def tune_author_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_author_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary size by naive Bayes type grid, 3-fold F1, holdout metrics of the best."""
     grid = [(v, t, t) for v in BAYES_GRID["vocab_size"] for t in BAYES_GRID["model_type"]]
-    return grid_search(_passages(spark, data_dir), grid, lambda t: _bayes(t))
+    return grid_search(_passages(spark, data_dir), grid, separate_fits(_bayes))
 
 
 def compare_corpora_tree(spark: SparkSession, data_dir: str) -> DataFrame:
