@@ -111,6 +111,38 @@ def test_equal_labels_have_no_r_squared(spark):
     assert r2(stats["line"], solve(stats["line"], 0.0, 0.0)) == pytest.approx(1.0)
 
 
+def _steep_curves(spark):
+    """Made-up points on steep cubics, few and many of them: their powers of x nearly depend on one another."""
+    rng = np.random.default_rng(7)
+    rows = []
+    for k in range(40):
+        x = rng.uniform(*[(0, 60), (-10, 90), (-50, 50)][k % 3], 4 + 60 * (k % 4 == 3))
+        y = np.polyval(rng.normal(0, [1, 2, 5, 10]), x)
+        rows += [(100 * k + i, f"c{k}", float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, "point_id long, curve string, x double, y double")
+
+
+def test_held_out_points_of_steep_curves(spark):
+    held = curves.polynomial_holdout(_steep_curves(spark)).collect()
+    assert len(held) >= 38 and all(r.test_rmse is not None for r in held if r.n_test)
+
+
+def test_dependent_features_have_a_solution():
+    # with two equal features and a third nearly equal one, no other point may be better
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=12)
+    v = np.c_[x, x, x + 1e-6 * rng.normal(size=12), 3 * x + rng.normal(size=12)]
+    m = Moments(12, v.mean(axis=0), np.cov(v.T, bias=True))
+
+    def loss(b):
+        e = v[:, 3] - v[:, 3].mean() - (v[:, :3] - v[:, :3].mean(axis=0)) @ b
+        scaled = b * v[:, :3].std(axis=0)
+        return (e @ e) / 24 + 0.1 * (0.8 * np.abs(scaled).sum() + 0.1 * scaled @ scaled / v[:, 3].std())
+
+    b = solve(m, 0.1, 0.8).coefficients
+    assert np.isfinite(b).all() and all(loss(b) <= loss(b + rng.normal(0, s, 3)) + 1e-9 for s in (1e-4, 1e-2, 1) for _ in range(50))
+
+
 def test_unfinished_solutions_are_reported():
     cov = np.array([[1.0, 0.999, 1.0], [0.999, 1.0, 0.5], [1.0, 0.5, 3.0]])
     with pytest.raises(ArithmeticError):
