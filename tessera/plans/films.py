@@ -281,13 +281,17 @@ def viewer_tag_text(viewers: DataFrame, tags: DataFrame) -> DataFrame:
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Estimate the distinct raters per film by HyperLogLog++ (relative standard error ``rsd``).
 
-    Where the estimate is below ``exact_below``, one collision would be a large error, so these
-    films are counted exactly.
+    Where there are fewer than ``exact_below`` raters, one collision would be a large error, so these
+    films are counted exactly.  Most films have fewer ratings than that and never get registers, which
+    take kilobytes a film in every task.
     """
-    found = written(ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_raters_est")), "raters")
-    few = F.col("n_raters_est") < exact_below
-    raters = attach_groups(ratings.select("movie_id", "user_id"), found.where(few).select("movie_id"), ["movie_id"]).distinct()
-    return (found.where(~few).unionByName(raters.groupBy("movie_id").agg(F.count("user_id").alias("n_raters_est")))
+    rows = ratings.select("movie_id", "user_id")
+    rated = written(rows.groupBy("movie_id").agg(F.count("*").alias("n")), "rating-counts")
+    often = attach_groups(rows, rated.where(F.col("n") >= exact_below).select("movie_id"), ["movie_id"])
+    found = written(often.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_raters_est"))
+                    .where(F.col("n_raters_est") >= exact_below), "raters")
+    raters = rows.join(found, rows["movie_id"].eqNullSafe(found["movie_id"]), "left_anti").distinct()
+    return (found.unionByName(raters.groupBy("movie_id").agg(F.count("user_id").alias("n_raters_est")))
             .select("movie_id", F.col("n_raters_est").cast("bigint")))
 
 

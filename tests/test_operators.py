@@ -191,6 +191,13 @@ def test_groups_reach_their_rows_by_either_join(spark, monkeypatch):
     assert sorted(map(repr, attach.attach_groups(rows, groups, ["g"]).collect())) == few and len(few) == 54
 
 
+def test_many_groups_are_never_broadcast(spark, monkeypatch):
+    from tessera.operators import attach
+    monkeypatch.setattr(attach, "BROADCAST_ROWS", 100)
+    plan = attach.attach_groups(spark.range(5_000), spark.range(1_000), ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_correlation_of_columns_far_from_zero(spark):
     rows = [(1_700_000_000.0 + 100 * i, float(i), 0.1, 0.1 if i < 6 else 1e9, float(i) if i < 6 else None) for i in range(11)]
     table = spark.createDataFrame(rows, "seconds double, i double, same double, late_jump double, early double").repartition(3)
