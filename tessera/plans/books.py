@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.operators.attach import attach_groups
 from tessera.operators.metrics import class_metrics, classification_report, weighted_summary
 from tessera.operators.sampling import hash_folds, hash_split
+from tessera.operators.spread import spread
 from tessera.operators.text import term_counts, tokens, vocabulary
 from tessera.session import fresh_path
 from tessera.sources.csv import read_csv_quoted, write_csv_quoted
@@ -35,6 +36,8 @@ SPLIT_SEED = 42
 FOLD_SEED = 7
 TREE_GRID = {"vocab_size": [100, 1000, 10000], "depth": [10, 20, 30]}
 BAYES_GRID = {"vocab_size": [100, 1000, 5000, 10000], "model_type": ["multinomial", "gaussian"]}
+# Tree fits hold four bytes for every row and term; a task has at most about this many of them.
+TASK_CELLS = 64_000_000
 PASSAGE_SCHEMA = ("passage_id BIGINT, corpus STRING, author STRING, work STRING, content STRING, "
                   "content_stemmed STRING")
 
@@ -255,7 +258,9 @@ def gaussian_parameters(passages: DataFrame) -> DataFrame:
 def featurize(docs: DataFrame, vocab_terms: list[str], labels: DataFrame) -> DataFrame:
     """Count vectors over a fixed vocabulary, and the numeric label of each author."""
     cv = CountVectorizerModel.from_vocabulary(vocab_terms, inputCol="tokens", outputCol="features")
-    return cv.transform(docs).join(labels.select("author", "label"), "author")
+    # There are few authors, so rows that were joined by author may all be in a few tasks.
+    labelled = spread(docs.join(labels.select("author", "label"), "author"), max(1, TASK_CELLS // len(vocab_terms)))
+    return cv.transform(labelled)
 
 
 def _terms(vocab: DataFrame) -> list[str]:

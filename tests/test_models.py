@@ -9,6 +9,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql import functions as F
 
 from tessera.plans import books, exam
 from tessera.session import fresh_path
@@ -138,3 +139,11 @@ def test_passage_without_known_terms(spark):
     labels = {r.author: r.label for r in books.label_index(df).collect()}
     likely = {r.passage_id: r for r in books.likelihood_classify(df, 0.5).collect()}
     assert likely[99].score == 0.0 and labels[likely[99].predicted] == max(labels.values())
+
+
+def test_rows_with_many_features_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(books, "TASK_CELLS", 300)
+    docs = spark.createDataFrame([("Ann", ["a", "b"]), ("Bo", ["b"])] * 200, "author string, tokens array<string>").coalesce(1)
+    labels = spark.createDataFrame([("Ann", 0.0), ("Bo", 1.0)], "author string, label double")
+    rows = books.featurize(docs, ["a", "b", "c"], labels)
+    assert rows.count() == 400 and rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 150
