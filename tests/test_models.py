@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from tessera.plans import books, exam
+from tessera.plans import bike, books, exam
 from tessera.session import fresh_path
 
 # Made-up ship's notes of three writers; every count below is worked out from these lines.
@@ -147,3 +147,22 @@ def test_rows_with_many_features_are_dealt_over_tasks(spark, monkeypatch):
     labels = spark.createDataFrame([("Ann", 0.0), ("Bo", 1.0)], "author string, label double")
     rows = books.featurize(docs, ["a", "b", "c"], labels)
     assert rows.count() == 400 and rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 150
+
+
+def test_expanded_days_are_dealt_over_tasks(spark, monkeypatch):
+    # made-up days of one station
+    days = spark.range(400).coalesce(1).selectExpr(
+        "id as instant", "1L as station_id", "date_add(date'2021-01-01', cast(id as int)) as dteday", "cast(id % 4 + 1 as int) as season",
+        "cast(id div 365 as int) as yr", "cast(id % 12 + 1 as int) as mnth", "cast(id % 2 as int) as holiday",
+        "cast(id % 7 as int) as weekday", "cast(id % 2 as int) as workingday", "cast(id % 3 + 1 as int) as weathersit",
+        "id % 10 / 10D as temp", "id % 11 / 10D as atemp", "id % 9 / 10D as hum", "id % 5 / 10D as windspeed",
+        "id % 40 as casual", "id % 90 as registered", "id % 40 + id % 90 as cnt")
+    largest, expand = [], bike.PolynomialExpansion.transform
+
+    def seen(self, df):
+        largest.append(df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return expand(self, df)
+
+    monkeypatch.setattr(bike, "EXPANDED_ROWS", 50, raising=False)
+    monkeypatch.setattr(bike.PolynomialExpansion, "transform", seen)
+    assert bike.interaction_regression(days, degree=1).first().n == 400 and largest[0] <= 100
