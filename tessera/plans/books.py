@@ -77,10 +77,11 @@ def bag_of_words(passages: DataFrame, size: int = VOCAB_SIZE, min_df: int = MIN_
     """(distinct passages, vocabulary, term counts per distinct passage).
 
     The three are stored once in the shared folder: the Bayes jobs use each of them in
-    several branches of their plans."""
+    several branches of their plans.  Stored term counts are a fraction of their size in memory, by
+    which Spark would take them for small and send them through its driver; joins shuffle them instead."""
     docs = written(distinct_passages(passages), "passages")
     vocab = written(vocabulary(docs, size, min_df, weight="copies"), "vocabulary")
-    return docs, vocab, written(term_counts(docs, vocab), "term_counts")
+    return docs, vocab, written(term_counts(docs, vocab), "term_counts").hint("merge")
 
 
 def _author_terms(docs: DataFrame, counts: DataFrame) -> DataFrame:

@@ -50,3 +50,12 @@ def test_attribution_equals_a_fresh_fit_per_work(spark):
         best = max(labels, key=lambda a: (votes[a], -labels.index(a)))
         want.add((author, work, best, sum(votes.values()), votes[best], votes[author]))
     assert found == want
+
+
+def test_term_counts_are_never_broadcast(spark):
+    # Made-up passages of a few words, whose term counts look small.
+    rows = [(k, "c", "Ann", "w", "oak elm", None) for k in range(50)]
+    docs, _, counts = books.bag_of_words(spark.createDataFrame(rows, SCHEMA))
+    for joined in (counts.join(docs, "passage_id"), docs.join(counts.groupBy("passage_id").count(), "passage_id", "left")):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
