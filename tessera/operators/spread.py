@@ -12,3 +12,14 @@ def spread(df: DataFrame, rows_per_task: int) -> DataFrame:
     """
     tasks = -(-df.count() // rows_per_task)
     return df if tasks <= 1 else df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism))
+
+
+def deal(df: DataFrame, most: int, worth: int) -> DataFrame:
+    """``df`` dealt over as many tasks as there are cores, but with ``worth`` rows in a task or more.
+
+    Only what exceeds ``most`` rows in a task gets more tasks.  For steps that go over the same rows
+    again and again, where many small tasks cost more than their work.
+    """
+    rows = df.count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, -(-rows // most), min(cores, rows // worth)))

@@ -166,3 +166,10 @@ def test_expanded_days_are_dealt_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(bike, "EXPANDED_ROWS", 50, raising=False)
     monkeypatch.setattr(bike.PolynomialExpansion, "transform", seen)
     assert bike.interaction_regression(days, degree=1).first().n == 400 and largest[0] <= 100
+
+
+def test_few_rows_are_fitted_in_few_tasks(spark):
+    docs = spark.createDataFrame([("Ann", ["a", "b"]), ("Bo", ["b"])] * 200, "author string, tokens array<string>").repartition(60)
+    labels = spark.createDataFrame([("Ann", 0.0), ("Bo", 1.0)], "author string, label double")
+    rows = books.featurize(docs, ["a", "b", "c"], labels)
+    assert rows.count() == 400 and rows.rdd.getNumPartitions() == 1
