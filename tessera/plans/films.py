@@ -431,9 +431,11 @@ def recommended_films(films: DataFrame, ratings: DataFrame, admired: float = 4.5
     similar ones (n_reasons of them).  Only films in the catalogue are recommended.
     """
     current = written(latest_ratings(ratings), "current-ratings")
-    similar = most_similar_films(current, admired).select("movie_id", "similar_id", "similarity")
+    catalogue = films.select("movie_id", "title")
+    similar = (written(most_similar_films(current, admired), "similar-films")
+               .join(catalogue.select(F.col("movie_id").alias("similar_id")), "similar_id", "left_semi"))
     # An admired film has few similar ones, so its admirers meet them without a shuffle by film.
-    listed = similar.groupBy("movie_id").agg(F.collect_list(F.struct("similar_id", "similarity")).alias("similar"))
+    listed = written(similar.groupBy("movie_id").agg(F.collect_list(F.struct("similar_id", "similarity")).alias("similar")), "similar-lists")
     fans = current.where(F.col("rating") >= admired).select("user_id", "movie_id")
     scored = (attach_groups(fans, listed, ["movie_id"]).select("user_id", F.inline("similar"))
               .groupBy("user_id", F.col("similar_id").alias("movie_id"))
@@ -441,8 +443,12 @@ def recommended_films(films: DataFrame, ratings: DataFrame, admired: float = 4.5
                    F.count("*").alias("n_reasons"))
               .join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("n_reasons"), "movie_id")
-    return (attach_groups(scored, films.select("movie_id", "title"), ["movie_id"])
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    def best(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    # Only the best films get their titles; they are ranked again, as a film may be in the catalogue twice.
+    return (best(attach_groups(best(scored), catalogue, ["movie_id"]))
             .select("user_id", "rank", "movie_id", "title", "score", "n_reasons"))
 
 
